@@ -84,7 +84,7 @@ def parse_dmy_date(text: Column) -> Column:
     parts = F.split(text, "/")
     iso = F.concat_ws("-", F.get(parts, 2), F.get(parts, 1), F.get(parts, 0))
     return F.when((F.size(parts) == 3) & (text != "-"),
-                  F.try_to_date(iso, F.lit("y-M-d")))
+                  F.try_to_date(iso, "y-M-d"))
 
 
 def parse_age(text: Column) -> Column:

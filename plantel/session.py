@@ -21,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -65,3 +66,32 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     base = shared_dir(spark)
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}") if "://" not in base \
         else f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors (once per application).
+
+    Jobs that run Python on executors (page extraction) need ``plantel``
+    there. When the package is not installed cluster-wide, a zip of it is
+    added with ``addPyFile``, which distributes it like ``--py-files``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    zip_dir = tempfile.mkdtemp(prefix="plantel-pkg-")
+    zip_path = os.path.join(zip_dir, "plantel.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(app)
