@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def write_fact_table(facts: DataFrame, path: str) -> str:
@@ -22,3 +23,23 @@ def read_snapshot(spark, path: str, schema) -> DataFrame:
     """Read a written snapshot back with the schema it was written with, so
     partition columns keep their declared types and columns their order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+# ------------------------------------------------------------------ keys
+
+
+def fresh_id(name: Column) -> Column:
+    """A surrogate key for a new name: the first 15 hex digits of its
+    SHA-256 as a positive BIGINT. It needs no global ordering, is the same
+    on every run and executor, and :func:`check_fresh_ids` rejects the
+    (astronomically unlikely) collision with a stored id."""
+    return F.conv(F.substring(F.sha2(name, 256), 1, 15), 16, 10).cast("bigint")
+
+
+def check_fresh_ids(new_rows: DataFrame, stored_ids: DataFrame, id_col: str, name_col: str) -> None:
+    """Fail if a fresh id equals a stored id or two new names share one."""
+    ids = new_rows.select(id_col, name_col).distinct()
+    clash = ids.join(stored_ids.select(id_col).distinct(), id_col, "left_semi").limit(1).count()
+    dup = ids.groupBy(id_col).count().where(F.col("count") > 1).limit(1).count()
+    if clash or dup:
+        raise ValueError(f"fresh {id_col} collides; choose another key scheme")
