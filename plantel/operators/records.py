@@ -219,3 +219,51 @@ def latest_arrival_origin(extracted: DataFrame,
         "url", academy.alias("is_academy"),
         F.when(origin.isNull(), F.lit(DEFAULT_PREVIOUS_CLUB))
          .when(academy, F.lit(ACADEMY_PREVIOUS_CLUB)).otherwise(origin).alias("previous_club"))
+
+
+# ------------------------------------------------------------- assembly
+
+def first_per_name(roster: DataFrame) -> DataFrame:
+    """One roster row per name: the first in club order, then page number,
+    url and row order (namesakes at other clubs collapse into it)."""
+    order = F.struct("club_ord", page_number(F.col("url")), "url", "row_ord")
+    payload = F.struct(*[c for c in roster.columns if c != "name"])
+    return roster.groupBy("name").agg(F.min_by(payload, order).alias("r")).select("name", "r.*")
+
+
+def assemble_records(roster: DataFrame, profile: DataFrame, totals: DataFrame,
+                     injuries: DataFrame, arrivals: DataFrame, year: int = SEASON_YEAR) -> DataFrame:
+    """One 26-column player record per roster row (``roster`` holds ``club``
+    too). Page attributes join on the player's page addresses; a missing or
+    unusable profile page gives every page attribute its default, as does
+    any page absent from the crawl."""
+    urls = player_page_urls(roster, year)
+    base = roster.withColumns(urls)
+    p = profile.select(F.col("url").alias("profile_url"), F.col("is_usable").alias("__ok"),
+                       "height_cm", "foot", "contract_end", "agency", "secondary_positions")
+    t = totals.select(F.col("url").alias("performance_url"), *TOTAL_FIELDS)
+    i = injuries.select(F.col("url").alias("injuries_url"), "injuries", "last_injury", "last_injury_days")
+    a = arrivals.select(F.col("url").alias("transfers_url"), "is_academy", "previous_club")
+    j = (base.join(p, "profile_url", "left").join(t, "performance_url", "left")
+         .join(i, "injuries_url", "left").join(a, "transfers_url", "left"))
+    ok = F.coalesce(F.col("__ok"), F.lit(False))
+
+    def page(col: str, default):
+        return F.when(ok, F.coalesce(F.col(col), F.lit(default))).otherwise(F.lit(default))
+
+    return j.select(
+        "club", "name", "position", "age", "market_value_eur", F.col("profile_url").alias("link"),
+        *[page(c, 0).cast("bigint").alias(c) for c in ("goals", "assists", "minutes", "matches", "yellows",
+                                                        "second_yellows", "reds", "goals_conceded",
+                                                        "clean_sheets")],
+        page("last_injury", DEFAULT_INJURY).alias("last_injury"),
+        page("injuries", 0).cast("bigint").alias("injuries"),
+        page("last_injury_days", 0).cast("bigint").alias("last_injury_days"),
+        page("height_cm", 0).cast("bigint").alias("height_cm"),
+        page("foot", DEFAULT_FOOT).alias("foot"),
+        F.when(ok, F.col("contract_end")).alias("contract_end"),
+        page("is_academy", False).alias("is_academy"),
+        page("previous_club", DEFAULT_PREVIOUS_CLUB).alias("previous_club"),
+        page("secondary_positions", DEFAULT_SECONDARY).alias("secondary_positions"),
+        page("agency", DEFAULT_AGENCY).alias("agency"),
+        F.lit(0).cast("bigint").alias("salary_eur"))
