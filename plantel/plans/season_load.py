@@ -18,12 +18,12 @@ from plantel.operators import loads as L
 from plantel.operators import records as R
 from plantel.operators.joins import bounded_broadcast
 from plantel.operators.warehouse import check_fresh_ids, read_snapshot, write_fact_table, write_snapshot
-from plantel.plans.crawl_jobs import _current, current_roster_rows
+from plantel.operators.valuation import persist
 from plantel.session import new_output_dir
-from plantel.sources.pages import read_pages
+from plantel.sources.pages import current_fetches, read_pages
 from plantel.sources.tables import RECORD, read_table
 
-LOAD_STEPS = ("dim_club", "staging", "dim_player", "facts")
+LOAD_STEPS = ("records", "dim_club", "staging", "dim_player", "facts")
 CRAWLED_SEASON = "2025-2026"
 
 
@@ -51,12 +51,24 @@ def extract_squad_records(spark: SparkSession, data_dir: str, year: int = R.SEAS
     stored crawl: roster rows deduplicated by name, then the profile,
     performance, injuries and transfer pages of each player."""
     pages = read_pages(spark, data_dir)
+    # One scan and Python pass over all pages and one fetch index serve the
+    # five page kinds; both hold narrow rows only (no page bodies).
+    ext = persist(X.extract_pages(pages))
+    cur = persist(current_fetches(pages).where(F.col("page_id").isNotNull()))
+
+    def current(kind: str, usable_only: bool = True) -> DataFrame:
+        c = cur.where(F.col("kind") == kind)
+        if usable_only:
+            c = c.where("is_usable")
+        c = c.select("url", "page_id", "club_ord", "fetched_at", "is_usable")
+        return c.join(X.KIND_FIELDS[kind](ext.where(F.col("kind") == kind)), "page_id")
+
     clubs = bounded_broadcast(read_table(spark, data_dir, "club_directory").select("club_ord", "club"))
-    roster = R.first_per_name(current_roster_rows(pages).join(clubs, "club_ord", "inner"))
-    profile = R.profile_attributes(_current(pages, "profile", X.extract_profile, usable_only=False))
-    totals = R.season_totals(_current(pages, "performance", X.extract_totals))
-    injuries = R.injury_summary(_current(pages, "injuries", X.extract_injuries))
-    arrivals = R.latest_arrival_origin(_current(pages, "transfers", X.extract_transfers, usable_only=False))
+    roster = R.first_per_name(R.roster_player_rows(current("roster")).join(clubs, "club_ord", "inner"))
+    profile = R.profile_attributes(current("profile", usable_only=False))
+    totals = R.season_totals(current("performance"))
+    injuries = R.injury_summary(current("injuries"))
+    arrivals = R.latest_arrival_origin(current("transfers", usable_only=False))
     return R.assemble_records(roster, profile, totals, injuries, arrivals, year).select(*RECORD.fieldNames())
 
 
@@ -141,7 +153,9 @@ def scrape_and_load_season(spark: SparkSession, data_dir: str, season: str = CRA
                            run_dir: str | None = None) -> DataFrame:
     """Stored pages to fact table for the crawled season: extract the player
     records, then load them as one batch; returns the fact table."""
-    records = extract_squad_records(spark, data_dir).withColumns(
-        {"batch_id": F.lit(0).cast("bigint"), "season": F.lit(season)})
     run = run_dir or new_output_dir(spark, "crawl-load")
+    # The extracted records are written once as the run's first step, so the
+    # pages are read and parsed once however many load steps use them.
+    records = _step(spark, run, "records", lambda: extract_squad_records(spark, data_dir).withColumns(
+        {"batch_id": F.lit(0).cast("bigint"), "season": F.lit(season)}))
     return load_records(spark, data_dir, records, run)["facts"]

@@ -14,7 +14,7 @@ from plantel.operators.merge import update_columns
 from plantel.operators.warehouse import read_snapshot, write_fact_table
 from plantel.plans.load_jobs import PREDICTION_COLUMNS, add_missing_columns
 from plantel.session import new_output_dir
-from plantel.sources.tables import FACT_KEY, read_table
+from plantel.sources.tables import FACT_KEY, read_table, table_path
 
 PARAMS = V.ForestParams()
 
@@ -28,6 +28,31 @@ def _split(spark, data_dir) -> DataFrame:
     return V.persist(V.with_split(_valued(spark, data_dir)))
 
 
+_MODELS: dict = {}
+
+
+def _inputs_stamp(spark: SparkSession, data_dir: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamp = []
+    for name in ("season_facts", "known_players"):
+        p = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        st = p.getFileSystem(conf).getFileStatus(p)
+        stamp.append((name, st.getModificationTime(), st.getLen()))
+    return tuple(stamp)
+
+
+def split_and_model(spark: SparkSession, data_dir: str):
+    """The split valued rows and the forest fitted on their training share.
+    The fit is kept for the session and reused while the input tables are
+    unchanged, so the scoring and report jobs share one model."""
+    key = (spark.sparkContext.applicationId, data_dir, PARAMS, _inputs_stamp(spark, data_dir))
+    if key not in _MODELS:
+        rows = _split(spark, data_dir)
+        _MODELS[key] = (rows, _fit(rows))
+    return _MODELS[key]
+
+
 def valuation_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input rows: the eight features as an array, in order,
     and the listed value as the label, for every valued fact row."""
@@ -58,8 +83,7 @@ def _fit(rows: DataFrame):
 def value_forest_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the forest on the training share and save it for scoring;
     returns where it was saved, its size and its training rows."""
-    rows = _split(spark, data_dir)
-    model = _fit(rows)
+    rows, model = split_and_model(spark, data_dir)
     out = output_dir or new_output_dir(spark, "value-forest")
     model.write().save(out)
     forest = model.stages[-1]
@@ -72,8 +96,7 @@ def value_forest_fit(spark: SparkSession, data_dir: str, output_dir: str | None
 def scored_valued_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valued row scored by the forest fitted on the training share:
     ``predicted_value_eur``, ``market_gap_eur`` and ``is_train``."""
-    rows = _split(spark, data_dir)
-    model = _fit(rows)
+    rows, model = split_and_model(spark, data_dir)
     scored = V.predict(model, rows)
     return scored.select(*FACT_KEY, "market_value_eur",
                          F.col("prediction").alias("predicted_value_eur"),
@@ -86,8 +109,7 @@ def value_players_forest(spark: SparkSession, data_dir: str, output_dir: str | N
     store prediction and gap in the fact table (adding the columns when
     absent; rows without a positive value keep stale values), and write a
     report with holdout accuracy and feature importances beside it."""
-    rows = _split(spark, data_dir)
-    model = _fit(rows)
+    rows, model = split_and_model(spark, data_dir)
     scored = V.predict(model, rows)
     result = V.persist(scored.select(
         *FACT_KEY, "market_value_eur", F.col("prediction").alias("predicted_value_eur"),
@@ -107,7 +129,7 @@ def value_players_forest(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's eight features ranked by impurity importance."""
-    model = _fit(_split(spark, data_dir))
+    _, model = split_and_model(spark, data_dir)
     imp = V.feature_importances(model)
     order = sorted(range(len(imp)), key=lambda i: (-imp[i][1], i))
     rank = {i: r + 1 for r, i in enumerate(order)}
@@ -115,23 +137,34 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "feature string, importance double, rank int")
 
 
+_FOLDS: dict = {}
+
+
 def value_cross_validation(spark: SparkSession, data_dir: str, k: int = V.FOLDS) -> DataFrame:
     """Five-fold cross-validated MAE of the forest over all valued rows,
-    refitting on the other folds each time."""
+    refitting on the other folds each time (the folds fit concurrently).
+    Results are kept for the session while the input tables are unchanged."""
+    key = (spark.sparkContext.applicationId, data_dir, PARAMS, k, _inputs_stamp(spark, data_dir))
+    if key not in _FOLDS:
+        _FOLDS[key] = _fold_errors(spark, data_dir, k)
+    return spark.createDataFrame(_FOLDS[key], "fold int, n_rows bigint, mae double")
+
+
+def _fold_errors(spark: SparkSession, data_dir: str, k: int) -> list[tuple]:
     rows = V.persist(V.with_folds(_valued(spark, data_dir), k))
+    models = V.fit_many([rows.where(F.col("fold") != fold) for fold in range(k)], PARAMS)
     out = []
-    for fold in range(k):
-        model = V.fit_forest(rows.where(F.col("fold") != fold), PARAMS)
+    for fold, model in enumerate(models):
         stats = V.error_stats(V.predict(model, rows.where(F.col("fold") == fold))).first()
         out.append((fold, int(stats["n"]), float(stats["mae"]) if stats["mae"] is not None else None))
-    return spark.createDataFrame(out, "fold int, n_rows bigint, mae double")
+    rows.unpersist()
+    return out
 
 
 def valuation_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout MAE, RMSE, R² and MAPE, the mean-value baseline and the
     five-fold cross-validated MAE (mean and population deviation), in one row."""
-    rows = _split(spark, data_dir)
-    model = _fit(rows)
+    rows, model = split_and_model(spark, data_dir)
     holdout = V.predict(model, rows.where(~F.col("is_train")))
     stats = V.error_stats(holdout).first()
     baseline = V.mean_baseline_mae(holdout, V.training_mean(rows.where("is_train"))).first()[0]
