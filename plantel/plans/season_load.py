@@ -46,25 +46,19 @@ def _step(spark, run_dir, name, build, partitioned=False):
     return df.select(*[c for c in (schema.fieldNames()) if c in df.columns])
 
 
-def extract_squad_records(spark: SparkSession, data_dir: str, year: int = R.SEASON_YEAR) -> DataFrame:
-    """One typed 26-column record per player of the listed clubs, from the
-    stored crawl: roster rows deduplicated by name, then the profile,
-    performance, injuries and transfer pages of each player."""
-    pages = read_pages(spark, data_dir)
-    # One scan and Python pass over all pages and one fetch index serve the
-    # five page kinds; both hold narrow rows only (no page bodies).
-    ext = persist(X.extract_pages(pages))
-    cur = persist(current_fetches(pages).where(F.col("page_id").isNotNull()))
-
+def records_from_current(cur_ext: DataFrame, clubs: DataFrame, year: int = R.SEASON_YEAR) -> DataFrame:
+    """Player records from current fetches joined to their extracted fields
+    (``url, kind, club_ord, page_id, fetched_at, is_usable`` plus the arrays
+    of :data:`plantel.operators.extract.PAGE_SCHEMA`)."""
     def current(kind: str, usable_only: bool = True) -> DataFrame:
-        c = cur.where(F.col("kind") == kind)
+        c = cur_ext.where(F.col("kind") == kind)
         if usable_only:
             c = c.where("is_usable")
-        c = c.select("url", "page_id", "club_ord", "fetched_at", "is_usable")
-        return c.join(X.KIND_FIELDS[kind](ext.where(F.col("kind") == kind)), "page_id")
+        meta = c.select("page_id", "url", "club_ord", "fetched_at", "is_usable")
+        return X.KIND_FIELDS[kind](c).join(meta, "page_id")
 
-    clubs = bounded_broadcast(read_table(spark, data_dir, "club_directory").select("club_ord", "club"))
-    roster = R.first_per_name(R.roster_player_rows(current("roster")).join(clubs, "club_ord", "inner"))
+    names = bounded_broadcast(clubs.select("club_ord", "club"))
+    roster = R.first_per_name(R.roster_player_rows(current("roster")).join(names, "club_ord", "inner"))
     profile = R.profile_attributes(current("profile", usable_only=False))
     totals = R.season_totals(current("performance"))
     injuries = R.injury_summary(current("injuries"))
@@ -72,6 +66,23 @@ def extract_squad_records(spark: SparkSession, data_dir: str, year: int = R.SEAS
     return R.assemble_records(roster, profile, totals, injuries, arrivals, year).select(*RECORD.fieldNames())
 
 
+def current_extracted_pages(pages: DataFrame) -> DataFrame:
+    """Current fetch of every url with its extracted fields. One scan and
+    one Python pass over all pages and one fetch index serve the five page
+    kinds; the result holds narrow rows only (no page bodies)."""
+    cur = current_fetches(pages).where(F.col("page_id").isNotNull()).select(
+        "url", "kind", "club_ord", "page_id", "fetched_at", "is_usable")
+    return cur.join(X.extract_pages(pages).drop("kind"), "page_id")
+
+
+def extract_squad_records(spark: SparkSession, data_dir: str, year: int = R.SEASON_YEAR) -> DataFrame:
+    """One typed 26-column record per player of the listed clubs, from the
+    stored crawl: roster rows deduplicated by name, then the profile,
+    performance, injuries and transfer pages of each player."""
+    cur_ext = persist(current_extracted_pages(read_pages(spark, data_dir)))
+    return records_from_current(cur_ext, read_table(spark, data_dir, "club_directory"), year)
+
+
 def load_records(spark: SparkSession, data_dir: str, records: DataFrame, run_dir: str,
                  until: str | None = None) -> dict[str, DataFrame]:
     """Load record rows (record columns plus ``batch_id`` and ``season``)

@@ -45,3 +45,11 @@ def stream_record_batch_loads(spark: SparkSession, data_dir: str,
         read_table(spark, data_dir, "club_directory"), read_table(spark, data_dir, "known_players"),
         read_table(spark, data_dir, "season_dim"))
     return S.loaded_facts_table(spark, state)
+
+
+def stream_page_extraction(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Player records extracted continuously from arriving pages; a record
+    changes when any of its player's five pages gets a newer fetch."""
+    state = state_dir or new_output_dir(spark, "stream-records")
+    S.run_page_extraction(spark, data_dir, state, read_table(spark, data_dir, "club_directory"))
+    return S.extracted_records_table(spark, state)

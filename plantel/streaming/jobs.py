@@ -202,3 +202,43 @@ def run_record_batch_loads(spark: SparkSession, data_dir: str, state_dir: str,
 def loaded_facts_table(spark: SparkSession, state_dir: str) -> DataFrame:
     schema = T.StructType(list(SEASON_FACTS.fields) + [T.StructField("last_batch_id", T.LongType())])
     return VersionedTable(f"{state_dir}/table", schema).read(spark)
+
+
+# ------------------------------------------------------ page extraction
+
+def run_page_extraction(spark: SparkSession, data_dir: str, state_dir: str, clubs: DataFrame) -> None:
+    """Consume crawled pages; keep each url's current fetch (latest with
+    HTML; ties: larger page id) with its extracted fields in a versioned
+    table, and rebuild the player records from it after every micro-batch,
+    so a player's record follows any of its five pages."""
+    from plantel.operators.extract import PAGE_SCHEMA, extract_pages
+    from plantel.plans.season_load import records_from_current
+    from plantel.sources.pages import usable_expr
+    from plantel.sources.tables import RECORD
+
+    pages = _stream(spark, data_dir, "crawled_pages", CRAWLED_PAGES)
+    meta_fields = [T.StructField("url", T.StringType()), T.StructField("kind", T.StringType()),
+                   T.StructField("club_ord", T.LongType()), T.StructField("page_id", T.LongType()),
+                   T.StructField("fetched_at", T.TimestampType()), T.StructField("is_usable", T.BooleanType())]
+    current_schema = T.StructType(meta_fields + PAGE_SCHEMA.fields[2:])
+    current = VersionedTable(f"{state_dir}/current_pages", current_schema)
+    records = VersionedTable(f"{state_dir}/records", RECORD)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        with_html = batch.where(F.col("html").isNotNull())
+        meta = with_html.select("url", "kind", "club_ord", "page_id", "fetched_at",
+                                usable_expr(F.col("kind"), has_class_token(F.col("html"))).alias("is_usable"))
+        new = meta.join(extract_pages(with_html).drop("kind"), "page_id")
+        both = current.read(spark, before=batch_id).unionByName(new.select(*current_schema.fieldNames()))
+        payload = F.struct(*[c for c in current_schema.fieldNames() if c != "url"])
+        latest = both.groupBy("url").agg(F.max_by(payload, F.struct("fetched_at", "page_id")).alias("r")) \
+            .select("url", "r.*")
+        current.write(latest, batch_id)
+        records.write(records_from_current(current.read(spark), clubs), batch_id)
+
+    _run(pages.writeStream.foreachBatch(sink), f"{state_dir}/checkpoint")
+
+
+def extracted_records_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    from plantel.sources.tables import RECORD
+    return VersionedTable(f"{state_dir}/records", RECORD).read(spark)

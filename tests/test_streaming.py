@@ -66,3 +66,11 @@ def test_record_batch_stream_equals_batch_load(spark, sf001, tmp_path):
     cols = [c for c in batch.columns]
     assert _rows(streamed.select(*cols)) == _rows(batch.select(*cols))
     assert streamed.where(F.col("last_batch_id").isNotNull()).count() > 0
+
+
+def test_page_extraction_stream_equals_batch_records(spark, sf001, tmp_path):
+    from plantel.plans import season_load as sl
+    state = str(tmp_path / "x")
+    streamed = _rows(sj.stream_page_extraction(spark, sf001, state))
+    assert streamed == _rows(sl.extract_squad_records(spark, sf001))
+    assert streamed == _rows(sj.stream_page_extraction(spark, sf001, state))
