@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantel.functions.html import DATA_HEADER_PATTERN
 from plantel.functions.text import ustrip
 from plantel.operators import extract as X
 from plantel.operators import records as R
@@ -248,3 +249,37 @@ def latest_arrival_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per transfer page: the club the player last arrived from at the focus
     club, and whether that makes them an academy player."""
     return R.latest_arrival_origin(_current_transfers(spark, data_dir))
+
+
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+HEADER_SQL = "coalesce(regexp_matches(html, " + _sql_literal(DATA_HEADER_PATTERN) + "), false)"
+
+_CURRENT_SQL = f"""
+WITH f AS (SELECT *, {HEADER_SQL} AS has_header FROM crawled_pages),
+c AS (SELECT url, page_id, kind, club_ord, fetched_at, has_header,
+             row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+      FROM f WHERE html IS NOT NULL),
+n AS (SELECT url, count(*) AS fetch_count, max(kind) AS url_kind, max(club_ord) AS url_club_ord
+      FROM crawled_pages GROUP BY url),
+cur AS (SELECT n.url, c.page_id, c.kind, c.club_ord, c.fetched_at, n.fetch_count, n.url_kind,
+               n.url_club_ord,
+               coalesce(CASE WHEN c.kind = 'transfers' THEN true ELSE c.has_header END, false) AS is_usable
+        FROM n LEFT JOIN c ON n.url = c.url AND c.rn = 1)
+"""
+
+LATEST_PAGE_FETCH_SQL = _CURRENT_SQL + """
+SELECT url, page_id, kind, club_ord, fetched_at, fetch_count, is_usable FROM cur
+"""
+
+CRAWL_HEALTH_AUDIT_SQL = _CURRENT_SQL + """
+SELECT cur.url_club_ord AS club_ord, regexp_replace(d.club, '^\\s+|\\s+$', '', 'g') AS club,
+       cur.url_kind AS kind, count(*) AS urls, count(*) FILTER (WHERE is_usable) AS usable,
+       count(*) FILTER (WHERE page_id IS NOT NULL AND NOT is_usable) AS blocked,
+       count(*) FILTER (WHERE page_id IS NULL) AS failed,
+       count(*) FILTER (WHERE fetch_count > 1) AS refetched
+FROM cur LEFT JOIN club_directory d ON cur.url_club_ord = d.club_ord
+GROUP BY cur.url_club_ord, d.club, cur.url_kind
+"""

@@ -139,6 +139,23 @@ def staging_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_snapshot(spark, out, staging.schema)
 
 
+STAGING_UPSERT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM record_batches),
+b AS (SELECT *, row_number() OVER (PARTITION BY batch_id, name ORDER BY link, d::VARCHAR) AS rn FROM d),
+r AS (SELECT * FROM b WHERE rn = 1),
+o AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY batch_id DESC) AS last_rank,
+             row_number() OVER (PARTITION BY name ORDER BY batch_id) AS first_rank FROM r),
+s AS (SELECT name,
+             max(batch_id) AS last_batch_id,
+             arg_max(salary_eur, batch_id) FILTER (WHERE coalesce(salary_eur, 0) <> 0) AS last_salary,
+             max(CASE WHEN first_rank = 1 THEN salary_eur END) AS first_salary
+      FROM o GROUP BY name)
+SELECT {", ".join("coalesce(s.last_salary, s.first_salary) AS salary_eur" if c == "salary_eur" else "o." + c
+                  for c in RECORD_COLUMNS if c != "link")}, s.last_batch_id
+FROM o JOIN s ON o.name = s.name WHERE o.last_rank = 1
+"""
+
+
 def player_dimension_upsert(spark: SparkSession, data_dir: str,
                             output_dir: str | None = None) -> DataFrame:
     """Merge the staged players (all batches folded) into the player

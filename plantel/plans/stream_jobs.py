@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantel.plans.crawl_jobs import HEADER_SQL
 from plantel.session import new_output_dir
 from plantel.sources.tables import read_table
 from plantel.streaming import jobs as S
@@ -53,3 +54,26 @@ def stream_page_extraction(spark: SparkSession, data_dir: str, state_dir: str |
     state = state_dir or new_output_dir(spark, "stream-records")
     S.run_page_extraction(spark, data_dir, state, read_table(spark, data_dir, "club_directory"))
     return S.extracted_records_table(spark, state)
+
+
+_KEY = "lower(regexp_replace(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'))"
+
+STREAM_SALARY_UPDATES_SQL = f"""
+WITH k AS (SELECT {_KEY.format(c='name')} AS name_key, {_KEY.format(c='club')} AS club_key,
+                  season, salary_eur, entry_id, entered_at FROM salary_entries),
+w AS (SELECT *, row_number() OVER (PARTITION BY name_key, club_key, season
+                                   ORDER BY entered_at DESC, entry_id DESC) AS rn
+      FROM k WHERE salary_eur > 0),
+c AS (SELECT name_key, club_key, season, count(*) AS entries FROM k GROUP BY 1, 2, 3)
+SELECT w.name_key, w.club_key, w.season, w.salary_eur, w.entry_id, w.entered_at, c.entries
+FROM w JOIN c USING (name_key, club_key, season) WHERE w.rn = 1
+"""
+
+STREAM_CRAWL_HOURLY_HEALTH_SQL = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, fetched_at) + INTERVAL 1 HOUR AS window_end, kind,
+       count(*) AS fetches, count(*) FILTER (WHERE html IS NULL) AS failed,
+       count(*) FILTER (WHERE html IS NOT NULL AND kind <> 'transfers' AND NOT {HEADER_SQL}) AS blocked,
+       count(DISTINCT url) AS distinct_urls
+FROM crawled_pages GROUP BY 1, 2, 3
+"""

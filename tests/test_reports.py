@@ -2,7 +2,9 @@
 
 import pytest
 
+from plantel.plans import crawl_jobs as cj
 from plantel.plans import load_jobs as lj
+from plantel.plans import stream_jobs as sj
 from plantel.plans import squad_reports as sr
 from plantel.plans import valuation_jobs as vj
 from tests.oracle import assert_same
@@ -25,6 +27,11 @@ CASES = [
     (lj.partitioned_fact_export, lj.PARTITIONED_FACT_EXPORT_SQL),
     (lj.backup_records_csv, lj.BACKUP_RECORDS_CSV_SQL),
     (vj.valuation_features, vj.VALUATION_FEATURES_SQL),
+    (lj.staging_upsert, lj.STAGING_UPSERT_SQL),
+    (cj.latest_page_fetch, cj.LATEST_PAGE_FETCH_SQL),
+    (cj.crawl_health_audit, cj.CRAWL_HEALTH_AUDIT_SQL),
+    (sj.stream_salary_updates, sj.STREAM_SALARY_UPDATES_SQL),
+    (sj.stream_crawl_hourly_health, sj.STREAM_CRAWL_HOURLY_HEALTH_SQL),
 ]
 
 

@@ -20,19 +20,6 @@ def test_hourly_health_restart(spark, sf001, tmp_path):
     assert sum(r[3] for r in first) == spark.read.parquet(f"{sf001}/crawled_pages.parquet").count()
 
 
-HOURLY_SQL = r"""
-SELECT time_bucket(INTERVAL 1 HOUR, fetched_at) AS ws, kind, count(*) AS fetches,
-       count(*) FILTER (WHERE html IS NULL) AS failed, count(DISTINCT url) AS distinct_urls
-FROM crawled_pages GROUP BY 1, 2
-"""
-
-
-def test_hourly_health_matches_sql(spark, sf001, tmp_path):
-    got = sj.stream_crawl_hourly_health(spark, sf001, str(tmp_path / "h2"))
-    got = _rows(got.select("window_start", "kind", "fetches", "failed", "distinct_urls"))
-    assert got == rows_of_sql(sf001, HOURLY_SQL)
-
-
 def test_latest_roster_values_restart(spark, sf001, tmp_path):
     state = str(tmp_path / "r")
     first = _rows(sj.stream_latest_roster_values(spark, sf001, state))
@@ -40,23 +27,10 @@ def test_latest_roster_values_restart(spark, sf001, tmp_path):
     assert len(first) > 0
 
 
-SALARY_SQL = r"""
-WITH k AS (SELECT lower(regexp_replace(regexp_replace(name, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS nk,
-                  lower(regexp_replace(regexp_replace(club, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS ck,
-                  season, salary_eur, entry_id, entered_at FROM salary_entries),
-w AS (SELECT nk, ck, season, salary_eur, entry_id, entered_at,
-             row_number() OVER (PARTITION BY nk, ck, season ORDER BY entered_at DESC, entry_id DESC) AS rn
-      FROM k WHERE salary_eur > 0),
-c AS (SELECT nk, ck, season, count(*) AS entries FROM k GROUP BY 1, 2, 3)
-SELECT w.nk, w.ck, w.season, w.salary_eur, w.entry_id, w.entered_at, c.entries
-FROM w JOIN c USING (nk, ck, season) WHERE rn = 1
-"""
-
-
 def test_salary_updates_match_sql_and_restart(spark, sf001, tmp_path):
     state = str(tmp_path / "s")
     got = _rows(sj.stream_salary_updates(spark, sf001, state))
-    assert got == rows_of_sql(sf001, SALARY_SQL)
+    assert got == rows_of_sql(sf001, sj.STREAM_SALARY_UPDATES_SQL)
     assert got == _rows(sj.stream_salary_updates(spark, sf001, state))
 
 
