@@ -283,3 +283,114 @@ SELECT cur.url_club_ord AS club_ord, regexp_replace(d.club, '^\\s+|\\s+$', '', '
 FROM cur LEFT JOIN club_directory d ON cur.url_club_ord = d.club_ord
 GROUP BY cur.url_club_ord, d.club, cur.url_kind
 """
+
+
+# Reference statement of the roster rows of the stored pages' layout (one
+# player row: link cell, position cell, age cell, value cell), used to test
+# the element-tree extraction and the jobs built on it.
+_ROSTER_ROW_SQL = ('<td class="hauptlink"><a href="([^"]*)">([^<]*)</a></td></tr><tr><td>([^<]*)</td></tr>'
+                   '</table></td><td class="zentriert">([^<]*)</td><td class="rechts hauptlink">([^<]*)</td>')
+
+_ROSTER_CTE = f"""
+rc AS (SELECT url, page_id, club_ord, html, {HEADER_SQL} AS hh,
+              row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+       FROM crawled_pages WHERE html IS NOT NULL AND kind = 'roster'),
+rp AS (SELECT url, club_ord,
+              regexp_extract_all(html, '{_ROSTER_ROW_SQL}', 1) AS h, regexp_extract_all(html, '{_ROSTER_ROW_SQL}', 2) AS n,
+              regexp_extract_all(html, '{_ROSTER_ROW_SQL}', 3) AS pos, regexp_extract_all(html, '{_ROSTER_ROW_SQL}', 4) AS age,
+              regexp_extract_all(html, '{_ROSTER_ROW_SQL}', 5) AS val
+       FROM rc WHERE rn = 1 AND hh),
+rx AS (SELECT url, club_ord, unnest(h) AS href, unnest(n) AS name_raw, unnest(pos) AS pos_raw,
+              unnest(age) AS age_text, unnest(val) AS val_raw, generate_subscripts(h, 1) AS idx FROM rp),
+ry AS (SELECT *, trim(name_raw) AS name,
+              regexp_replace(trim(name_raw || ' ' || pos_raw), '\\s+', ' ', 'g') AS pos_c,
+              trim(replace(lower(val_raw), '€', '')) AS v
+       FROM rx WHERE trim(age_text) <> '' AND trim(name_raw) <> ''),
+rr AS (SELECT url, club_ord,
+              CAST(row_number() OVER (PARTITION BY url ORDER BY idx) - 1 AS INTEGER) AS row_ord,
+              name, href,
+              trim(CASE WHEN contains(pos_c, name) THEN replace(pos_c, name, '') ELSE pos_c END) AS position,
+              TRY_CAST(trim(replace(CASE WHEN contains(age_text, '(') THEN string_split(age_text, '(')[-1]
+                                         ELSE age_text END, ')', '')) AS BIGINT) AS age,
+              coalesce(CASE WHEN contains(v, 'mill.') THEN CAST(trunc(TRY_CAST(trim(replace(replace(v, 'mill.', ''), ',', '.'))
+                                                                     AS DECIMAL(30, 6)) * 1000000) AS BIGINT)
+                            WHEN contains(v, 'mil') THEN CAST(trunc(TRY_CAST(trim(replace(replace(v, 'mil', ''), ',', '.'))
+                                                                   AS DECIMAL(30, 6)) * 1000) AS BIGINT) END, 0)
+                AS market_value_eur,
+              coalesce(TRY_CAST(regexp_extract(url, '/page/(\\d+)/?$', 1) AS BIGINT), 0) AS page_no
+       FROM ry)
+"""
+
+ROSTER_PLAYER_ROWS_SQL = "WITH " + _ROSTER_CTE + """
+SELECT url, club_ord, row_ord, name, href, position, age, market_value_eur FROM rr
+"""
+
+_TRIM_SQL = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+CURRENT_SQUAD_VALUES_SQL = "WITH " + _ROSTER_CTE + f""",
+ph AS (SELECT club_ord, href, first(market_value_eur ORDER BY page_no, url, row_ord) AS v FROM rr GROUP BY 1, 2)
+SELECT ph.club_ord, {_TRIM_SQL.format(c='d.club')} AS club, count(*) AS players,
+       count(*) FILTER (WHERE v > 0) AS valued_players, CAST(sum(v) AS BIGINT) AS total_value_eur
+FROM ph LEFT JOIN club_directory d ON ph.club_ord = d.club_ord GROUP BY ph.club_ord, d.club
+"""
+
+_URLS_CTE = """,
+pu AS (SELECT href, first(regexp_extract(url, '^([A-Za-z][A-Za-z0-9+.-]*://[^/]+)', 1) || href
+                          || '/plus/0?saison=2025' ORDER BY club_ord, page_no, url, row_ord) AS profile_url
+       FROM rr GROUP BY href),
+pv AS (SELECT href, profile_url, replace(profile_url, '/profil/', '/leistungsdaten/') AS performance_url,
+              replace(profile_url, '/profil/', '/verletzungen/') AS injuries_url,
+              split_part(replace(profile_url, '/profil/', '/transfers/'), '/plus/0', 1) AS transfers_url FROM pu)
+"""
+
+PLAYER_PAGE_URLS_SQL = "WITH " + _ROSTER_CTE + _URLS_CTE + """
+SELECT href, profile_url, performance_url, injuries_url, transfers_url FROM pv
+"""
+
+CRAWL_COVERAGE_GAPS_SQL = _CURRENT_SQL.rstrip() + ", " + _ROSTER_CTE + _URLS_CTE + """,
+e AS (SELECT href, 'profile' AS kind, profile_url AS url FROM pv
+      UNION ALL SELECT href, 'performance', performance_url FROM pv
+      UNION ALL SELECT href, 'injuries', injuries_url FROM pv
+      UNION ALL SELECT href, 'transfers', transfers_url FROM pv)
+SELECT e.href, e.kind, e.url,
+       CASE WHEN cur.url IS NULL THEN 'missing' WHEN cur.page_id IS NULL THEN 'failed' ELSE 'blocked' END AS status
+FROM e LEFT JOIN cur ON e.url = cur.url WHERE cur.url IS NULL OR NOT cur.is_usable
+"""
+
+ROSTER_NAME_DEDUP_SQL = "WITH " + _ROSTER_CTE + f"""
+SELECT rr.name, first(rr.club_ord ORDER BY rr.club_ord, page_no, url, row_ord) AS club_ord,
+       first({_TRIM_SQL.format(c='d.club')} ORDER BY rr.club_ord, page_no, url, row_ord) AS club,
+       first(rr.href ORDER BY rr.club_ord, page_no, url, row_ord) AS href, count(*) AS appearances
+FROM rr JOIN club_directory d ON rr.club_ord = d.club_ord GROUP BY rr.name
+"""
+
+NAMESAKE_REPORT_SQL = "WITH " + _ROSTER_CTE + """,
+k AS (SELECT name, count(DISTINCT player_id) AS known_ids FROM known_players GROUP BY name),
+r AS (SELECT name, count(DISTINCT href) AS roster_links, count(DISTINCT club_ord) AS clubs FROM rr GROUP BY name)
+SELECT coalesce(k.name, r.name) AS name, coalesce(k.known_ids, 0) AS known_ids,
+       coalesce(r.roster_links, 0) AS roster_links, coalesce(r.clubs, 0) AS clubs
+FROM k FULL OUTER JOIN r ON k.name = r.name
+WHERE coalesce(k.known_ids, 0) >= 2 OR coalesce(r.roster_links, 0) >= 2
+"""
+
+MID_SEASON_ROSTER_MOVES_SQL = "WITH " + _ROSTER_CTE + f""",
+m AS (SELECT href, first(name ORDER BY club_ord, page_no, url, row_ord) AS name,
+             list(DISTINCT club_ord ORDER BY club_ord) AS clubs FROM rr GROUP BY href
+      HAVING count(DISTINCT club_ord) >= 2),
+u AS (SELECT href, unnest(clubs) AS c, generate_subscripts(clubs, 1) AS i FROM m),
+nm AS (SELECT u.href, list({_TRIM_SQL.format(c='d.club')} ORDER BY u.i) AS club_names
+       FROM u LEFT JOIN club_directory d ON u.c = d.club_ord GROUP BY u.href)
+SELECT m.href, m.name, m.clubs, nm.club_names FROM m JOIN nm ON m.href = nm.href
+"""
+
+ROSTER_VALUE_VS_WAREHOUSE_SQL = "WITH " + _ROSTER_CTE + """,
+r AS (SELECT name, first(market_value_eur ORDER BY club_ord, url, row_ord) AS roster_value_eur FROM rr GROUP BY name),
+w AS (SELECT p.name, first(f.market_value_eur ORDER BY s.season DESC NULLS LAST, f.market_value_eur DESC NULLS LAST)
+               AS warehouse_value_eur,
+             first(s.season ORDER BY s.season DESC NULLS LAST, f.market_value_eur DESC NULLS LAST) AS last_season
+      FROM season_facts f JOIN known_players p ON f.player_id = p.player_id
+           LEFT JOIN season_dim s ON f.season_id = s.season_id GROUP BY p.name)
+SELECT r.name, r.roster_value_eur, w.warehouse_value_eur, w.last_season,
+       r.roster_value_eur - w.warehouse_value_eur AS change_eur
+FROM r LEFT JOIN w ON r.name = w.name
+"""

@@ -32,6 +32,14 @@ CASES = [
     (cj.crawl_health_audit, cj.CRAWL_HEALTH_AUDIT_SQL),
     (sj.stream_salary_updates, sj.STREAM_SALARY_UPDATES_SQL),
     (sj.stream_crawl_hourly_health, sj.STREAM_CRAWL_HOURLY_HEALTH_SQL),
+    (cj.roster_player_rows, cj.ROSTER_PLAYER_ROWS_SQL),
+    (cj.current_squad_values, cj.CURRENT_SQUAD_VALUES_SQL),
+    (cj.player_page_urls, cj.PLAYER_PAGE_URLS_SQL),
+    (cj.crawl_coverage_gaps, cj.CRAWL_COVERAGE_GAPS_SQL),
+    (cj.roster_name_dedup, cj.ROSTER_NAME_DEDUP_SQL),
+    (cj.namesake_report, cj.NAMESAKE_REPORT_SQL),
+    (cj.mid_season_roster_moves, cj.MID_SEASON_ROSTER_MOVES_SQL),
+    (cj.roster_value_vs_warehouse, cj.ROSTER_VALUE_VS_WAREHOUSE_SQL),
 ]
 
 
