@@ -394,3 +394,164 @@ SELECT r.name, r.roster_value_eur, w.warehouse_value_eur, w.last_season,
        r.roster_value_eur - w.warehouse_value_eur AS change_eur
 FROM r LEFT JOIN w ON r.name = w.name
 """
+
+
+# Reference statement of transfer rows for pages whose history is held in
+# the transfer-history element as ``section`` rows (the stored layout).
+_TRANSFER_CTE = r"""
+tc AS (SELECT url, html,
+              row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+       FROM crawled_pages WHERE html IS NOT NULL AND kind = 'transfers'),
+ti AS (SELECT url, coalesce(regexp_extract(html, '<tm-player-transfer-history>(.*?)</tm-player-transfer-history>', 1), '') AS body
+       FROM tc WHERE rn = 1),
+ts AS (SELECT url, regexp_extract_all(CASE WHEN contains(body, '<a') THEN body ELSE '' END,
+                                      '<section[^>]*>(.*?)</section>', 1) AS secs FROM ti),
+tu AS (SELECT url, unnest(secs) AS sec, generate_subscripts(secs, 1) AS idx FROM ts),
+tr AS (SELECT url, CAST(idx - 1 AS INTEGER) AS row_ord,
+              lower(trim(regexp_replace(regexp_replace(sec, '<[^>]*>', ' ', 'g'), '\s+', ' ', 'g'))) AS row_text,
+              list_filter(list_transform(regexp_extract_all(sec, '<a href="[^"]*/vereins?/[^"]*">([^<]*)</a>', 1),
+                                         lambda x: trim(x)), lambda x: x <> '') AS clubs
+       FROM tu)
+"""
+
+TRANSFER_HISTORY_ROWS_SQL = "WITH " + _TRANSFER_CTE + """
+SELECT url, row_ord, row_text, clubs[1] AS origin, clubs[2] AS destination, CAST(len(clubs) AS INTEGER) AS n_clubs
+FROM tr
+"""
+
+TRANSFER_FLOWS_SQL = "WITH " + _TRANSFER_CTE + """
+SELECT clubs[1] AS origin, clubs[2] AS destination, count(*) AS moves, count(DISTINCT url) AS players,
+       count(*) FILTER (WHERE contains(row_text, 'fin de cesión') OR contains(row_text, 'end of loan')) AS loan_returns
+FROM tr WHERE len(clubs) >= 2 GROUP BY 1, 2
+"""
+
+LATEST_ARRIVAL_ORIGIN_SQL = "WITH " + _TRANSFER_CTE + """,
+a AS (SELECT url, first(clubs[1] ORDER BY row_ord) AS origin FROM tr
+      WHERE len(clubs) >= 2 AND (contains(lower(clubs[2]), 'valencia') OR contains(lower(clubs[2]), 'v. mestalla'))
+        AND NOT contains(row_text, 'fin de cesión') AND NOT contains(row_text, 'end of loan')
+      GROUP BY url),
+f AS (SELECT ti.url, a.origin,
+             coalesce(contains(lower(a.origin), 'mestalla') OR contains(lower(a.origin), 'valencia b')
+                      OR contains(lower(a.origin), 'valencia juv') OR contains(lower(a.origin), 'fútbol base')
+                      OR contains(lower(a.origin), 'valencia'), false) AS is_academy
+      FROM ti LEFT JOIN a ON ti.url = a.url)
+SELECT url, is_academy,
+       CASE WHEN origin IS NULL THEN 'Desconocido' WHEN is_academy THEN 'Canterano' ELSE origin END AS previous_club
+FROM f
+"""
+
+
+def _current_kind_cte(name: str, kind: str, usable_only: bool) -> str:
+    usable = "AND hh" if usable_only else ""
+    return f"""
+{name}0 AS (SELECT url, html, {HEADER_SQL} AS hh,
+                 row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+          FROM crawled_pages WHERE html IS NOT NULL AND kind = '{kind}'),
+{name} AS (SELECT url, html, hh FROM {name}0 WHERE rn = 1 {usable})"""
+
+
+_STRIP_TAGS = "trim(regexp_replace({c}, '<[^>]*>', '', 'g'))"
+
+# Reference statements for injury, performance and profile pages of the
+# stored layout (flat rows, adjacent label/value spans).
+INJURY_SUMMARY_SQL = "WITH " + _current_kind_cte("ic", "injuries", True) + f""",
+ib AS (SELECT url, coalesce(regexp_extract(html, '<table class="items">.*?<tbody>(.*?)</tbody>', 1), '') AS body FROM ic),
+ir AS (SELECT url, regexp_extract_all(body, '<tr[^>]*>(.*?)</tr>', 1) AS rows FROM ib),
+iu AS (SELECT url, len(rows) AS n_rows, unnest(rows) AS r, generate_subscripts(rows, 1) AS idx FROM ir),
+ic2 AS (SELECT url, n_rows, idx, {_STRIP_TAGS.format(c='r')} AS raw_text,
+               list_transform(regexp_extract_all(r, '<td[^>]*>(.*?)</td>', 1), lambda c: {_STRIP_TAGS.format(c='c')}) AS cells,
+               CASE WHEN contains(r, '<td class="hauptlink">')
+                    THEN {_STRIP_TAGS.format(c="regexp_extract(r, '<td class=\"hauptlink\">(.*?)</td>', 1)")} END AS main
+        FROM iu),
+agg AS (SELECT url, max(n_rows) AS n_rows,
+               bool_or(n_rows = 1 AND (contains(lower(raw_text), 'sin lesiones') OR contains(lower(raw_text), 'no hay datos'))) AS nothing,
+               count(*) FILTER (WHERE len(cells) >= 5 AND contains(cells[1], '25/26')) AS injuries,
+               first(coalesce(main, CASE WHEN length(cells[2]) > length(cells[3]) THEN cells[2] ELSE cells[3] END) ORDER BY idx)
+                 FILTER (WHERE len(cells) >= 5) AS descr,
+               first(coalesce(TRY_CAST(regexp_extract(
+                   list_filter(cells, lambda c: contains(lower(c), 'dias') OR contains(lower(c), 'días'))[1], '(\\d+)', 1) AS BIGINT), 0)
+                 ORDER BY idx) FILTER (WHERE len(cells) >= 5) AS days
+        FROM ic2 GROUP BY url)
+SELECT ic.url,
+       CAST(CASE WHEN coalesce(agg.nothing, false) THEN 0 ELSE coalesce(agg.injuries, 0) END AS BIGINT) AS injuries,
+       CASE WHEN coalesce(agg.nothing, false) OR agg.descr IS NULL THEN 'Ninguna registrada' ELSE agg.descr END AS last_injury,
+       CAST(CASE WHEN coalesce(agg.nothing, false) OR agg.descr IS NULL THEN 0 ELSE agg.days END AS BIGINT) AS last_injury_days
+FROM ic LEFT JOIN agg ON ic.url = agg.url
+"""
+
+
+def _count_sql(c: str) -> str:
+    clean = f"trim(replace(replace(coalesce({c}, ''), '''', ''), '.', ''))"
+    return f"coalesce(CASE WHEN {clean} IN ('', '-') THEN 0 ELSE TRY_CAST({clean} AS BIGINT) END, 0)"
+
+
+def _bad_sql(c: str) -> str:
+    clean = f"trim(replace(replace({c}, '''', ''), '.', ''))"
+    return f"coalesce({c} IS NOT NULL AND {clean} NOT IN ('', '-') AND TRY_CAST({clean} AS BIGINT) IS NULL, false)"
+
+
+_TOTAL_CELLS = {
+    "matches": "t[3]", "goals": "t[4]", "minutes": "t[-1]",
+    "assists": "CASE WHEN NOT k THEN t[5] END",
+    "yellows": "CASE WHEN k THEN t[5] ELSE t[6] END",
+    "second_yellows": "CASE WHEN k THEN t[6] ELSE t[7] END",
+    "reds": "CASE WHEN k THEN t[7] ELSE t[8] END",
+    "goals_conceded": "CASE WHEN k THEN t[8] END",
+    "clean_sheets": "CASE WHEN k THEN t[9] END",
+}
+
+SEASON_TOTALS_SQL = "WITH " + _current_kind_cte("pc", "performance", True) + f""",
+pt AS (SELECT url, list_filter(list_transform(regexp_extract_all(html, '<table class="items">(.*?)</table>', 1),
+                   lambda tb: list_filter(regexp_extract_all(tb, '<tr[^>]*>(.*?)</tr>', 1),
+                                          lambda r: contains(lower({_STRIP_TAGS.format(c='r')}), 'total'))[1]),
+                   lambda x: x IS NOT NULL) AS tot FROM pc),
+pr AS (SELECT url, CASE WHEN len(tot) > 0 THEN list_transform(regexp_extract_all(tot[-1], '<t[dh][^>]*>(.*?)</t[dh]>', 1),
+                                                              lambda c: regexp_replace(c, '<[^>]*>', '', 'g')) END AS t FROM pt),
+pk AS (SELECT url, t, coalesce(len(t), 0) >= 10 AS k FROM pr)
+SELECT url, k AS is_keeper,
+       {", ".join(f"CAST({_count_sql(v)} AS BIGINT) AS {n}" for n, v in [
+           ("matches", _TOTAL_CELLS["matches"]), ("goals", _TOTAL_CELLS["goals"]),
+           ("assists", _TOTAL_CELLS["assists"]), ("minutes", _TOTAL_CELLS["minutes"]),
+           ("yellows", _TOTAL_CELLS["yellows"]), ("second_yellows", _TOTAL_CELLS["second_yellows"]),
+           ("reds", _TOTAL_CELLS["reds"]), ("goals_conceded", _TOTAL_CELLS["goals_conceded"]),
+           ("clean_sheets", _TOTAL_CELLS["clean_sheets"])])},
+       {" OR ".join(_bad_sql(v) for v in _TOTAL_CELLS.values())} AS bad_cell
+FROM pk
+"""
+
+_PAIR_SQL = ('<span class="info-table__content info-table__content--regular">([^<]*)</span>'
+             '<span class="info-table__content info-table__content--bold">([^<]*)</span>')
+
+PROFILE_ATTRIBUTES_SQL = "WITH " + _current_kind_cte("fc", "profile", False) + f""",
+fp AS (SELECT url, hh, regexp_extract_all(html, '{_PAIR_SQL}', 1) AS labels,
+              regexp_extract_all(html, '{_PAIR_SQL}', 2) AS vals,
+              regexp_extract_all(html, '<dt>([^<]*)</dt><dd>(.*?)</dd>', 1) AS dts,
+              regexp_extract_all(html, '<dt>([^<]*)</dt><dd>(.*?)</dd>', 2) AS dds FROM fc),
+fu AS (SELECT url, unnest(labels) AS l, unnest(vals) AS v, generate_subscripts(labels, 1) AS i FROM fp),
+fr AS (SELECT url, i, trim(v) AS v,
+              CASE WHEN contains(lower(trim(l)), 'altura:') THEN 'height' WHEN contains(lower(trim(l)), 'pie:') THEN 'foot'
+                   WHEN contains(lower(trim(l)), 'contrato hasta:') THEN 'contract'
+                   WHEN contains(lower(trim(l)), 'agente:') OR contains(lower(trim(l)), 'representación:') THEN 'agency' END AS r
+       FROM fu),
+fa AS (SELECT url,
+              last(TRY_CAST(regexp_extract(v, '(\\d)[.,](\\d{{2}})', 1) AS BIGINT) * 100
+                   + TRY_CAST(regexp_extract(v, '(\\d)[.,](\\d{{2}})', 2) AS BIGINT) ORDER BY i)
+                FILTER (WHERE r = 'height' AND regexp_matches(v, '(\\d)[.,](\\d{{2}})')) AS height_cm,
+              last(v ORDER BY i) FILTER (WHERE r = 'foot') AS foot,
+              last(v ORDER BY i) FILTER (WHERE r = 'agency') AS agency,
+              last(v ORDER BY i) FILTER (WHERE r = 'contract' AND v <> '-' AND len(string_split(v, '/')) = 3) AS contract
+       FROM fr GROUP BY url),
+fs AS (SELECT url, list_filter(list_transform(range(1, len(dts) + 1),
+                   lambda j: CASE WHEN regexp_matches(dts[j], '(?i)otras posiciones|posición secundaria') THEN j END),
+                   lambda x: x IS NOT NULL)[1] AS j, dds FROM fp),
+fd AS (SELECT url, CASE WHEN j IS NOT NULL THEN array_to_string(list_filter(list_transform(
+                   string_split_regex(dds[j], '<[^>]*>'), lambda p: trim(p)), lambda p: p <> ''), ', ') END AS secondary FROM fs)
+SELECT fp.url, fp.hh AS is_usable,
+       CAST(CASE WHEN fp.hh THEN coalesce(fa.height_cm, 0) ELSE 0 END AS BIGINT) AS height_cm,
+       CASE WHEN fp.hh THEN coalesce(fa.foot, 'Desconocido') ELSE 'Desconocido' END AS foot,
+       CASE WHEN fp.hh THEN TRY_CAST(string_split(fa.contract, '/')[3] || '-' || lpad(string_split(fa.contract, '/')[2], 2, '0')
+                                     || '-' || lpad(string_split(fa.contract, '/')[1], 2, '0') AS DATE) END AS contract_end,
+       CASE WHEN fp.hh THEN coalesce(fa.agency, 'Sin agente') ELSE 'Sin agente' END AS agency,
+       CASE WHEN fp.hh THEN coalesce(fd.secondary, 'Ninguna') ELSE 'Ninguna' END AS secondary_positions
+FROM fp LEFT JOIN fa ON fp.url = fa.url LEFT JOIN fd ON fp.url = fd.url
+"""

@@ -40,6 +40,12 @@ CASES = [
     (cj.namesake_report, cj.NAMESAKE_REPORT_SQL),
     (cj.mid_season_roster_moves, cj.MID_SEASON_ROSTER_MOVES_SQL),
     (cj.roster_value_vs_warehouse, cj.ROSTER_VALUE_VS_WAREHOUSE_SQL),
+    (cj.transfer_history_rows, cj.TRANSFER_HISTORY_ROWS_SQL),
+    (cj.transfer_flows, cj.TRANSFER_FLOWS_SQL),
+    (cj.latest_arrival_origin, cj.LATEST_ARRIVAL_ORIGIN_SQL),
+    (cj.injury_summary, cj.INJURY_SUMMARY_SQL),
+    (cj.season_totals, cj.SEASON_TOTALS_SQL),
+    (cj.profile_attributes, cj.PROFILE_ATTRIBUTES_SQL),
 ]
 
 
