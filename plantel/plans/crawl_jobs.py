@@ -291,23 +291,23 @@ GROUP BY cur.url_club_ord, d.club, cur.url_kind
 _ROSTER_ROW_SQL = ('<td class="hauptlink"><a href="([^"]*)">([^<]*)</a></td></tr><tr><td>([^<]*)</td></tr>'
                    '</table></td><td class="zentriert">([^<]*)</td><td class="rechts hauptlink">([^<]*)</td>')
 
-_ROSTER_CTE = f"""
-rc AS (SELECT url, page_id, club_ord, html, {HEADER_SQL} AS hh,
+_ROSTER_CTE_ALL = f"""
+rc AS (SELECT url, page_id, club_ord, fetched_at, html, {HEADER_SQL} AS hh,
               row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
        FROM crawled_pages WHERE html IS NOT NULL AND kind = 'roster'),
-rp AS (SELECT url, club_ord,
+rp AS (SELECT url, page_id, fetched_at, club_ord,
               regexp_extract_all(html, '{_ROSTER_ROW_SQL}', 1) AS h, regexp_extract_all(html, '{_ROSTER_ROW_SQL}', 2) AS n,
               regexp_extract_all(html, '{_ROSTER_ROW_SQL}', 3) AS pos, regexp_extract_all(html, '{_ROSTER_ROW_SQL}', 4) AS age,
               regexp_extract_all(html, '{_ROSTER_ROW_SQL}', 5) AS val
-       FROM rc WHERE rn = 1 AND hh),
-rx AS (SELECT url, club_ord, unnest(h) AS href, unnest(n) AS name_raw, unnest(pos) AS pos_raw,
+       FROM rc WHERE {{where}} AND hh),
+rx AS (SELECT url, page_id, fetched_at, club_ord, unnest(h) AS href, unnest(n) AS name_raw, unnest(pos) AS pos_raw,
               unnest(age) AS age_text, unnest(val) AS val_raw, generate_subscripts(h, 1) AS idx FROM rp),
 ry AS (SELECT *, trim(name_raw) AS name,
               regexp_replace(trim(name_raw || ' ' || pos_raw), '\\s+', ' ', 'g') AS pos_c,
               trim(replace(lower(val_raw), '€', '')) AS v
        FROM rx WHERE trim(age_text) <> '' AND trim(name_raw) <> ''),
-rr AS (SELECT url, club_ord,
-              CAST(row_number() OVER (PARTITION BY url ORDER BY idx) - 1 AS INTEGER) AS row_ord,
+rr AS (SELECT url, page_id, fetched_at, club_ord,
+              CAST(row_number() OVER (PARTITION BY page_id ORDER BY idx) - 1 AS INTEGER) AS row_ord,
               name, href,
               trim(CASE WHEN contains(pos_c, name) THEN replace(pos_c, name, '') ELSE pos_c END) AS position,
               TRY_CAST(trim(replace(CASE WHEN contains(age_text, '(') THEN string_split(age_text, '(')[-1]
@@ -321,6 +321,8 @@ rr AS (SELECT url, club_ord,
        FROM ry)
 """
 
+_ROSTER_CTE = _ROSTER_CTE_ALL.replace("{where}", "rn = 1")
+
 ROSTER_PLAYER_ROWS_SQL = "WITH " + _ROSTER_CTE + """
 SELECT url, club_ord, row_ord, name, href, position, age, market_value_eur FROM rr
 """

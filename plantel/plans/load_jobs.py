@@ -17,7 +17,8 @@ from plantel.operators.merge import update_columns
 from plantel.operators.warehouse import (check_fresh_ids, read_snapshot, write_fact_table,
                                          write_snapshot)
 from plantel.session import new_output_dir
-from plantel.sources.tables import FACT_KEY, FACT_MEASURE_COLUMNS, RECORD, RECORD_COLUMNS, read_table
+from plantel.sources.tables import (FACT_KEY, FACT_MEASURE_COLUMNS, PLAYER_ATTRIBUTE_COLUMNS, RECORD,
+                                    RECORD_BATCHES, RECORD_COLUMNS, read_table)
 
 PREDICTION_COLUMNS = [("predicted_value_eur", T.DoubleType()), ("market_gap_eur", T.DoubleType())]
 
@@ -139,23 +140,100 @@ def staging_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_snapshot(spark, out, staging.schema)
 
 
-STAGING_UPSERT_SQL = f"""
-WITH d AS (SELECT DISTINCT * FROM record_batches),
-b AS (SELECT *, row_number() OVER (PARTITION BY batch_id, name ORDER BY link, d::VARCHAR) AS rn FROM d),
-r AS (SELECT * FROM b WHERE rn = 1),
+_OTHER_BATCH_COLS = [f.name for f in RECORD_BATCHES.fields if f.name not in ("batch_id", "name", "link")]
+# In-batch choice among rows of one name: smallest link, then the remaining
+# columns in table order (NULL first), as the Spark fold orders them.
+_BATCH_ORDER = ", ".join(["link NULLS FIRST"] + [f"{c} NULLS FIRST" for c in _OTHER_BATCH_COLS])
+_FRESH_SQL = "('0x' || substr(sha256({c}), 1, 15))::BIGINT"
+
+
+def _dedup_cte(where: str = "TRUE") -> str:
+    return f"""
+bd AS (SELECT DISTINCT * FROM record_batches WHERE {where}),
+br AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, name ORDER BY {_BATCH_ORDER}) AS rn FROM bd)
+       WHERE rn = 1)"""
+
+
+_STAGING_CTE = _dedup_cte() + f""",
 o AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY batch_id DESC) AS last_rank,
-             row_number() OVER (PARTITION BY name ORDER BY batch_id) AS first_rank FROM r),
-s AS (SELECT name,
-             max(batch_id) AS last_batch_id,
+             row_number() OVER (PARTITION BY name ORDER BY batch_id) AS first_rank FROM br),
+s AS (SELECT name, max(batch_id) AS last_batch_id,
              arg_max(salary_eur, batch_id) FILTER (WHERE coalesce(salary_eur, 0) <> 0) AS last_salary,
              max(CASE WHEN first_rank = 1 THEN salary_eur END) AS first_salary
-      FROM o GROUP BY name)
-SELECT {", ".join("coalesce(s.last_salary, s.first_salary) AS salary_eur" if c == "salary_eur" else "o." + c
-                  for c in RECORD_COLUMNS if c != "link")}, s.last_batch_id
-FROM o JOIN s ON o.name = s.name WHERE o.last_rank = 1
+      FROM o GROUP BY name),
+st AS (SELECT {", ".join("coalesce(s.last_salary, s.first_salary) AS salary_eur" if c == "salary_eur" else "o." + c
+                         for c in RECORD_COLUMNS if c != "link")}, s.last_batch_id
+       FROM o JOIN s ON o.name = s.name WHERE o.last_rank = 1)"""
+
+STAGING_UPSERT_SQL = "WITH " + _STAGING_CTE + "\nSELECT * FROM st\n"
+
+CLUB_DIMENSION_INSERT_SQL = f"""
+SELECT club_ord AS club_id, club AS name, false AS is_new FROM club_directory
+UNION ALL
+SELECT {_FRESH_SQL.format(c='club')} AS club_id, club AS name, true AS is_new
+FROM (SELECT DISTINCT club FROM record_batches
+      WHERE club NOT IN (SELECT club FROM club_directory WHERE club IS NOT NULL))
+"""
+
+PLAYER_DIMENSION_UPSERT_SQL = "WITH " + _STAGING_CTE + f"""
+SELECT k.player_id, k.name,
+       {", ".join(f"CASE WHEN st.name IS NOT NULL THEN st.{c} ELSE k.{c} END AS {c}" for c in PLAYER_ATTRIBUTE_COLUMNS)},
+       false AS is_new
+FROM known_players k LEFT JOIN st ON k.name = st.name
+UNION ALL
+SELECT {_FRESH_SQL.format(c='st.name')} AS player_id, st.name, {", ".join("st." + c for c in PLAYER_ATTRIBUTE_COLUMNS)},
+       true AS is_new
+FROM st WHERE st.name NOT IN (SELECT name FROM known_players)
 """
 
 
+def _keyed_cte(where: str) -> str:
+    return _dedup_cte(where) + f""",
+kb AS (SELECT sd.season_id,
+              coalesce((SELECT min(c.club_ord) FROM club_directory c WHERE c.club = br.club), {_FRESH_SQL.format(c='br.club')})
+                AS club_id,
+              coalesce((SELECT min(p.player_id) FROM known_players p WHERE p.name = br.name), {_FRESH_SQL.format(c='br.name')})
+                AS player_id,
+              br.*
+       FROM br JOIN season_dim sd ON br.season = sd.season)"""
+
+
+_MEASURES = [c for c in FACT_MEASURE_COLUMNS if c != "salary_eur"]
+
+
+def _merge_sql(incoming: str, extra_cols: str = "") -> str:
+    on = " AND ".join(f"f.{k} = i.{k}" for k in FACT_KEY)
+    matched = ", ".join(f"CASE WHEN i.player_id IS NOT NULL THEN i.{c} ELSE f.{c} END AS {c}" for c in _MEASURES)
+    cols = ", ".join(FACT_KEY + FACT_MEASURE_COLUMNS)
+    return f"""
+SELECT {cols}{extra_cols} FROM (
+  SELECT f.player_id, f.club_id, f.season_id, {matched},
+         CASE WHEN i.player_id IS NOT NULL AND coalesce(i.salary_eur, 0) <> 0 THEN i.salary_eur ELSE f.salary_eur END
+           AS salary_eur, i.last_batch_id
+  FROM season_facts f LEFT JOIN {incoming} i ON {on}
+  UNION ALL
+  SELECT {", ".join("i." + c for c in FACT_KEY + FACT_MEASURE_COLUMNS)}, i.last_batch_id
+  FROM {incoming} i WHERE NOT EXISTS (SELECT 1 FROM season_facts f WHERE {on}))
+"""
+
+
+FACT_UPSERT_SQL = "WITH " + _keyed_cte(
+    "batch_id = (SELECT min(batch_id) FROM record_batches WHERE season IN (SELECT season FROM season_dim))") + """,
+inc AS (SELECT *, batch_id AS last_batch_id FROM kb)
+""" + _merge_sql("inc")
+
+INCREMENTAL_BATCH_LOADS_SQL = "WITH " + _keyed_cte("TRUE") + f""",
+ko AS (SELECT *, row_number() OVER (PARTITION BY player_id, club_id, season_id ORDER BY batch_id DESC) AS lr,
+              row_number() OVER (PARTITION BY player_id, club_id, season_id ORDER BY batch_id) AS fr FROM kb),
+ks AS (SELECT player_id, club_id, season_id, max(batch_id) AS last_batch_id,
+              arg_max(salary_eur, batch_id) FILTER (WHERE coalesce(salary_eur, 0) <> 0) AS ls,
+              max(CASE WHEN fr = 1 THEN salary_eur END) AS fs
+       FROM ko GROUP BY 1, 2, 3),
+inc AS (SELECT {", ".join("ko." + c for c in FACT_KEY + _MEASURES)}, coalesce(ks.ls, ks.fs) AS salary_eur, ks.last_batch_id
+        FROM ko JOIN ks USING (player_id, club_id, season_id) WHERE ko.lr = 1)
+""" + _merge_sql("inc", ", last_batch_id")
+
+
 def player_dimension_upsert(spark: SparkSession, data_dir: str,
                             output_dir: str | None = None) -> DataFrame:
     """Merge the staged players (all batches folded) into the player
@@ -193,8 +271,8 @@ def upsert_batch_into_facts(facts: DataFrame, batch: DataFrame, clubs: DataFrame
     Only the batches' seasons are rewritten; other seasons pass through."""
     keyed = L.keyed_batch_rows(batch, clubs, players, seasons)
     touched = bounded_broadcast(keyed.select("season_id").distinct(), persist=True)
-    inside = facts.join(touched, "season_id", "left_semi")
-    outside = facts.join(touched, "season_id", "left_anti")
+    inside = facts.join(touched, "season_id", "left_semi").select(*facts.columns)
+    outside = facts.join(touched, "season_id", "left_anti").select(*facts.columns)
     merged = L.fold_into_facts(inside, keyed).drop("last_batch_id")
     return outside.unionByName(merged.select(*facts.columns))
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantel.plans.crawl_jobs import HEADER_SQL
+from plantel.plans.crawl_jobs import _ROSTER_CTE_ALL, HEADER_SQL
 from plantel.session import new_output_dir
 from plantel.sources.tables import read_table
 from plantel.streaming import jobs as S
@@ -77,3 +77,12 @@ SELECT time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start,
        count(DISTINCT url) AS distinct_urls
 FROM crawled_pages GROUP BY 1, 2, 3
 """
+
+STREAM_LATEST_ROSTER_VALUES_SQL = "WITH " + _ROSTER_CTE_ALL.replace("{where}", "TRUE") + """
+SELECT href, first(name ORDER BY fetched_at DESC, page_id DESC, row_ord) AS name,
+       first(club_ord ORDER BY fetched_at DESC, page_id DESC, row_ord) AS club_ord,
+       first(age ORDER BY fetched_at DESC, page_id DESC, row_ord) AS age,
+       first(market_value_eur ORDER BY fetched_at DESC, page_id DESC, row_ord) AS market_value_eur,
+       max(fetched_at) AS fetched_at
+FROM rr GROUP BY href
+"""

@@ -28,6 +28,11 @@ CASES = [
     (lj.backup_records_csv, lj.BACKUP_RECORDS_CSV_SQL),
     (vj.valuation_features, vj.VALUATION_FEATURES_SQL),
     (lj.staging_upsert, lj.STAGING_UPSERT_SQL),
+    (lj.club_dimension_insert, lj.CLUB_DIMENSION_INSERT_SQL),
+    (lj.player_dimension_upsert, lj.PLAYER_DIMENSION_UPSERT_SQL),
+    (lj.fact_upsert, lj.FACT_UPSERT_SQL),
+    (lj.incremental_batch_loads, lj.INCREMENTAL_BATCH_LOADS_SQL),
+    (sj.stream_latest_roster_values, sj.STREAM_LATEST_ROSTER_VALUES_SQL),
     (cj.latest_page_fetch, cj.LATEST_PAGE_FETCH_SQL),
     (cj.crawl_health_audit, cj.CRAWL_HEALTH_AUDIT_SQL),
     (sj.stream_salary_updates, sj.STREAM_SALARY_UPDATES_SQL),
