@@ -119,11 +119,25 @@ def fold_into_facts(facts: DataFrame, keyed: DataFrame) -> DataFrame:
     # The folded salary is the last non-zero one, else the first inserted
     # (0 or NULL), which the keep rule then resolves against a stored row.
     policies = {c: TARGET_ONLY for c in facts.columns
-                if c not in FACT_KEY and c not in FACT_MEASURE_COLUMNS}
+                if c not in FACT_KEY and c not in FACT_MEASURE_COLUMNS and c != "last_batch_id"}
     policies[SALARY] = KEEP_UNLESS_POSITIVE
     return upsert(facts, incoming, FACT_KEY, policies)
 
 
+def fold_into_touched_seasons(facts: DataFrame, keyed: DataFrame) -> DataFrame:
+    """:func:`fold_into_facts` restricted to the seasons the batches name:
+    rows of other seasons pass through without joining or shuffling, so a
+    load of one season costs that season's rows, not the whole history."""
+    touched = bounded_broadcast(keyed.where(F.col("season_id").isNotNull())
+                                .select("season_id").distinct(), persist=True)
+    inside = facts.join(touched, "season_id", "left_semi").select(*facts.columns)
+    outside = facts.join(touched, "season_id", "left_anti").select(*facts.columns)
+    merged = fold_into_facts(inside, keyed)
+    if "last_batch_id" not in facts.columns:
+        outside = outside.withColumn("last_batch_id", F.lit(None).cast("bigint"))
+    return outside.unionByName(merged.select(*outside.columns))
+
+
 def player_dimension_merge(known: DataFrame, staging: DataFrame) -> DataFrame:
     """Type-1 merge of staged players into the player dimension: known rows
     whose name is staged take the six staged attributes (NULLs included)

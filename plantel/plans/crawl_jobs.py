@@ -10,6 +10,7 @@ share of rows is combined on each executor first.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -189,6 +190,8 @@ def approx_distinct_players_by_club(spark: SparkSession, data_dir: str,
         F.col("has_html") & F.col("has_header")).select("page_id", "club_ord")
     rows = R.roster_player_rows(usable.join(X.extract_roster(pages), "page_id").withColumn(
         "url", F.lit(None).cast("string"))).select("club_ord", "href")
+    # Narrow (club, link) rows, read by both the sketch and the exact count.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     approx = rows.groupBy("club_ord").agg(F.approx_count_distinct("href", rsd).alias("approx"))
     small = bounded_broadcast(approx.where(F.col("approx") < EXACT_DISTINCT_BELOW).select("club_ord"),
                               persist=True)

@@ -127,10 +127,6 @@ def club_dimension_insert(spark: SparkSession, data_dir: str, batch_ids=None,
     return read_snapshot(spark, out, dim.schema)
 
 
-STAGING_SCHEMA = T.StructType([f for f in RECORD.fields if f.name != "link"]
-                              + [T.StructField("last_batch_id", T.LongType())])
-
-
 def staging_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold every record batch, in batch order, into the name-keyed staging
     table (salary kept against 0 or NULL); writes and returns the snapshot."""
@@ -270,11 +266,7 @@ def upsert_batch_into_facts(facts: DataFrame, batch: DataFrame, clubs: DataFrame
     """The fact table after upserting one (or more, in order) record batches.
     Only the batches' seasons are rewritten; other seasons pass through."""
     keyed = L.keyed_batch_rows(batch, clubs, players, seasons)
-    touched = bounded_broadcast(keyed.select("season_id").distinct(), persist=True)
-    inside = facts.join(touched, "season_id", "left_semi").select(*facts.columns)
-    outside = facts.join(touched, "season_id", "left_anti").select(*facts.columns)
-    merged = L.fold_into_facts(inside, keyed).drop("last_batch_id")
-    return outside.unionByName(merged.select(*facts.columns))
+    return L.fold_into_touched_seasons(facts, keyed).select(*facts.columns)
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, batch_id: int | None = None,
@@ -307,7 +299,7 @@ def incremental_batch_loads(spark: SparkSession, data_dir: str,
     keyed = L.keyed_batch_rows(_t(spark, data_dir, "record_batches"),
                                _t(spark, data_dir, "club_directory"),
                                _t(spark, data_dir, "known_players"), seasons)
-    new = L.fold_into_facts(facts, keyed)
+    new = L.fold_into_touched_seasons(facts, keyed)
     out = output_dir or new_output_dir(spark, "facts-incremental")
     write_fact_table(new, out)
     return read_snapshot(spark, out, new.schema)

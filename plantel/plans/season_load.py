@@ -17,7 +17,7 @@ from plantel.operators import extract as X
 from plantel.operators import loads as L
 from plantel.operators import records as R
 from plantel.operators.joins import bounded_broadcast
-from plantel.operators.warehouse import check_fresh_ids, read_snapshot, write_fact_table, write_snapshot
+from plantel.operators.warehouse import check_fresh_ids, write_fact_table, write_snapshot
 from plantel.operators.valuation import persist
 from plantel.session import new_output_dir
 from plantel.sources.pages import current_fetches, read_pages
@@ -126,7 +126,7 @@ def load_records(spark: SparkSession, data_dir: str, records: DataFrame, run_dir
         players = out["dim_player"].select("player_id", "name")
         keyed = L.keyed_batch_rows(records, clubs, players, seasons)
         facts = read_table(spark, data_dir, "season_facts")
-        return L.fold_into_facts(facts, keyed).drop("last_batch_id")
+        return L.fold_into_touched_seasons(facts, keyed).drop("last_batch_id")
 
     out["facts"] = _step(spark, run_dir, "facts", build_facts, partitioned=True)
     return out

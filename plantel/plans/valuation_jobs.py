@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plantel.operators import valuation as V
 from plantel.operators.joins import bounded_broadcast
 from plantel.operators.merge import update_columns
-from plantel.operators.warehouse import read_snapshot, write_fact_table
+from plantel.operators.warehouse import write_fact_table
 from plantel.plans.load_jobs import PREDICTION_COLUMNS, add_missing_columns
 from plantel.session import new_output_dir
 from plantel.sources.tables import FACT_KEY, read_table, table_path

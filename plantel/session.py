@@ -82,7 +82,7 @@ def ship_package(spark: SparkSession) -> None:
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or sc.getConf().get("spark.plantel.shipPackage", "true") == "false":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     zip_dir = tempfile.mkdtemp(prefix="plantel-pkg-")

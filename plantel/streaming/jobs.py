@@ -20,7 +20,7 @@ from plantel.functions.text import name_key, parse_age, parse_money
 from plantel.operators import extract as X
 from plantel.operators import loads as L
 from plantel.sources.pages import ALWAYS_USABLE_KINDS
-from plantel.sources.tables import (CRAWLED_PAGES, FACT_KEY, RECORD_BATCHES, SALARY_ENTRIES,
+from plantel.sources.tables import (CRAWLED_PAGES, RECORD_BATCHES, SALARY_ENTRIES,
                                     SEASON_FACTS, table_path)
 from plantel.streaming.versioned import VersionedTable
 
@@ -190,11 +190,9 @@ def run_record_batch_loads(spark: SparkSession, data_dir: str, state_dir: str,
         if not current.limit(1).count():
             current = facts.withColumn("last_batch_id", F.lit(None).cast("bigint"))
         keyed = L.keyed_batch_rows(batch, clubs, players, seasons)
-        merged = L.fold_into_facts(current.drop("last_batch_id"), keyed)
-        carried = current.select(*FACT_KEY, F.col("last_batch_id").alias("__prev"))
-        merged = merged.join(carried, FACT_KEY, "left").withColumn(
-            "last_batch_id", F.coalesce("last_batch_id", "__prev")).drop("__prev")
-        table.write(merged, batch_id)
+        # Only the seasons this micro-batch names are merged; ``last_batch_id``
+        # of untouched rows is carried as stored.
+        table.write(L.fold_into_touched_seasons(current, keyed), batch_id)
 
     _run(batches.writeStream.foreachBatch(sink), f"{state_dir}/checkpoint")
 
