@@ -210,3 +210,12 @@ def test_approx_distinct_is_exact_for_small_clubs(spark, sf001):
     exact = {r.club_ord: r.n for r in rows.groupBy("club_ord").agg(F.countDistinct("href").alias("n")).collect()}
     approx = {r.club_ord: r.approx_players for r in cj.approx_distinct_players_by_club(spark, sf001).collect()}
     assert approx == exact
+
+
+def test_roster_link_must_be_in_first_main_cell(spark):
+    # Made-up row whose first main cell has no link; a later main cell does.
+    html = HEAD + """<table class="items"><tbody><tr><td class="hauptlink">sin enlace</td>
+      <td class="hauptlink"><a href="/x/profil/spieler/9">Otro</a></td><td>a</td><td>b</td><td>c</td>
+      <td>20</td><td class="rechts hauptlink">1 mill. €</td></tr></tbody></table></body></html>"""
+    pages = _pages(spark, [(f"{BASE}/club/kader", "roster", html, 0)])
+    assert cj.current_roster_rows(pages).count() == 0

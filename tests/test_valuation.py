@@ -48,3 +48,20 @@ def test_forest_beats_baseline_and_importances_sum_to_one(spark, sf001):
     train_mean = scored.where("is_train").agg(F.avg("market_value_eur")).first()[0]
     assert V.error_stats(hold).first().mae < V.mean_baseline_mae(hold, train_mean).first()[0]
     assert scored.where(F.col("predicted_value_eur") < 0).count() == 0
+
+
+def test_each_fold_beats_its_mean_baseline(spark, sf001):
+    folds = {r.fold: r for r in vj.value_cross_validation(spark, sf001).collect()}
+    rows = V.with_folds(V.valued_rows(read_table(spark, sf001, "season_facts"),
+                                      read_table(spark, sf001, "known_players")))
+    assert sum(r.n_rows for r in folds.values()) == rows.count()
+    for fold, r in folds.items():
+        mean = rows.where(F.col("fold") != fold).agg(F.avg("label")).first()[0]
+        base = V.mean_baseline_mae(rows.where(F.col("fold") == fold), mean).first()[0]
+        assert r.mae < base
+
+
+def test_evaluation_report_laws(spark, sf001):
+    r = vj.valuation_evaluation_report(spark, sf001).first()
+    assert r.mae <= r.rmse and r.baseline_mae > r.mae and r.n_train > 0 and r.n_test > 0
+    assert r.n_train + r.n_test == vj.valuation_features(spark, sf001).count()
