@@ -288,7 +288,7 @@ GROUP BY cur.url_club_ord, d.club, cur.url_kind
 """
 
 
-# Reference statement of the roster rows of the stored pages' layout (one
+# SQL statement of the roster rows of the stored pages' layout (one
 # player row: link cell, position cell, age cell, value cell), used to test
 # the element-tree extraction and the jobs built on it.
 _ROSTER_ROW_SQL = ('<td class="hauptlink"><a href="([^"]*)">([^<]*)</a></td></tr><tr><td>([^<]*)</td></tr>'
@@ -401,7 +401,7 @@ FROM r LEFT JOIN w ON r.name = w.name
 """
 
 
-# Reference statement of transfer rows for pages whose history is held in
+# SQL statement of transfer rows for pages whose history is held in
 # the transfer-history element as ``section`` rows (the stored layout).
 _TRANSFER_CTE = r"""
 tc AS (SELECT url, html,
@@ -457,7 +457,7 @@ def _current_kind_cte(name: str, kind: str, usable_only: bool) -> str:
 
 _STRIP_TAGS = "trim(regexp_replace({c}, '<[^>]*>', '', 'g'))"
 
-# Reference statements for injury, performance and profile pages of the
+# SQL statements for injury, performance and profile pages of the
 # stored layout (flat rows, adjacent label/value spans).
 INJURY_SUMMARY_SQL = "WITH " + _current_kind_cte("ic", "injuries", True) + f""",
 ib AS (SELECT url, coalesce(regexp_extract(html, '<table class="items">.*?<tbody>(.*?)</tbody>', 1), '') AS body FROM ic),

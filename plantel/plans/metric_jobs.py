@@ -1,6 +1,6 @@
 """Metric jobs over the warehouse fact table.
 
-The reference SQL constants beside each job state the same result in plain
+The SQL constants beside each job state the same result in plain
 SQL over the tables (as views under their names); tests compare the two.
 """
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantel.plans.crawl_jobs import _ROSTER_CTE_ALL, HEADER_SQL
+from plantel.plans.load_jobs import INCREMENTAL_BATCH_LOADS_SQL
 from plantel.session import new_output_dir
 from plantel.sources.tables import read_table
 from plantel.streaming import jobs as S
@@ -86,3 +87,7 @@ SELECT href, first(name ORDER BY fetched_at DESC, page_id DESC, row_ord) AS name
        max(fetched_at) AS fetched_at
 FROM rr GROUP BY href
 """
+
+# Streaming the record batches ends with the table of applying them all in
+# batch order, whatever order they arrive in.
+STREAM_RECORD_BATCH_LOADS_SQL = INCREMENTAL_BATCH_LOADS_SQL

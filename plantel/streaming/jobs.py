@@ -178,21 +178,38 @@ def salary_table(spark: SparkSession, state_dir: str) -> DataFrame:
 def run_record_batch_loads(spark: SparkSession, data_dir: str, state_dir: str,
                            facts: DataFrame, clubs: DataFrame, players: DataFrame,
                            seasons: DataFrame) -> None:
-    """Consume record batch files; upsert each micro-batch's record batches
-    (in batch order, unknown seasons left out) into a versioned fact table
-    that starts from ``facts``."""
+    """Consume record batch files and keep a versioned fact table equal to
+    upserting every received batch, in batch order (unknown seasons left
+    out), into ``facts``.
+
+    Received rows are kept per micro-batch. When all new batch ids follow
+    the ones applied, the micro-batch is folded onto the latest snapshot;
+    a batch arriving late (lower id) triggers a refold of everything
+    received, so the result never depends on arrival order.
+    """
     batches = _stream(spark, data_dir, "record_batches", RECORD_BATCHES)
     schema = T.StructType(list(SEASON_FACTS.fields) + [T.StructField("last_batch_id", T.LongType())])
     table = VersionedTable(f"{state_dir}/table", schema)
+    received = f"{state_dir}/received"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{received}/micro={batch_id:012d}")
+        mine = spark.read.schema(RECORD_BATCHES).parquet(f"{received}/micro={batch_id:012d}")
         current = table.read(spark, before=batch_id)
-        if not current.limit(1).count():
-            current = facts.withColumn("last_batch_id", F.lit(None).cast("bigint"))
-        keyed = L.keyed_batch_rows(batch, clubs, players, seasons)
-        # Only the seasons this micro-batch names are merged; ``last_batch_id``
-        # of untouched rows is carried as stored.
-        table.write(L.fold_into_touched_seasons(current, keyed), batch_id)
+        applied = current.agg(F.max("last_batch_id")).first()[0]
+        first_new = mine.agg(F.min("batch_id")).first()[0]
+        if first_new is None:
+            table.write(current if current.limit(1).count() else
+                        facts.withColumn("last_batch_id", F.lit(None).cast("bigint")), batch_id)
+            return
+        if applied is not None and first_new > applied:
+            base, rows = current, mine
+        else:
+            base = facts.withColumn("last_batch_id", F.lit(None).cast("bigint"))
+            rows = (spark.read.parquet(received).where(F.col("micro") <= batch_id)
+                    .select(*RECORD_BATCHES.fieldNames()))
+        keyed = L.keyed_batch_rows(rows, clubs, players, seasons)
+        table.write(L.fold_into_touched_seasons(base, keyed), batch_id)
 
     _run(batches.writeStream.foreachBatch(sink), f"{state_dir}/checkpoint")
 

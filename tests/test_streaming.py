@@ -1,6 +1,9 @@
 """Streams end with the same tables as the batch jobs, and restarts from
 their checkpoint change nothing."""
 
+import os
+import shutil
+
 from pyspark.sql import functions as F
 
 from plantel.plans import load_jobs as lj
@@ -48,3 +51,46 @@ def test_page_extraction_stream_equals_batch_records(spark, sf001, tmp_path):
     streamed = _rows(sj.stream_page_extraction(spark, sf001, state))
     assert streamed == _rows(sl.extract_squad_records(spark, sf001))
     assert streamed == _rows(sj.stream_page_extraction(spark, sf001, state))
+
+
+def _landing_copy(spark, src_dir, dst_dir, table, key, parts=3):
+    """Copy ``src_dir`` with ``table`` landed as ``parts`` files split by
+    ``key`` (odd ids first, so later files hold earlier rows)."""
+    os.makedirs(dst_dir)
+    for f in os.listdir(src_dir):
+        if f.endswith(".parquet") and f != f"{table}.parquet":
+            os.symlink(os.path.join(src_dir, f), os.path.join(dst_dir, f))
+    df = spark.read.parquet(os.path.join(src_dir, f"{table}.parquet"))
+    land = os.path.join(dst_dir, f"{table}.parquet")
+    os.makedirs(land)
+    for i in range(parts):
+        part = df.where((F.col(key) % parts) == ((i * 2) % parts))
+        tmp = os.path.join(dst_dir, f"_part{i}")
+        part.coalesce(1).write.parquet(tmp)
+        (name,) = [n for n in os.listdir(tmp) if n.endswith(".parquet")]
+        shutil.move(os.path.join(tmp, name), os.path.join(land, f"part-{i}.parquet"))
+
+
+def test_streams_over_several_micro_batches(spark, sf001, tmp_path):
+    from plantel.plans import season_load as sl
+    pages_dir = str(tmp_path / "pages")
+    _landing_copy(spark, sf001, pages_dir, "crawled_pages", "page_id")
+    assert _rows(sj.stream_crawl_hourly_health(spark, pages_dir, str(tmp_path / "h"))) == \
+        rows_of_sql(sf001, sj.STREAM_CRAWL_HOURLY_HEALTH_SQL)
+    assert _rows(sj.stream_latest_roster_values(spark, pages_dir, str(tmp_path / "r"))) == \
+        rows_of_sql(sf001, sj.STREAM_LATEST_ROSTER_VALUES_SQL)
+    assert _rows(sj.stream_page_extraction(spark, pages_dir, str(tmp_path / "x"))) == \
+        _rows(sl.extract_squad_records(spark, sf001))
+    assert len(os.listdir(str(tmp_path / "x" / "records"))) >= 3
+
+    salary_dir = str(tmp_path / "salaries")
+    _landing_copy(spark, sf001, salary_dir, "salary_entries", "entry_id")
+    assert _rows(sj.stream_salary_updates(spark, salary_dir, str(tmp_path / "s"))) == \
+        rows_of_sql(sf001, sj.STREAM_SALARY_UPDATES_SQL)
+
+    batch_dir = str(tmp_path / "batches")
+    _landing_copy(spark, sf001, batch_dir, "record_batches", "batch_id")
+    streamed = sj.stream_record_batch_loads(spark, batch_dir, str(tmp_path / "l"))
+    cols = [c for c in streamed.columns if c != "last_batch_id"]
+    expected = rows_of_sql(sf001, lj.INCREMENTAL_BATCH_LOADS_SQL)
+    assert _rows(streamed.select(*cols, "last_batch_id")) == expected
