@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,6 +129,7 @@ def fold_into_touched_seasons(facts: DataFrame, keyed: DataFrame) -> DataFrame:
     """:func:`fold_into_facts` restricted to the seasons the batches name:
     rows of other seasons pass through without joining or shuffling, so a
     load of one season costs that season's rows, not the whole history."""
+    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     touched = bounded_broadcast(keyed.where(F.col("season_id").isNotNull())
                                 .select("season_id").distinct(), persist=True)
     inside = facts.join(touched, "season_id", "left_semi").select(*facts.columns)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantel.functions.numeric import r2
 from plantel.operators.joins import known_player_facts
 from plantel.operators.metrics import METRIC_NAMES, club_output_totals, player_metrics
 from plantel.operators.merge import update_columns
@@ -155,3 +156,35 @@ SELECT player_id, club_id, season_id,
        CAST(round_even(coalesce(injuries, 0) / smat * 10 * 100, 0) / 100 AS DOUBLE) AS injuries_per_10
 FROM m
 """
+
+
+def club_salary_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per club and season, what the wage bill buys: salaries known, the
+    bill, salary per goal contribution and per minute played, over known
+    players' rows (NULL salaries count as 0, as in the per-row metrics)."""
+    rows = _known_facts(spark, data_dir)
+    agg = rows.groupBy("club_id", "season_id").agg(
+        F.count_if(F.coalesce("salary_eur", F.lit(0)) > 0).alias("salaried_rows"),
+        F.sum(F.coalesce("salary_eur", F.lit(0))).cast("bigint").alias("salary_bill_eur"),
+        F.sum(F.coalesce("goals", F.lit(0)) + F.coalesce("assists", F.lit(0))).cast("bigint").alias("contributions"),
+        F.sum(F.coalesce("minutes", F.lit(0))).cast("bigint").alias("minutes"))
+    def per(den: str):
+        return F.when(F.col(den) > 0, r2(F.col("salary_bill_eur") / F.col(den)))
+
+    return agg.select("club_id", "season_id", "salaried_rows", "salary_bill_eur", "contributions", "minutes",
+                      per("contributions").alias("salary_per_contribution"),
+                      per("minutes").alias("salary_per_minute"))
+
+
+CLUB_SALARY_EFFICIENCY_SQL = """
+WITH a AS (
+  SELECT f.club_id, f.season_id, count(*) FILTER (WHERE coalesce(f.salary_eur, 0) > 0) AS salaried_rows,
+         CAST(sum(coalesce(f.salary_eur, 0)) AS BIGINT) AS salary_bill_eur,
+         CAST(sum(coalesce(f.goals, 0) + coalesce(f.assists, 0)) AS BIGINT) AS contributions,
+         CAST(sum(coalesce(f.minutes, 0)) AS BIGINT) AS minutes
+  FROM season_facts f JOIN known_players p ON f.player_id = p.player_id GROUP BY 1, 2)
+SELECT *, CASE WHEN contributions > 0 THEN round_even(salary_bill_eur / contributions * 100, 0) / 100 END
+            AS salary_per_contribution,
+          CASE WHEN minutes > 0 THEN round_even(salary_bill_eur / minutes * 100, 0) / 100 END AS salary_per_minute
+FROM a
+"""

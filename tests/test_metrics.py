@@ -61,6 +61,7 @@ def test_nulls_count_as_zero(spark):
     (mj.club_attack_share, mj.CLUB_ATTACK_SHARE_SQL),
     (mj.keeper_and_discipline_rates, mj.KEEPER_AND_DISCIPLINE_RATES_SQL),
     (mj.enrich_player_metrics, mj.ENRICH_PLAYER_METRICS_SQL),
+    (mj.club_salary_efficiency, mj.CLUB_SALARY_EFFICIENCY_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_metric_jobs_match_sql(spark, request, job, sql, which):
