@@ -219,3 +219,15 @@ def test_roster_link_must_be_in_first_main_cell(spark):
       <td>20</td><td class="rechts hauptlink">1 mill. €</td></tr></tbody></table></body></html>"""
     pages = _pages(spark, [(f"{BASE}/club/kader", "roster", html, 0)])
     assert cj.current_roster_rows(pages).count() == 0
+
+
+def test_profile_label_case_and_secondary_upper(spark):
+    # Made-up profile with upper-case labels and an upper-case secondary entry.
+    html = HEAD + """<span class="info-table__content--regular"> ALTURA: </span>
+      <span class="info-table__content--bold"> 1.92 m </span>
+      <dl><dt>OTRAS POSICIONES:</dt><dd> Pivote <br> Mediocentro </dd></dl></body></html>"""
+    pages = _pages(spark, [("p", "profile", html, 0)])
+    ext = X.extract_profile(pages).withColumn("url", F.lit("p")).withColumn("is_usable", F.lit(True))
+    row = R.profile_attributes(ext).first()
+    assert row.height_cm == 192 and row.secondary_positions == "Pivote, Mediocentro"
+    assert row.foot == "Desconocido" and row.agency == "Sin agente"

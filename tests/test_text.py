@@ -47,3 +47,15 @@ def test_position(spark):
 @pytest.mark.parametrize("raw,key", [("  REAL  Club\tA ", "real club a"), ("Fútbol", "fútbol")])
 def test_name_key(spark, raw, key):
     assert _eval(spark, T.name_key, [raw]) == [key]
+
+
+def test_unicode_whitespace(spark):
+    # Non-breaking spaces and line breaks as scraped pages carry them.
+    assert _eval(spark, T.parse_money, ["2,48 mill. €", "\n800 mil €\t"]) == [2480000, 800000]
+    assert _eval(spark, T.parse_count, [" 12 "]) == [12]
+    df = spark.createDataFrame([("Ana Uno", "Ana Uno  \n Portero ")], "n string, p string")
+    assert df.select(T.clean_position(F.col("p"), F.col("n"))).first()[0] == "Portero"
+
+
+def test_money_bad_numbers(spark):
+    assert _eval(spark, T.parse_money, ["abc mill. €", "1.2.3 mil €", "mill.", "-1 mil €"]) == [0, 0, 0, -1000]
