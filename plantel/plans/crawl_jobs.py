@@ -19,7 +19,7 @@ from plantel.functions.text import ustrip
 from plantel.operators import extract as X
 from plantel.operators import records as R
 from plantel.operators.joins import bounded_broadcast
-from plantel.sources.pages import current_fetches, current_pages_of, fetch_index, read_pages
+from plantel.sources.pages import current_fetches, read_pages
 from plantel.sources.tables import read_table
 
 # Largest distinct count for which the approximate club sizing switches to
@@ -32,14 +32,18 @@ def _club_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return bounded_broadcast(clubs.select("club_ord", ustrip(F.col("club")).alias("club")))
 
 
-def _current(pages: DataFrame, kind: str, extractor, usable_only: bool = True) -> DataFrame:
-    cur = current_pages_of(pages, kind, usable_only)
-    return cur.join(extractor(pages), "page_id", "inner")
+def _current(pages: DataFrame, kind: str, usable_only: bool = True) -> DataFrame:
+    """Current fetches of one page kind with their extracted fields, from
+    one scan of that kind's pages."""
+    cur = X.current_extracted(pages, [kind])
+    if usable_only:
+        cur = cur.where(F.col("is_usable"))
+    return X.KIND_FIELDS[kind](cur)
 
 
 def current_roster_rows(pages: DataFrame) -> DataFrame:
     """Typed player rows of every current, usable roster page."""
-    return R.roster_player_rows(_current(pages, "roster", X.extract_roster))
+    return R.roster_player_rows(_current(pages, "roster"))
 
 
 # ------------------------------------------------------------- fetch health
@@ -186,10 +190,8 @@ def approx_distinct_players_by_club(spark: SparkSession, data_dir: str,
     fetch, from HyperLogLog++ sketches merged per club; clubs whose estimate
     is small are counted exactly, which is cheap because they are small."""
     pages = read_pages(spark, data_dir)
-    usable = fetch_index(pages.where(F.col("kind") == "roster")).where(
-        F.col("has_html") & F.col("has_header")).select("page_id", "club_ord")
-    rows = R.roster_player_rows(usable.join(X.extract_roster(pages), "page_id").withColumn(
-        "url", F.lit(None).cast("string"))).select("club_ord", "href")
+    usable = X.extract_fetches(pages, ["roster"]).where(F.col("has_header"))
+    rows = R.roster_player_rows(X.roster_fields(usable)).select("club_ord", "href")
     # Narrow (club, link) rows, read by both the sketch and the exact count.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     approx = rows.groupBy("club_ord").agg(F.approx_count_distinct("href", rsd).alias("approx"))
@@ -207,14 +209,14 @@ def profile_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Height, strong foot, contract end, agency and secondary positions of
     every current profile page, with the crawl's defaults."""
     pages = read_pages(spark, data_dir)
-    return R.profile_attributes(_current(pages, "profile", X.extract_profile, usable_only=False))
+    return R.profile_attributes(_current(pages, "profile", usable_only=False))
 
 
 def season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season totals (matches, goals, assists, minutes, cards, goals
     conceded, clean sheets) of every usable current performance page."""
     pages = read_pages(spark, data_dir)
-    return R.season_totals(_current(pages, "performance", X.extract_totals))
+    return R.season_totals(_current(pages, "performance"))
 
 
 def injury_summary(spark: SparkSession, data_dir: str,
@@ -222,12 +224,12 @@ def injury_summary(spark: SparkSession, data_dir: str,
     """The season's injury count and the latest injury with its days out,
     for every usable current injuries page."""
     pages = read_pages(spark, data_dir)
-    return R.injury_summary(_current(pages, "injuries", X.extract_injuries), season_token)
+    return R.injury_summary(_current(pages, "injuries"), season_token)
 
 
 def _current_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_pages(spark, data_dir)
-    return _current(pages, "transfers", X.extract_transfers, usable_only=False)
+    return _current(pages, "transfers", usable_only=False)
 
 
 def transfer_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:

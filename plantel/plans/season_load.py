@@ -20,7 +20,7 @@ from plantel.operators.joins import bounded_broadcast
 from plantel.operators.warehouse import check_fresh_ids, write_fact_table, write_snapshot
 from plantel.operators.valuation import persist
 from plantel.session import new_output_dir
-from plantel.sources.pages import current_fetches, read_pages
+from plantel.sources.pages import read_pages
 from plantel.sources.tables import RECORD, read_table
 
 LOAD_STEPS = ("records", "dim_club", "staging", "dim_player", "facts")
@@ -54,8 +54,7 @@ def records_from_current(cur_ext: DataFrame, clubs: DataFrame, year: int = R.SEA
         c = cur_ext.where(F.col("kind") == kind)
         if usable_only:
             c = c.where("is_usable")
-        meta = c.select("page_id", "url", "club_ord", "fetched_at", "is_usable")
-        return X.KIND_FIELDS[kind](c).join(meta, "page_id")
+        return X.KIND_FIELDS[kind](c)
 
     names = bounded_broadcast(clubs.select("club_ord", "club"))
     roster = R.first_per_name(R.roster_player_rows(current("roster")).join(names, "club_ord", "inner"))
@@ -67,12 +66,10 @@ def records_from_current(cur_ext: DataFrame, clubs: DataFrame, year: int = R.SEA
 
 
 def current_extracted_pages(pages: DataFrame) -> DataFrame:
-    """Current fetch of every url with its extracted fields. One scan and
-    one Python pass over all pages and one fetch index serve the five page
-    kinds; the result holds narrow rows only (no page bodies)."""
-    cur = current_fetches(pages).where(F.col("page_id").isNotNull()).select(
-        "url", "kind", "club_ord", "page_id", "fetched_at", "is_usable")
-    return cur.join(X.extract_pages(pages).drop("kind"), "page_id")
+    """Current fetch of every url with its extracted fields: one scan and
+    one Python pass over all pages serve the five page kinds, and the
+    result holds narrow rows only (no page bodies)."""
+    return X.current_extracted(pages)
 
 
 def extract_squad_records(spark: SparkSession, data_dir: str, year: int = R.SEASON_YEAR) -> DataFrame:

@@ -104,12 +104,11 @@ def run_latest_roster_values(spark: SparkSession, data_dir: str, state_dir: str)
     """Consume roster pages; keep per player link the row of the latest
     fetch (ties: larger page id, then earlier row) in a versioned table."""
     pages = _stream(spark, data_dir, "crawled_pages", CRAWLED_PAGES)
-    roster = pages.where((F.col("kind") == "roster") & has_class_token(F.col("html")))
+    roster = pages.where(F.col("kind") == "roster")
     table = VersionedTable(f"{state_dir}/table", ROSTER_VALUES)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        meta = batch.select("page_id", "club_ord", "fetched_at")
-        extracted = X.extract_roster(batch).join(meta, "page_id")
+        extracted = X.roster_fields(X.extract_fetches(batch, ["roster"]).where(F.col("has_header")))
         rows = extracted.select("page_id", "club_ord", "fetched_at",
                                 F.posexplode("rows").alias("row_ord", "r")).select(
             F.col("r.href").alias("href"), F.col("r.name").alias("name"), "club_ord",
@@ -226,7 +225,7 @@ def run_page_extraction(spark: SparkSession, data_dir: str, state_dir: str, club
     HTML; ties: larger page id) with its extracted fields in a versioned
     table, and rebuild the player records from it after every micro-batch,
     so a player's record follows any of its five pages."""
-    from plantel.operators.extract import PAGE_SCHEMA, extract_pages
+    from plantel.operators.extract import PAGE_SCHEMA, extract_fetches
     from plantel.plans.season_load import records_from_current
     from plantel.sources.pages import usable_expr
     from plantel.sources.tables import RECORD
@@ -240,10 +239,8 @@ def run_page_extraction(spark: SparkSession, data_dir: str, state_dir: str, club
     records = VersionedTable(f"{state_dir}/records", RECORD)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        with_html = batch.where(F.col("html").isNotNull())
-        meta = with_html.select("url", "kind", "club_ord", "page_id", "fetched_at",
-                                usable_expr(F.col("kind"), has_class_token(F.col("html"))).alias("is_usable"))
-        new = meta.join(extract_pages(with_html).drop("kind"), "page_id")
+        new = extract_fetches(batch).withColumn(
+            "is_usable", usable_expr(F.col("kind"), F.col("has_header")))
         both = current.read(spark, before=batch_id).unionByName(new.select(*current_schema.fieldNames()))
         payload = F.struct(*[c for c in current_schema.fieldNames() if c != "url"])
         latest = both.groupBy("url").agg(F.max_by(payload, F.struct("fetched_at", "page_id")).alias("r")) \
