@@ -23,6 +23,8 @@ from plantel.operators.warehouse import fresh_id
 from plantel.sources.tables import FACT_KEY, FACT_MEASURE_COLUMNS, PLAYER_ATTRIBUTE_COLUMNS, RECORD_COLUMNS
 
 RECORD_NO_LINK = [c for c in RECORD_COLUMNS if c != "link"]
+# Staging is keyed by name: the name leads, then the record's other columns.
+STAGING_COLUMNS = ["name"] + [c for c in RECORD_NO_LINK if c != "name"]
 SALARY = "salary_eur"
 
 
@@ -62,7 +64,7 @@ def fold_staging(batches: DataFrame) -> DataFrame:
     rows = dedup_batch_rows(batches)
     cols = [c for c in RECORD_NO_LINK if c != "name"]
     folded = fold_by_key(rows, ["name"], "batch_id", cols)
-    return folded.select(*RECORD_NO_LINK, "last_batch_id")
+    return folded.select(*STAGING_COLUMNS, "last_batch_id")
 
 
 def upsert_staging(staging: DataFrame, records: DataFrame) -> DataFrame:

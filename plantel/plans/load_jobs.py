@@ -158,7 +158,7 @@ s AS (SELECT name, max(batch_id) AS last_batch_id,
              max(CASE WHEN first_rank = 1 THEN salary_eur END) AS first_salary
       FROM o GROUP BY name),
 st AS (SELECT {", ".join("coalesce(s.last_salary, s.first_salary) AS salary_eur" if c == "salary_eur" else "o." + c
-                         for c in RECORD_COLUMNS if c != "link")}, s.last_batch_id
+                         for c in L.STAGING_COLUMNS)}, s.last_batch_id
        FROM o JOIN s ON o.name = s.name WHERE o.last_rank = 1)"""
 
 STAGING_UPSERT_SQL = "WITH " + _STAGING_CTE + "\nSELECT * FROM st\n"

@@ -40,6 +40,7 @@ def test_upsert_salary_rule(spark):
 
 def _sequential_staging(spark, batches):
     empty = spark.createDataFrame([], L.fold_staging(batches).drop("last_batch_id").schema)
+    assert L.fold_staging(batches).columns[:2] == ["name", "club"]
     staging = empty
     for (b,) in sorted(batches.select("batch_id").distinct().collect()):
         rows = L.dedup_batch_rows(batches.where(F.col("batch_id") == b)).select(*L.RECORD_NO_LINK)
