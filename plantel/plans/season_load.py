@@ -46,18 +46,23 @@ def _step(spark, run_dir, name, build, partitioned=False):
     return df.select(*[c for c in (schema.fieldNames()) if c in df.columns])
 
 
-def records_from_current(cur_ext: DataFrame, clubs: DataFrame, year: int = R.SEASON_YEAR) -> DataFrame:
+def records_from_current(cur_ext: DataFrame, clubs: DataFrame, year: int = R.SEASON_YEAR,
+                         names: DataFrame | None = None) -> DataFrame:
     """Player records from current fetches joined to their extracted fields
     (``url, kind, club_ord, page_id, fetched_at, is_usable`` plus the arrays
-    of :data:`plantel.operators.extract.PAGE_SCHEMA`)."""
+    of :data:`plantel.operators.extract.PAGE_SCHEMA`). With ``names`` only
+    the records of those player names are built."""
     def current(kind: str, usable_only: bool = True) -> DataFrame:
         c = cur_ext.where(F.col("kind") == kind)
         if usable_only:
             c = c.where("is_usable")
         return X.KIND_FIELDS[kind](c)
 
-    names = bounded_broadcast(clubs.select("club_ord", "club"))
-    roster = R.first_per_name(R.roster_player_rows(current("roster")).join(names, "club_ord", "inner"))
+    club_names = bounded_broadcast(clubs.select("club_ord", "club"))
+    rows = R.roster_player_rows(current("roster")).join(club_names, "club_ord", "inner")
+    if names is not None:
+        rows = rows.join(names.select("name").distinct(), "name", "left_semi")
+    roster = R.first_per_name(rows)
     profile = R.profile_attributes(current("profile", usable_only=False))
     totals = R.season_totals(current("performance"))
     injuries = R.injury_summary(current("injuries"))

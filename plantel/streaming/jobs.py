@@ -11,7 +11,8 @@ a checkpointed state folder, and can be stopped and restarted at any time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -220,33 +221,61 @@ def loaded_facts_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ page extraction
 
+def _href_of_player_page(url: Column) -> Column:
+    """The roster link (``/<slug>/profil/spieler/<n>``) a player page address
+    belongs to: the path up to ``/plus/0``, with the page segment read back
+    as ``/profil/``."""
+    path = F.substring_index(F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]+", ""), "/plus/0", 1)
+    return F.regexp_replace(path, "/(leistungsdaten|verletzungen|transfers)/", "/profil/")
+
+
 def run_page_extraction(spark: SparkSession, data_dir: str, state_dir: str, clubs: DataFrame) -> None:
     """Consume crawled pages; keep each url's current fetch (latest with
     HTML; ties: larger page id) with its extracted fields in a versioned
-    table, and rebuild the player records from it after every micro-batch,
-    so a player's record follows any of its five pages."""
-    from plantel.operators.extract import PAGE_SCHEMA, extract_fetches
+    table, and update the player records whose pages changed: names on a
+    changed roster page (before and after the change) and players whose
+    profile, performance, injury or transfer page changed. Other records
+    are carried over unchanged."""
+    from plantel.operators.extract import FETCH_SCHEMA, KIND_FIELDS, extract_fetches
+    from plantel.operators.records import roster_player_rows
     from plantel.plans.season_load import records_from_current
     from plantel.sources.pages import usable_expr
     from plantel.sources.tables import RECORD
 
     pages = _stream(spark, data_dir, "crawled_pages", CRAWLED_PAGES)
-    meta_fields = [T.StructField("url", T.StringType()), T.StructField("kind", T.StringType()),
-                   T.StructField("club_ord", T.LongType()), T.StructField("page_id", T.LongType()),
-                   T.StructField("fetched_at", T.TimestampType()), T.StructField("is_usable", T.BooleanType())]
-    current_schema = T.StructType(meta_fields + PAGE_SCHEMA.fields[2:])
+    current_schema = T.StructType(
+        [f for f in FETCH_SCHEMA.fields if f.name != "has_header"]
+        + [T.StructField("is_usable", T.BooleanType())])
     current = VersionedTable(f"{state_dir}/current_pages", current_schema)
     records = VersionedTable(f"{state_dir}/records", RECORD)
 
+    def roster_names(cur: DataFrame) -> DataFrame:
+        rows = KIND_FIELDS["roster"](cur.where((F.col("kind") == "roster") & F.col("is_usable")))
+        return roster_player_rows(rows).select("name", "href")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
+        prev = current.read(spark, before=batch_id)
         new = extract_fetches(batch).withColumn(
-            "is_usable", usable_expr(F.col("kind"), F.col("has_header")))
-        both = current.read(spark, before=batch_id).unionByName(new.select(*current_schema.fieldNames()))
+            "is_usable", usable_expr(F.col("kind"), F.col("has_header"))).drop("has_header")
         payload = F.struct(*[c for c in current_schema.fieldNames() if c != "url"])
-        latest = both.groupBy("url").agg(F.max_by(payload, F.struct("fetched_at", "page_id")).alias("r")) \
-            .select("url", "r.*")
+        latest = (prev.unionByName(new.select(*current_schema.fieldNames())).groupBy("url")
+                  .agg(F.max_by(payload, F.struct("fetched_at", "page_id")).alias("r")).select("url", "r.*"))
         current.write(latest, batch_id)
-        records.write(records_from_current(current.read(spark), clubs), batch_id)
+        latest = current.read(spark, before=batch_id + 1)
+        changed = latest.join(prev.select("url", "page_id"), ["url", "page_id"], "left_anti")
+        changed_urls = changed.select("url", "kind")
+        roster_urls = changed_urls.where(F.col("kind") == "roster").select("url")
+        player_hrefs = changed_urls.where(F.col("kind") != "roster").select(
+            _href_of_player_page(F.col("url")).alias("href"))
+        affected = (roster_names(latest.join(roster_urls, "url", "left_semi")).select("name")
+                    .unionByName(roster_names(prev.join(roster_urls, "url", "left_semi")).select("name"))
+                    .unionByName(roster_names(latest).join(player_hrefs, "href", "left_semi").select("name"))
+                    .distinct())
+        affected = affected.persist(StorageLevel.MEMORY_AND_DISK)
+        rebuilt = records_from_current(latest, clubs, names=affected)
+        kept = records.read(spark, before=batch_id).join(affected, "name", "left_anti")
+        records.write(kept.unionByName(rebuilt), batch_id)
+        affected.unpersist()
 
     _run(pages.writeStream.foreachBatch(sink), f"{state_dir}/checkpoint")
 
