@@ -36,3 +36,12 @@ def one_if_zero(x: Column) -> Column:
 def ratio(num: Column, den: Column) -> Column:
     """``num / den`` as a double; only call where ``den`` is known non-zero."""
     return num.cast("double") / den.cast("double")
+
+
+def nan_to_null(df):
+    """Turn NaN into NULL in every floating-point column, as loaders and
+    text files expect a missing value rather than NaN."""
+    from pyspark.sql import types as T
+
+    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    return df.withColumns({c: F.nanvl(F.col(c), F.lit(None)) for c in floats}) if floats else df

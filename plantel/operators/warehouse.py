@@ -38,8 +38,9 @@ def fresh_id(name: Column) -> Column:
 
 def check_fresh_ids(new_rows: DataFrame, stored_ids: DataFrame, id_col: str, name_col: str) -> None:
     """Fail if a fresh id equals a stored id or two new names share one."""
-    ids = new_rows.select(id_col, name_col).distinct()
-    clash = ids.join(stored_ids.select(id_col).distinct(), id_col, "left_semi").limit(1).count()
-    dup = ids.groupBy(id_col).count().where(F.col("count") > 1).limit(1).count()
-    if clash or dup:
+    ids = new_rows.select(id_col, name_col).distinct().withColumn("__new", F.lit(True))
+    stored = stored_ids.select(id_col).distinct().withColumn("__new", F.lit(False))
+    per_id = ids.select(id_col, "__new").unionByName(stored).groupBy(id_col).agg(
+        F.count_if("__new").alias("__n_new"), F.count(F.lit(1)).alias("__n"))
+    if per_id.where((F.col("__n_new") > 0) & (F.col("__n") > 1)).limit(1).count():
         raise ValueError(f"fresh {id_col} collides; choose another key scheme")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plantel.functions.numeric import nan_to_null
 from plantel.functions.text import name_key
 from plantel.operators import loads as L
 from plantel.operators.joins import bounded_broadcast
@@ -402,7 +403,7 @@ def write_records_csv(records: DataFrame, path: str) -> str:
     """Write player records as semicolon-separated UTF-8 files with a
     header: values holding ``;``, quotes or line breaks are quoted, NULL is
     empty text, dates are yyyy-MM-dd and booleans true/false."""
-    records.select(*RECORD_COLUMNS).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    nan_to_null(records.select(*RECORD_COLUMNS)).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
 
 

@@ -163,3 +163,18 @@ def test_partitioned_export_reads_one_season(spark, sf001, tmp_path):
     alone = spark.read.parquet(f"{path}/season_id={season}")
     expected = read_table(spark, sf001, "season_facts").where(F.col("season_id") == season)
     assert alone.count() == expected.count()
+
+
+def test_fresh_id_collision_is_rejected(spark):
+    from plantel.operators.warehouse import check_fresh_ids, fresh_id
+    new = spark.createDataFrame([("Nuevo",)], "name string").select(fresh_id(F.col("name")).alias("player_id"), "name")
+    stored = new.select("player_id")
+    with pytest.raises(ValueError):
+        check_fresh_ids(new, stored, "player_id", "name")
+    check_fresh_ids(new, spark.createDataFrame([(1,)], "player_id bigint"), "player_id", "name")
+
+
+def test_nan_to_null(spark):
+    from plantel.functions.numeric import nan_to_null
+    df = spark.createDataFrame([(float("nan"), 1)], "x double, y bigint")
+    assert nan_to_null(df).first().x is None
