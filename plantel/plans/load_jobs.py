@@ -318,7 +318,9 @@ def apply_salary_entries(spark: SparkSession, data_dir: str,
     clubs = bounded_broadcast(_t(spark, data_dir, "club_directory").select(
         F.col("club_ord").alias("club_id"), name_key(F.col("club")).alias("club_key")))
     seasons = bounded_broadcast(_t(spark, data_dir, "season_dim"))
-    winners = L.salary_entry_winners(_t(spark, data_dir, "salary_entries"))
+    # One row per (name, club, season) entered by hand: broadcast when the
+    # checked size allows, so fact rows never shuffle on a hot name key.
+    winners = bounded_broadcast(L.salary_entry_winners(_t(spark, data_dir, "salary_entries")), persist=True)
     keyed = (facts.select(*FACT_KEY, "salary_eur").join(names, "player_id", "left")
              .join(clubs, "club_id", "left").join(seasons, "season_id", "left"))
     matched = keyed.join(winners, ["name_key", "club_key", "season"], "left")
