@@ -93,6 +93,17 @@ def value_forest_fit(spark: SparkSession, data_dir: str, output_dir: str | None
         "model_path string, num_trees int, total_nodes bigint, n_train bigint")
 
 
+def score_with_saved_forest(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Score every valued fact row with a forest saved by
+    :func:`value_forest_fit` (no refitting)."""
+    from pyspark.ml import PipelineModel
+
+    model = PipelineModel.load(model_path)
+    scored = V.predict(model, _valued(spark, data_dir))
+    return scored.select(*FACT_KEY, "market_value_eur", F.col("prediction").alias("predicted_value_eur"),
+                         (F.col("prediction") - F.col("market_value_eur")).alias("market_gap_eur"))
+
+
 def scored_valued_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valued row scored by the forest fitted on the training share:
     ``predicted_value_eur``, ``market_gap_eur`` and ``is_train``."""

@@ -65,3 +65,13 @@ def test_evaluation_report_laws(spark, sf001):
     r = vj.valuation_evaluation_report(spark, sf001).first()
     assert r.mae <= r.rmse and r.baseline_mae > r.mae and r.n_train > 0 and r.n_test > 0
     assert r.n_train + r.n_test == vj.valuation_features(spark, sf001).count()
+
+
+def test_saved_forest_scores_like_the_fitted_one(spark, sf001, tmp_path):
+    fit = vj.value_forest_fit(spark, sf001, output_dir=str(tmp_path / "m")).first()
+    assert fit.num_trees == 100 and fit.n_train > 0
+    saved = vj.score_with_saved_forest(spark, sf001, fit.model_path)
+    live = vj.scored_valued_rows(spark, sf001)
+    a = {tuple(r[:3]): r.predicted_value_eur for r in saved.collect()}
+    b = {tuple(r[:3]): r.predicted_value_eur for r in live.collect()}
+    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-6 for k in a)
