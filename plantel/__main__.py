@@ -18,7 +18,8 @@ _MODULES = (crawl_jobs, load_jobs, metric_jobs, season_load, squad_reports, stre
 _RENAMED = {"club_output_totals_job": "club_output_totals"}
 _HELPERS = {"current_roster_rows", "scored_valued_rows", "split_and_model", "first_loadable_batch",
             "upsert_batch_into_facts", "enriched_fact_table", "load_records", "records_from_current",
-            "current_extracted_pages", "add_missing_columns", "write_records_csv", "read_records_csv"}
+            "current_extracted_pages", "add_missing_columns", "write_records_csv", "read_records_csv",
+            "score_with_saved_forest"}
 
 
 def jobs() -> dict:
