@@ -24,9 +24,11 @@ def _fs(spark: SparkSession, path: str):
 class VersionedTable:
     """Snapshots ``<path>/v=<n>``; a snapshot counts once ``_SUCCESS`` exists."""
 
-    def __init__(self, path: str, schema: T.StructType):
+    def __init__(self, path: str, schema: T.StructType, keep: int = 2):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.keep = max(2, keep)
+        self._written: list[int] = []
 
     def _versions(self, spark: SparkSession) -> list[int]:
         fs, root, jvm = _fs(spark, self.path)
@@ -52,4 +54,15 @@ class VersionedTable:
         return spark.read.schema(self.schema).parquet(self.version_path(versions[-1]))
 
     def write(self, df: DataFrame, version: int) -> None:
+        """Write snapshot ``version``, then drop older snapshots that this
+        object wrote itself beyond the newest ``keep`` (a replay of the
+        latest batch only needs the snapshot before it)."""
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.version_path(version))
+        if version not in self._written:
+            self._written.append(version)
+        self._written.sort()
+        spark = df.sparkSession
+        while len(self._written) > self.keep:
+            old = self._written.pop(0)
+            fs, p, _ = _fs(spark, self.version_path(old))
+            fs.delete(p, True)

@@ -81,7 +81,9 @@ def test_streams_over_several_micro_batches(spark, sf001, tmp_path):
         rows_of_sql(sf001, sj.STREAM_LATEST_ROSTER_VALUES_SQL)
     assert _rows(sj.stream_page_extraction(spark, pages_dir, str(tmp_path / "x"))) == \
         _rows(sl.extract_squad_records(spark, sf001))
-    assert len(os.listdir(str(tmp_path / "x" / "records"))) >= 3
+    commits = [n for n in os.listdir(str(tmp_path / "x" / "checkpoint" / "commits")) if n.isdigit()]
+    assert len(commits) >= 3                                   # several micro-batches ran
+    assert len(os.listdir(str(tmp_path / "x" / "records"))) == 2  # older snapshots pruned
 
     salary_dir = str(tmp_path / "salaries")
     _landing_copy(spark, sf001, salary_dir, "salary_entries", "entry_id")
@@ -94,3 +96,16 @@ def test_streams_over_several_micro_batches(spark, sf001, tmp_path):
     cols = [c for c in streamed.columns if c != "last_batch_id"]
     expected = rows_of_sql(sf001, lj.INCREMENTAL_BATCH_LOADS_SQL)
     assert _rows(streamed.select(*cols, "last_batch_id")) == expected
+
+
+def test_versioned_table_keeps_recent_snapshots(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from plantel.streaming.versioned import VersionedTable
+    schema = T.StructType([T.StructField("k", T.LongType())])
+    table = VersionedTable(str(tmp_path / "t"), schema)
+    for v in range(5):
+        table.write(spark.createDataFrame([(v,)], schema), v)
+    assert sorted(os.listdir(str(tmp_path / "t"))) == [table.version_path(3).rsplit("/", 1)[1],
+                                                       table.version_path(4).rsplit("/", 1)[1]]
+    assert table.read(spark).first().k == 4 and table.read(spark, before=4).first().k == 3
