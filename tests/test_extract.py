@@ -231,3 +231,24 @@ def test_profile_label_case_and_secondary_upper(spark):
     row = R.profile_attributes(ext).first()
     assert row.height_cm == 192 and row.secondary_positions == "Pivote, Mediocentro"
     assert row.foot == "Desconocido" and row.agency == "Sin agente"
+
+
+def test_fetch_index_laws(spark, sf001):
+    from plantel.sources.pages import read_pages
+    pages = read_pages(spark, sf001)
+    cols = ["url", "page_id", "kind", "club_ord", "fetched_at", "fetch_count", "is_usable"]
+    base = {r.url: r for r in current_fetches(pages).select(*cols).collect()}
+    shuffled = {r.url: r for r in current_fetches(pages.repartition(5).orderBy(F.rand(7))).select(*cols).collect()}
+    assert base == shuffled
+    # One made-up fetch per url, older than all others, with a usable page.
+    older = pages.groupBy("url", "kind", "club_ord").agg(F.min("fetched_at").alias("t")).select(
+        (F.lit(10**9) + F.monotonically_increasing_id()).alias("page_id"), "url", "kind", "club_ord",
+        (F.col("t") - F.expr("INTERVAL 1 DAY")).alias("fetched_at"), F.lit(200).alias("http_status"),
+        F.lit(HEAD + "</body></html>").alias("html"))
+    more = {r.url: r for r in current_fetches(pages.unionByName(older)).select(*cols).collect()}
+    for url, r in base.items():
+        m = more[url]
+        assert m.fetch_count == r.fetch_count + 1
+        if r.page_id is not None:
+            assert (m.page_id, m.kind, m.club_ord, m.fetched_at, m.is_usable) == \
+                (r.page_id, r.kind, r.club_ord, r.fetched_at, r.is_usable)
