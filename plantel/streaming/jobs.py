@@ -262,6 +262,10 @@ def run_page_extraction(spark: SparkSession, data_dir: str, state_dir: str, club
                   .agg(F.max_by(payload, F.struct("fetched_at", "page_id")).alias("r")).select("url", "r.*"))
         current.write(latest, batch_id)
         latest = current.read(spark, before=batch_id + 1)
+        if not prev.limit(1).count():
+            # Nothing was extracted before: every record is new.
+            records.write(records_from_current(latest, clubs), batch_id)
+            return
         changed = latest.join(prev.select("url", "page_id"), ["url", "page_id"], "left_anti")
         changed_urls = changed.select("url", "kind")
         roster_urls = changed_urls.where(F.col("kind") == "roster").select("url")
