@@ -178,3 +178,19 @@ def test_nan_to_null(spark):
     from plantel.functions.numeric import nan_to_null
     df = spark.createDataFrame([(float("nan"), 1)], "x double, y bigint")
     assert nan_to_null(df).first().x is None
+
+
+@pytest.mark.parametrize("stop", ["dim_club", "staging", "dim_player"])
+def test_resumed_load_equals_one_load(spark, sf001, tmp_path, stop):
+    from plantel.plans import season_load as sl
+    once = sl.load_season_warehouse(spark, sf001, run_dir=str(tmp_path / "once"))
+    resumed = sl.resume_season_load(spark, sf001, run_dir=str(tmp_path / "again"), stopped_after=stop)
+    assert sorted(once.collect()) == sorted(resumed.select(*once.columns).collect())
+
+
+def test_load_rejects_unknown_season_before_writing(spark, sf001, tmp_path):
+    from plantel.plans import season_load as sl
+    bad = read_table(spark, sf001, "record_batches").withColumn("season", F.lit("1900-1901"))
+    with pytest.raises(ValueError):
+        sl.load_records(spark, sf001, bad, str(tmp_path / "run"))
+    assert not (tmp_path / "run").exists()
