@@ -12,17 +12,22 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                      persist: bool = False) -> DataFrame:
+                      persist: bool = False, at_most_rows_of: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
     The check stops after ``max_rows + 1`` rows. Beyond the bound the frame
     is returned unmarked and Spark plans a shuffle join (adaptive execution
     may still switch to broadcast from runtime statistics). ``persist``
-    keeps a derived frame (an aggregate) so the check does not compute it twice.
+    keeps a derived frame (an aggregate) so the check does not compute it
+    twice. ``at_most_rows_of`` names a table ``df`` cannot have more rows
+    than (e.g. the dimension it aggregates); counting that one proves the
+    bound without computing ``df`` at all.
     """
-    if persist:
+    source = df if at_most_rows_of is None else at_most_rows_of
+    if persist and at_most_rows_of is None:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.limit(max_rows + 1).count()
+        source = df
+    n = source.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

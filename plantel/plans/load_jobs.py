@@ -90,7 +90,7 @@ def unknown_club_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                .groupBy("batch_id", "club").agg(F.count(F.lit(1)).alias("rows")))
     near = clubs.groupBy(name_key(F.col("club")).alias("__k")).agg(F.min("club_ord").alias("near_match"))
     return (unknown.withColumn("__k", name_key(F.col("club")))
-            .join(bounded_broadcast(near, persist=True), "__k", "left")
+            .join(bounded_broadcast(near, at_most_rows_of=clubs), "__k", "left")
             .select("batch_id", "club", "rows", "near_match"))
 
 
@@ -267,7 +267,7 @@ def upsert_batch_into_facts(facts: DataFrame, batch: DataFrame, clubs: DataFrame
     """The fact table after upserting one (or more, in order) record batches.
     Only the batches' seasons are rewritten; other seasons pass through."""
     keyed = L.keyed_batch_rows(batch, clubs, players, seasons)
-    return L.fold_into_touched_seasons(facts, keyed).select(*facts.columns)
+    return L.fold_into_touched_seasons(facts, keyed, seasons).select(*facts.columns)
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, batch_id: int | None = None,
@@ -300,7 +300,7 @@ def incremental_batch_loads(spark: SparkSession, data_dir: str,
     keyed = L.keyed_batch_rows(_t(spark, data_dir, "record_batches"),
                                _t(spark, data_dir, "club_directory"),
                                _t(spark, data_dir, "known_players"), seasons)
-    new = L.fold_into_touched_seasons(facts, keyed)
+    new = L.fold_into_touched_seasons(facts, keyed, seasons)
     out = output_dir or new_output_dir(spark, "facts-incremental")
     write_fact_table(new, out)
     return read_snapshot(spark, out, new.schema)
@@ -320,7 +320,8 @@ def apply_salary_entries(spark: SparkSession, data_dir: str,
     seasons = bounded_broadcast(_t(spark, data_dir, "season_dim"))
     # One row per (name, club, season) entered by hand: broadcast when the
     # checked size allows, so fact rows never shuffle on a hot name key.
-    winners = bounded_broadcast(L.salary_entry_winners(_t(spark, data_dir, "salary_entries")), persist=True)
+    entries = _t(spark, data_dir, "salary_entries")
+    winners = bounded_broadcast(L.salary_entry_winners(entries), at_most_rows_of=entries)
     keyed = (facts.select(*FACT_KEY, "salary_eur").join(names, "player_id", "left")
              .join(clubs, "club_id", "left").join(seasons, "season_id", "left"))
     matched = keyed.join(winners, ["name_key", "club_key", "season"], "left")

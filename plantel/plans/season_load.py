@@ -128,7 +128,7 @@ def load_records(spark: SparkSession, data_dir: str, records: DataFrame, run_dir
         players = out["dim_player"].select("player_id", "name")
         keyed = L.keyed_batch_rows(records, clubs, players, seasons)
         facts = read_table(spark, data_dir, "season_facts")
-        return L.fold_into_touched_seasons(facts, keyed).drop("last_batch_id")
+        return L.fold_into_touched_seasons(facts, keyed, seasons).drop("last_batch_id")
 
     out["facts"] = _step(spark, run_dir, "facts", build_facts, partitioned=True)
     return out

@@ -209,7 +209,7 @@ def run_record_batch_loads(spark: SparkSession, data_dir: str, state_dir: str,
             rows = (spark.read.parquet(received).where(F.col("micro") <= batch_id)
                     .select(*RECORD_BATCHES.fieldNames()))
         keyed = L.keyed_batch_rows(rows, clubs, players, seasons)
-        table.write(L.fold_into_touched_seasons(base, keyed), batch_id)
+        table.write(L.fold_into_touched_seasons(base, keyed, seasons), batch_id)
 
     _run(batches.writeStream.foreachBatch(sink), f"{state_dir}/checkpoint")
 
