@@ -36,6 +36,7 @@ def jobs() -> dict:
 
 
 def main(argv=None) -> int:
+    """Parse the command line and run it; returns the exit status."""
     parser = argparse.ArgumentParser(prog="plantel")
     sub = parser.add_subparsers(dest="cmd", required=True)
     sub.add_parser("list")

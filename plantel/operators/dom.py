@@ -16,6 +16,8 @@ RAW_TEXT = frozenset(("script", "style"))
 
 
 class Element:
+    """One element: tag, attributes, children (elements and text) and parent."""
+
     __slots__ = ("tag", "attrs", "children", "parent")
 
     def __init__(self, tag: str, attrs: dict, parent: "Element | None"):

@@ -36,6 +36,7 @@ def fetch_index(pages: DataFrame) -> DataFrame:
 
 
 def usable_expr(kind, has_header):
+    """Transfer pages are usable whenever fetched; others need the header element."""
     return F.when(kind.isin(*ALWAYS_USABLE_KINDS), F.lit(True)).otherwise(has_header)
 
 

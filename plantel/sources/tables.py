@@ -98,6 +98,7 @@ TABLE_SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir \
         else f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -123,6 +123,7 @@ def run_latest_roster_values(spark: SparkSession, data_dir: str, state_dir: str)
 
 
 def latest_roster_values_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The latest value per player link kept by the stream so far."""
     t = VersionedTable(f"{state_dir}/table", ROSTER_VALUES).read(spark)
     return t.select("href", "name", "club_ord", "age", "market_value_eur", "fetched_at")
 
@@ -215,6 +216,7 @@ def run_record_batch_loads(spark: SparkSession, data_dir: str, state_dir: str,
 
 
 def loaded_facts_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The fact table after the batches the stream has loaded so far."""
     schema = T.StructType(list(SEASON_FACTS.fields) + [T.StructField("last_batch_id", T.LongType())])
     return VersionedTable(f"{state_dir}/table", schema).read(spark)
 
@@ -285,5 +287,6 @@ def run_page_extraction(spark: SparkSession, data_dir: str, state_dir: str, club
 
 
 def extracted_records_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The player records the extraction stream holds so far."""
     from plantel.sources.tables import RECORD
     return VersionedTable(f"{state_dir}/records", RECORD).read(spark)
