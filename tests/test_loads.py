@@ -194,3 +194,13 @@ def test_load_rejects_unknown_season_before_writing(spark, sf001, tmp_path):
     with pytest.raises(ValueError):
         sl.load_records(spark, sf001, bad, str(tmp_path / "run"))
     assert not (tmp_path / "run").exists()
+
+
+def test_widening_keeps_stored_predictions_and_is_idempotent(spark):
+    from plantel.plans.load_jobs import PREDICTION_COLUMNS, add_missing_columns
+    df = spark.createDataFrame([(1, 2.5)], "player_id bigint, predicted_value_eur double")
+    once = add_missing_columns(df, PREDICTION_COLUMNS)
+    twice = add_missing_columns(once, PREDICTION_COLUMNS)
+    assert once.columns == ["player_id", "predicted_value_eur", "market_gap_eur"]
+    assert once.collect() == twice.collect() and once.first().predicted_value_eur == 2.5
+    assert once.first().market_gap_eur is None
