@@ -49,6 +49,19 @@ def _run(query_writer, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
+def _merge_touched(old: DataFrame, new: DataFrame, key: list[str], merge) -> DataFrame:
+    """Next snapshot of a keyed table: rows whose key the micro-batch does
+    not touch pass through unchanged; touched keys are re-merged from their
+    stored rows and the new ones. The touched key set is broadcast when its
+    checked size allows, so untouched rows are not shuffled."""
+    from plantel.operators.joins import bounded_broadcast
+
+    keys = bounded_broadcast(new.select(*key).distinct(), persist=True)
+    kept = old.join(keys, key, "left_anti").select(*old.columns)
+    touched = old.join(keys, key, "left_semi").select(*old.columns)
+    return kept.unionByName(merge(touched.unionByName(new.select(*old.columns))).select(*old.columns))
+
+
 # ----------------------------------------------------------- crawl health
 
 HEALTH_PARTIALS = T.StructType([
@@ -116,8 +129,8 @@ def run_latest_roster_values(spark: SparkSession, data_dir: str, state_dir: str)
             parse_age(F.col("r.age_text")).alias("age"),
             parse_money(F.col("r.value_text")).alias("market_value_eur"),
             "fetched_at", "page_id", F.col("row_ord").cast("int"))
-        merged = _latest_per_href(table.read(spark, before=batch_id).unionByName(rows))
-        table.write(merged, batch_id)
+        table.write(_merge_touched(table.read(spark, before=batch_id), rows, ["href"], _latest_per_href),
+                    batch_id)
 
     _run(roster.writeStream.foreachBatch(sink), f"{state_dir}/checkpoint")
 
@@ -138,8 +151,8 @@ SALARY_TABLE = T.StructType([
 _SALARY_KEY = ["name_key", "club_key", "season"]
 
 
-def _merge_salaries(old: DataFrame, new: DataFrame) -> DataFrame:
-    both = old.unionByName(new)
+def _fold_salaries(both: DataFrame) -> DataFrame:
+    """Per key: the latest entry with a usable salary and the entry count."""
     winner = F.max_by(F.struct("salary_eur", "entry_id", "entered_at"),
                       F.when(F.col("entry_id").isNotNull(), F.struct("entered_at", "entry_id")))
     return both.groupBy(*_SALARY_KEY).agg(winner.alias("w"), F.sum("entries").cast("bigint").alias("entries")
@@ -163,7 +176,8 @@ def run_salary_updates(spark: SparkSession, data_dir: str, state_dir: str) -> No
                            F.when(positive, F.col("entry_id")).alias("entry_id"),
                            F.when(positive, F.col("entered_at")).alias("entered_at"),
                            F.lit(1).cast("bigint").alias("entries"))
-        table.write(_merge_salaries(table.read(spark, before=batch_id), new), batch_id)
+        table.write(_merge_touched(table.read(spark, before=batch_id), new, _SALARY_KEY,
+                                   _fold_salaries), batch_id)
 
     _run(entries.writeStream.foreachBatch(sink), f"{state_dir}/checkpoint")
 
