@@ -1,11 +1,13 @@
 """Jobs over the stored crawl: fetch health, roster rows and the four
 player pages, decoded into typed attributes.
 
-Every job starts from the fetch index (narrow columns, JVM only) and the
-per-kind extraction (Python over ``page_id, html`` only), joined on
-``page_id``; page bodies are never shuffled. Groupings by club or by pair of
-clubs aggregate partially before the shuffle, so the focus club's large
-share of rows is combined on each executor first.
+Fetch-health jobs use the fetch index alone (narrow columns, a JVM regular
+expression, no Python). Page jobs read each page once: the Python pass
+emits narrow extracted rows with the header test, and the current fetch of
+each url is chosen over those rows, so page bodies are never shuffled.
+Groupings by club or by pair of clubs aggregate partially before the
+shuffle, so the focus club's large share of rows is combined on each
+executor first.
 """
 
 from __future__ import annotations
