@@ -1,7 +1,7 @@
 """Decoding extracted page rows into typed player attributes.
 
-Inputs are the per-page arrays of :mod:`plantel.operators.extract`, already
-joined to the fetch index. "First", "last" and "per page" choices are array
+Inputs are the per-page arrays of :mod:`plantel.operators.extract`, carried
+with their current fetch's url and ids. "First", "last" and "per page" choices are array
 functions evaluated within the page's row, so no step here shuffles.
 """
 
