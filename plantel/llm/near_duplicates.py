@@ -9,7 +9,7 @@ coordinates need, whatever the document's length.
 
 Signatures are cut into bands. Documents that share a band are compared exactly,
 first with the band's leader and then, where a band still joins separate groups,
-with each other.
+with those of the other groups.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ COORDINATES = BANDS * BAND_SIZE
 # is thrown again with twice as many.
 DARTS = COORDINATES * (np.log(COORDINATES) + 5)
 PACK_BYTES = 1_500_000
+# Documents of a crowded band that are compared with as many others at once.
+BLOCK_DOCUMENTS = 1000
 
 SIGNED = pa.schema([("doc_id", pa.int64()), ("content", pa.binary()), ("shingles", pa.binary()),
                     ("bands", pa.list_(pa.int64())), ("estimate", pa.binary())])
@@ -176,16 +178,19 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
-def _across_groups(rows: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Pairs of one band's documents from different groups whose sketches agree
-    in at least a share ``least`` of their coordinates."""
+def _across_groups(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Links between documents of one band that are in different groups so far,
+    as many as connect what belongs together. Sketches rule out most pairs."""
     sketches = np.frombuffer(b"".join(rows["estimate"]), np.uint8).reshape(len(rows), COORDINATES)
-    root, content = pd.factorize(rows["root"])[0], rows["content"].to_numpy()
-    found = []
+    root, found = pd.factorize(rows["root"])[0], []
+    content, shingles = rows["content"].to_numpy(), rows["shingles"].to_numpy()
     for i in range(1, len(rows)):
-        other = np.flatnonzero(root[:i] != root[i])
-        near = other[(sketches[other] == sketches[i]).mean(axis=1) >= least]
-        found += [(content[i], content[j]) for j in near]
+        near = np.flatnonzero((root[:i] != root[i]))
+        near = near[(sketches[near] == sketches[i]).mean(axis=1) >= threshold - 0.15]
+        for j in near.tolist():
+            if root[j] != root[i] and similarity(shingles[i], shingles[j]) >= threshold:
+                found.append((content[i], content[j]))
+                root[root == root[j]] = root[i]
     return pd.DataFrame(found, columns=["a", "b"])
 
 
@@ -208,20 +213,30 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
                    "distinct-signatures")
     shingles = wordy.select("content", "shingles").dropDuplicates(["content"])
     banded = texts.select("content", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("content").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(banded.join(leaders, "band").select("band", F.col("content").alias("a"), "b"), "shared-bands")
-    links = stored(_similar(shared.where("a != b").select("a", "b").distinct(), shingles, threshold), "near-links")
+    sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(banded.join(sizes, "band"), "shared-bands")
+    # A band is led by the document that shares its bands with most others: the
+    # one that many copies were made from is nearer to each than they are to each other.
+    known = shared.groupBy("content").agg(F.sum("n").alias("known"))
+    leaders = (shared.join(known, "content").groupBy("band")
+               .agg(F.max(F.struct("known", "content"))["content"].alias("leader")))
+    star = shared.join(leaders, "band").where("content != leader").select(
+        F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b")).distinct()
+    links = stored(_similar(star, shingles, threshold), "near-links")
     groups = connected(links)
 
-    # Bands that still join several groups: compare their documents directly.
-    rooted = shared.join(groups.select(F.col("node").alias("a"), "root"), "a", "left").select(
-        "band", F.col("a").alias("content"), F.coalesce("root", "a").alias("root"))
-    split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                       F.count(F.lit(1)).alias("n")).where("low != high and n > 2")
-    apart = rooted.join(split.select("band"), "band", "left_semi").join(texts.select("content", "estimate"), "content")
-    more = (apart.groupBy("band").applyInPandas(lambda rows: _across_groups(rows, threshold - 0.15), "a binary, b binary")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = stored(_similar(more, shingles, threshold), "near-links")
+    # Bands that still join several groups: compare their documents directly, a
+    # pair of blocks at a time.
+    rooted = stored(shared.where("n > 2").join(groups.withColumnRenamed("node", "content"), "content", "left")
+                    .withColumn("root", F.coalesce("root", "content")), "rooted-bands")
+    split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    blocks = F.ceil(F.col("n") / BLOCK_DOCUMENTS)
+    block, other = F.pmod(F.xxhash64("content"), blocks), F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))
+    apart = (rooted.join(split.select("band"), "band", "left_semi").withColumn("block", block).withColumn("other", other)
+             .select("band", "content", "root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+             .join(texts.select("content", "estimate"), "content").join(shingles, "content"))
+    more = stored(apart.groupBy("band", "low", "high")
+                  .applyInPandas(lambda rows: _across_groups(rows, threshold), "a binary, b binary").distinct(), "near-links")
     if more.limit(1).count():
         links = links.unionByName(more)
         groups = connected(links)

@@ -61,6 +61,19 @@ def test_large_group_with_a_stranger_in_its_bands(documents):
     assert set(found.values()) == {0, 80} and found[80] == 80
 
 
+def test_copies_that_are_only_near_their_origin(documents, monkeypatch):
+    monkeypatch.setattr(N, "BLOCK_DOCUMENTS", 30)
+    rng, base = random.Random(4), [f"w{i}" for i in range(400)]
+    rows = [(500, " ".join(base))]
+    for i in range(150):
+        copy = list(base)
+        for at in rng.sample(range(5, 395), 6):
+            copy[at] = f"new{i}"
+        rows.append((i, " ".join(copy)))
+    found = N.near_duplicate_classes(documents(rows)).collect()
+    assert sorted((r.doc_id, r.class_id) for r in found) == by_hand(rows)
+
+
 def test_empty_table_and_repeated_ids(documents):
     assert N.near_duplicate_classes(documents([])).count() == 0
     found = N.near_duplicate_classes(documents([(7, "a b c"), (7, "a b c"), (None, "a b c")])).collect()
