@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantel.llm.common import batch_of, rows_of
-from plantel.session import ship_package
+from plantel.llm.common import batch_of, prepare_workers, rows_of
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 TURN = re.compile(r"<\|im_start\|>(.*?)<\|im_sep\|>(.*?)<\|im_end\|>", re.S)
@@ -99,7 +98,7 @@ def format_conversations(conversations: DataFrame, vocabulary_path: str, piece_c
     ranges under the mask) and loss_spans (the same as characters of the text).
     Rows of a conversation lie together, in order, within one partition.
     """
-    ship_package(conversations.sparkSession)
+    prepare_workers(conversations.sparkSession)
     rows = (conversations.select(F.col("conv_id").cast("bigint"), "turn", F.coalesce("role", F.lit("")).alias("role"),
                                  F.coalesce("text", F.lit("")).alias("text"))
             .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")

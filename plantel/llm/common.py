@@ -7,13 +7,25 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from plantel.session import new_output_dir
+from plantel.session import new_output_dir, ship_package
+
+# Rows that Spark hands to Python at once. Texts can be long, so they are few.
+ARROW_ROWS = 1000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the package importable on executors and bound what a Python worker
+    is given at once (lowers ``spark.sql.execution.arrow.maxRecordsPerBatch``)."""
+    ship_package(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= ARROW_ROWS:
+        spark.conf.set(setting, ARROW_ROWS)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to a new folder under the cluster's shared folder and
     read back: later steps neither recompute it nor depend on any executor."""

@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantel.llm.common import batch_of, packs, rows_of, stored
-from plantel.session import ship_package
+from plantel.llm.common import batch_of, packs, prepare_workers, rows_of, stored
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -169,7 +168,7 @@ class Formats:
 def learn_formats(documents: DataFrame, examples: int = EXAMPLES) -> Formats:
     """Formats from the pattern matches of all documents (column text), at most
     ``examples`` distinct values per kind."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in packs(rows_of(batches), lambda r: len(r[0] or ""), 4_000_000):

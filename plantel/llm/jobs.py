@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plantel.llm import (credential_formats, near_duplicates, nearest_vectors, phrase_index, repeated_text,
                          site_quality, source_mix, token_counts)
-from plantel.llm.common import read_table
+from plantel.llm.common import prepare_workers, read_table
 
 CONTEXT_TOKENS = 2048
 
@@ -44,6 +44,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document and whether they exceed a context window."""
     tokens = token_counts.token_count(F.col("text"), vocabulary("word_bpe_49k.json"))
+    prepare_workers(spark)
     return (read_table(spark, data_dir, "documents")
             .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
                     tokens.alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS))

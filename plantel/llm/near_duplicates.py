@@ -24,9 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantel.llm.common import batch_of, packs, rows_of, stored
+from plantel.llm.common import batch_of, packs, prepare_workers, rows_of, stored
 from plantel.llm.phrase_index import words_of
-from plantel.session import ship_package
 
 SHINGLE_WORDS = 5
 BANDS, BAND_SIZE = 26, 5
@@ -112,7 +111,7 @@ def band_hashes(signatures: np.ndarray) -> np.ndarray:
 def signed_documents(documents: DataFrame) -> DataFrame:
     """doc_id, content (a digest of the words), shingles (sorted 32-bit hashes
     of the units), bands and a one-byte sketch of each coordinate."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in packs(rows_of(batches), lambda r: len(r[1] or b"") + 3000, PACK_BYTES):

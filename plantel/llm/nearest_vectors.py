@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from plantel.llm.common import batch_of, stored
-from plantel.session import ship_package
+from plantel.llm.common import batch_of, prepare_workers, stored
 
 PIVOTS = 64
 BLOCK_ROWS = 4096
@@ -95,7 +94,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 5, pivot
     Queries without any other vector have no row.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     usable = F.expr("vec_id is not null and vector is not null and not exists(vector, x -> x is null)")
     tidy = lambda df: df.where(usable).select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<double>"))
     queries, vectors = tidy(queries), tidy(vectors)

@@ -18,8 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantel.llm.common import batch_of, packs, rows_of, stored
-from plantel.session import ship_package
+from plantel.llm.common import batch_of, packs, prepare_workers, rows_of, stored
 
 # Words are runs of digits, ASCII letters (lower-cased) and non-ASCII characters.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
@@ -52,7 +51,7 @@ def build_index(documents: DataFrame) -> DataFrame:
     ignored): its documents with their numbers of words, its distinct words,
     and each word's number of positions and positions. Whole texts are indexed;
     null texts have no words. Write the result to keep the index."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32

@@ -31,8 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantel.llm.common import batch_of, packs, rows_of, stored
-from plantel.session import ship_package
+from plantel.llm.common import batch_of, packs, prepare_workers, rows_of, stored
 
 # A perfect difference set: every residue modulo 273 is the difference of two members.
 PERIOD = 273
@@ -247,7 +246,7 @@ def remove_repeated_text(documents: DataFrame, length: int = 400) -> DataFrame:
     """
     if length < PERIOD + 15:
         raise ValueError(f"length must be at least {PERIOD + 15}")
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32

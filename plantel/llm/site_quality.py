@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantel.llm.common import stored
-from plantel.session import ship_package
+from plantel.llm.common import prepare_workers, stored
 
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]+|_+")
 # Labelled documents that the text classifier is fitted on at most, by hash.
@@ -65,7 +64,7 @@ def fit_text_classifier(documents: DataFrame, labels: DataFrame, sample: int = S
     intercept and the log odds of good documents in the sample. At most
     ``sample`` labelled documents are read, those of lowest hashed id; labels
     that are null are skipped. Without both kinds of label every weight is 0."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     chosen = (labels.where("good is not null and doc_id is not null")
               .select(F.col("doc_id"), F.col("good").cast("double").alias("good"))
               .orderBy(F.xxhash64("doc_id"), "good").limit(sample))
