@@ -2,33 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side we ship to every executor. A dimension of this many rows of a
-# few narrow columns stays well under the broadcast memory budget.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest side, by Spark's own estimate in bytes, that we ship to every executor.
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                      persist: bool = False, at_most_rows_of: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check stops after ``max_rows + 1`` rows. Beyond the bound the frame
-    is returned unmarked and Spark plans a shuffle join (adaptive execution
-    may still switch to broadcast from runtime statistics). ``persist``
-    keeps a derived frame (an aggregate) so the check does not compute it
-    twice. ``at_most_rows_of`` names a table ``df`` cannot have more rows
-    than (e.g. the dimension it aggregates); counting that one proves the
-    bound without computing ``df`` at all.
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if Spark's statistics put it within
+    ``max_bytes``. They come from file sizes, so nothing runs. Beyond the
+    bound the frame is returned unmarked and Spark plans a shuffle join
+    (adaptive execution may still broadcast it from its measured size).
     """
-    source = df if at_most_rows_of is None else at_most_rows_of
-    if persist and at_most_rows_of is None:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        source = df
-    n = source.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def known_player_facts(facts: DataFrame, players: DataFrame,

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +79,7 @@ def resolve_club_ids(rows: DataFrame, clubs: DataFrame) -> DataFrame:
     """``club_id``: the smallest ``club_ord`` whose name equals ``club``
     exactly, else the fresh id of the name."""
     ids = clubs.groupBy("club").agg(F.min("club_ord").alias("__cid"))
-    return (rows.join(bounded_broadcast(ids, at_most_rows_of=clubs), "club", "left")
+    return (rows.join(bounded_broadcast(ids), "club", "left")
             .withColumn("club_id", F.coalesce("__cid", fresh_id(F.col("club")))).drop("__cid"))
 
 
@@ -88,7 +87,7 @@ def resolve_player_ids(rows: DataFrame, players: DataFrame) -> DataFrame:
     """``player_id``: the smallest stored id with exactly this name, else the
     fresh id of the name."""
     ids = players.groupBy("name").agg(F.min("player_id").alias("__pid"))
-    return (rows.join(bounded_broadcast(ids, at_most_rows_of=players), "name", "left")
+    return (rows.join(bounded_broadcast(ids), "name", "left")
             .withColumn("player_id", F.coalesce("__pid", fresh_id(F.col("name")))).drop("__pid"))
 
 
@@ -132,10 +131,8 @@ def fold_into_touched_seasons(facts: DataFrame, keyed: DataFrame,
     """:func:`fold_into_facts` restricted to the seasons the batches name:
     rows of other seasons pass through without joining or shuffling, so a
     load of one season costs that season's rows, not the whole history."""
-    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     touched = keyed.where(F.col("season_id").isNotNull()).select("season_id").distinct()
-    # The touched seasons are season-dimension rows, so the dimension bounds them.
-    touched = bounded_broadcast(touched, persist=seasons is None, at_most_rows_of=seasons)
+    touched = bounded_broadcast(touched)
     inside = facts.join(touched, "season_id", "left_semi").select(*facts.columns)
     outside = facts.join(touched, "season_id", "left_anti").select(*facts.columns)
     merged = fold_into_facts(inside, keyed)

@@ -50,7 +50,7 @@ def club_output_totals(facts: DataFrame, by=("club_id",)) -> DataFrame:
 def with_club_output(facts: DataFrame, by=("club_id",)) -> DataFrame:
     """Attach the club output total as ``club_output`` to every row."""
     totals = club_output_totals(facts, by).select(*by, F.col("output").alias("club_output"))
-    return facts.join(bounded_broadcast(totals, persist=True), list(by), "left")
+    return facts.join(bounded_broadcast(totals), list(by), "left")
 
 
 def _inputs(df: DataFrame) -> dict[str, Column]:

@@ -232,7 +232,8 @@ def first_per_name(roster: DataFrame) -> DataFrame:
 
 
 def assemble_records(roster: DataFrame, profile: DataFrame, totals: DataFrame,
-                     injuries: DataFrame, arrivals: DataFrame, year: int = SEASON_YEAR) -> DataFrame:
+                     injuries: DataFrame, arrivals: DataFrame, year: int = SEASON_YEAR,
+                     more: tuple[str, ...] = ()) -> DataFrame:
     """One 26-column player record per roster row (``roster`` holds ``club``
     too). Page attributes join on the player's page addresses; a missing or
     unusable profile page gives every page attribute its default, as does
@@ -266,4 +267,4 @@ def assemble_records(roster: DataFrame, profile: DataFrame, totals: DataFrame,
         page("previous_club", DEFAULT_PREVIOUS_CLUB).alias("previous_club"),
         page("secondary_positions", DEFAULT_SECONDARY).alias("secondary_positions"),
         page("agency", DEFAULT_AGENCY).alias("agency"),
-        F.lit(0).cast("bigint").alias("salary_eur"))
+        F.lit(0).cast("bigint").alias("salary_eur"), *more)

@@ -12,7 +12,6 @@ executor first.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +23,6 @@ from plantel.operators.joins import bounded_broadcast
 from plantel.sources.pages import current_fetches, read_pages
 from plantel.sources.tables import read_table
 
-# Largest distinct count for which the approximate club sizing switches to
-# an exact count (cheap: such clubs are small by definition).
-EXACT_DISTINCT_BELOW = 1000
 
 
 def _club_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,23 +182,15 @@ def namesake_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.where((F.col("known_ids") >= 2) | (F.col("roster_links") >= 2))
 
 
-def approx_distinct_players_by_club(spark: SparkSession, data_dir: str,
-                                    rsd: float = 0.01) -> DataFrame:
+def approx_distinct_players_by_club(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct players listed per club over every usable roster
-    fetch, from HyperLogLog++ sketches merged per club; clubs whose estimate
-    is small are counted exactly, which is cheap because they are small."""
+    fetch, from one theta sketch per club, merged across executors. A sketch
+    of this size is exact for clubs of up to about ten thousand players."""
     pages = read_pages(spark, data_dir)
     usable = X.extract_fetches(pages, ["roster"]).where(F.col("has_header"))
     rows = R.roster_player_rows(X.roster_fields(usable)).select("club_ord", "href")
-    # Narrow (club, link) rows, read by both the sketch and the exact count.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    approx = rows.groupBy("club_ord").agg(F.approx_count_distinct("href", rsd).alias("approx"))
-    small = bounded_broadcast(approx.where(F.col("approx") < EXACT_DISTINCT_BELOW).select("club_ord"),
-                              persist=True)
-    exact = rows.join(small, "club_ord", "left_semi").groupBy("club_ord").agg(
-        F.countDistinct("href").alias("exact"))
-    return approx.join(exact, "club_ord", "left").select(
-        "club_ord", F.coalesce("exact", "approx").cast("bigint").alias("approx_players"))
+    return rows.groupBy("club_ord").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("href", 14)).cast("bigint").alias("approx_players"))
 
 
 # ----------------------------------------------------------- player pages

@@ -90,7 +90,7 @@ def unknown_club_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                .groupBy("batch_id", "club").agg(F.count(F.lit(1)).alias("rows")))
     near = clubs.groupBy(name_key(F.col("club")).alias("__k")).agg(F.min("club_ord").alias("near_match"))
     return (unknown.withColumn("__k", name_key(F.col("club")))
-            .join(bounded_broadcast(near, at_most_rows_of=clubs), "__k", "left")
+            .join(bounded_broadcast(near), "__k", "left")
             .select("batch_id", "club", "rows", "near_match"))
 
 
@@ -321,7 +321,7 @@ def apply_salary_entries(spark: SparkSession, data_dir: str,
     # One row per (name, club, season) entered by hand: broadcast when the
     # checked size allows, so fact rows never shuffle on a hot name key.
     entries = _t(spark, data_dir, "salary_entries")
-    winners = bounded_broadcast(L.salary_entry_winners(entries), at_most_rows_of=entries)
+    winners = bounded_broadcast(L.salary_entry_winners(entries))
     keyed = (facts.select(*FACT_KEY, "salary_eur").join(names, "player_id", "left")
              .join(clubs, "club_id", "left").join(seasons, "season_id", "left"))
     matched = keyed.join(winners, ["name_key", "club_key", "season"], "left")

@@ -5,16 +5,17 @@ from __future__ import annotations
 
 import json
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantel.operators import valuation as V
 from plantel.operators.joins import bounded_broadcast
 from plantel.operators.merge import update_columns
-from plantel.operators.warehouse import write_fact_table
+from plantel.operators.warehouse import read_snapshot, write_fact_table
 from plantel.plans.load_jobs import PREDICTION_COLUMNS, add_missing_columns
 from plantel.session import new_output_dir
-from plantel.sources.tables import FACT_KEY, read_table, table_path
+from plantel.sources.tables import FACT_KEY, read_table
 
 PARAMS = V.ForestParams()
 
@@ -24,33 +25,11 @@ def _valued(spark: SparkSession, data_dir: str) -> DataFrame:
                          read_table(spark, data_dir, "known_players"))
 
 
-def _split(spark, data_dir) -> DataFrame:
-    return V.persist(V.with_split(_valued(spark, data_dir)))
-
-
-_MODELS: dict = {}
-
-
-def _inputs_stamp(spark: SparkSession, data_dir: str) -> tuple:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    stamp = []
-    for name in ("season_facts", "known_players"):
-        p = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-        st = p.getFileSystem(conf).getFileStatus(p)
-        stamp.append((name, st.getModificationTime(), st.getLen()))
-    return tuple(stamp)
-
-
-def split_and_model(spark: SparkSession, data_dir: str):
-    """The split valued rows and the forest fitted on their training share.
-    The fit is kept for the session and reused while the input tables are
-    unchanged, so the scoring and report jobs share one model."""
-    key = (spark.sparkContext.applicationId, data_dir, PARAMS, _inputs_stamp(spark, data_dir))
-    if key not in _MODELS:
-        rows = _split(spark, data_dir)
-        _MODELS[key] = (rows, _fit(rows))
-    return _MODELS[key]
+def split_and_model(spark: SparkSession, data_dir: str, model_path: str | None = None):
+    """The split valued rows and a forest: the one saved at ``model_path``
+    by :func:`value_forest_fit`, or else one fitted on the training share."""
+    rows = V.with_split(_valued(spark, data_dir))
+    return rows, PipelineModel.load(model_path) if model_path else _fit(rows)
 
 
 def valuation_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,18 +75,16 @@ def value_forest_fit(spark: SparkSession, data_dir: str, output_dir: str | None
 def score_with_saved_forest(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
     """Score every valued fact row with a forest saved by
     :func:`value_forest_fit` (no refitting)."""
-    from pyspark.ml import PipelineModel
-
     model = PipelineModel.load(model_path)
     scored = V.predict(model, _valued(spark, data_dir))
     return scored.select(*FACT_KEY, "market_value_eur", F.col("prediction").alias("predicted_value_eur"),
                          (F.col("prediction") - F.col("market_value_eur")).alias("market_gap_eur"))
 
 
-def scored_valued_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_valued_rows(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every valued row scored by the forest fitted on the training share:
     ``predicted_value_eur``, ``market_gap_eur`` and ``is_train``."""
-    rows, model = split_and_model(spark, data_dir)
+    rows, model = split_and_model(spark, data_dir, model_path)
     scored = V.predict(model, rows)
     return scored.select(*FACT_KEY, "market_value_eur",
                          F.col("prediction").alias("predicted_value_eur"),
@@ -115,32 +92,44 @@ def scored_valued_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                          "is_train")
 
 
-def value_players_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the forest on the training share, score every valued fact row,
-    store prediction and gap in the fact table (adding the columns when
-    absent; rows without a positive value keep stale values), and write a
-    report with holdout accuracy and feature importances beside it."""
-    rows, model = split_and_model(spark, data_dir)
+def valued_fact_table(facts: DataFrame, players: DataFrame, out: str) -> DataFrame:
+    """Fit the forest on the training share of ``facts``, score every valued
+    row and write to ``out``: ``facts`` with prediction and gap (other rows keep
+    theirs), and ``report`` with holdout accuracy and feature importances.
+    Returns the written fact table."""
+    rows = V.with_split(V.valued_rows(facts, players))
+    model = _fit(rows)
     scored = V.predict(model, rows)
-    result = V.persist(scored.select(
-        *FACT_KEY, "market_value_eur", F.col("prediction").alias("predicted_value_eur"),
-        (F.col("prediction") - F.col("market_value_eur")).alias("market_gap_eur"), "is_train"))
-    facts = add_missing_columns(read_table(spark, data_dir, "season_facts"), PREDICTION_COLUMNS)
-    updated = update_columns(facts, result, FACT_KEY, ["predicted_value_eur", "market_gap_eur"])
-    out = output_dir or new_output_dir(spark, "facts-valued")
+    values = scored.select(*FACT_KEY, F.col("prediction").alias("predicted_value_eur"),
+                           (F.col("prediction") - F.col("market_value_eur")).alias("market_gap_eur"))
+    updated = update_columns(add_missing_columns(facts, PREDICTION_COLUMNS), values, FACT_KEY,
+                             [name for name, _ in PREDICTION_COLUMNS])
     write_fact_table(updated, out + "/facts")
     holdout = scored.where(~F.col("is_train"))
     stats = V.error_stats(holdout).first().asDict()
     stats["baseline_mae"] = V.mean_baseline_mae(
         holdout, V.training_mean(rows.where("is_train"))).first()[0]
     report = {"holdout": stats, "feature_importance": dict(V.feature_importances(model))}
-    spark.createDataFrame([(json.dumps(report),)], "report string").write.text(out + "/report")
-    return result
+    facts.sparkSession.createDataFrame([(json.dumps(report),)], "report string").write.text(out + "/report")
+    return read_snapshot(facts.sparkSession, out + "/facts", updated.schema)
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_players_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the forest on the training share, store each valued row's
+    prediction and gap in the fact table (see :func:`valued_fact_table`) and
+    return them for the rows that this run valued."""
+    players = read_table(spark, data_dir, "known_players")
+    written = valued_fact_table(read_table(spark, data_dir, "season_facts"), players,
+                                output_dir or new_output_dir(spark, "facts-valued"))
+    valued = V.with_split(V.valued_rows(written, players)).select(*FACT_KEY, "is_train")
+    return written.join(valued, FACT_KEY).select(
+        *FACT_KEY, "market_value_eur", "predicted_value_eur", "market_gap_eur", "is_train")
+
+
+def forest_feature_importance(spark: SparkSession, data_dir: str,
+                              model_path: str | None = None) -> DataFrame:
     """The forest's eight features ranked by impurity importance."""
-    _, model = split_and_model(spark, data_dir)
+    _, model = split_and_model(spark, data_dir, model_path)
     imp = V.feature_importances(model)
     order = sorted(range(len(imp)), key=lambda i: (-imp[i][1], i))
     rank = {i: r + 1 for r, i in enumerate(order)}
@@ -148,27 +137,19 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "feature string, importance double, rank int")
 
 
-_FOLDS: dict = {}
-
-
 def value_cross_validation(spark: SparkSession, data_dir: str, k: int = V.FOLDS) -> DataFrame:
     """Five-fold cross-validated MAE of the forest over all valued rows,
-    refitting on the other folds each time (the folds fit concurrently).
-    Results are kept for the session while the input tables are unchanged."""
-    key = (spark.sparkContext.applicationId, data_dir, PARAMS, k, _inputs_stamp(spark, data_dir))
-    if key not in _FOLDS:
-        _FOLDS[key] = _fold_errors(spark, data_dir, k)
-    return spark.createDataFrame(_FOLDS[key], "fold int, n_rows bigint, mae double")
+    refitting on the other folds each time."""
+    return spark.createDataFrame(_fold_errors(spark, data_dir, k), "fold int, n_rows bigint, mae double")
 
 
 def _fold_errors(spark: SparkSession, data_dir: str, k: int) -> list[tuple]:
-    rows = V.persist(V.with_folds(_valued(spark, data_dir), k))
+    rows = V.with_folds(_valued(spark, data_dir), k)
     models = V.fit_many([rows.where(F.col("fold") != fold) for fold in range(k)], PARAMS)
     out = []
     for fold, model in enumerate(models):
         stats = V.error_stats(V.predict(model, rows.where(F.col("fold") == fold))).first()
         out.append((fold, int(stats["n"]), float(stats["mae"]) if stats["mae"] is not None else None))
-    rows.unpersist()
     return out
 
 
@@ -189,20 +170,22 @@ def valuation_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame
         "baseline_mae double, cv_mae_mean double, cv_mae_std double")
 
 
-def club_market_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def club_market_gap_summary(spark: SparkSession, data_dir: str,
+                            model_path: str | None = None) -> DataFrame:
     """Per club and season: valued rows, mean market gap, rows the forest
     sees as undervalued, and rows outside the training share."""
-    scored = scored_valued_rows(spark, data_dir)
+    scored = scored_valued_rows(spark, data_dir, model_path)
     return scored.groupBy("club_id", "season_id").agg(
         F.count(F.lit(1)).alias("valued"), F.avg("market_gap_eur").alias("mean_gap_eur"),
         F.count_if(F.col("market_gap_eur") > 0).alias("undervalued"),
         F.count_if(~F.col("is_train")).alias("holdout_rows"))
 
 
-def undervalued_players_by_club(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def undervalued_players_by_club(spark: SparkSession, data_dir: str, k: int = 5,
+                                model_path: str | None = None) -> DataFrame:
     """Per club and season, the ``k`` players with the largest positive
     market gap (ties: smaller player id)."""
-    scored = scored_valued_rows(spark, data_dir).where(F.col("market_gap_eur") > 0)
+    scored = scored_valued_rows(spark, data_dir, model_path).where(F.col("market_gap_eur") > 0)
     w = Window.partitionBy("club_id", "season_id").orderBy(F.desc("market_gap_eur"), "player_id")
     top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     names = bounded_broadcast(read_table(spark, data_dir, "known_players").select("player_id", "name"))

@@ -104,5 +104,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of ``data_dir`` with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one table of ``data_dir`` with its declared schema. The fact
+    table also keeps the columns that jobs have added to it (metrics,
+    predictions), after the declared ones and with their stored types."""
+    path, schema = table_path(data_dir, name), TABLE_SCHEMAS[name]
+    if name == "season_facts":
+        stored = spark.read.parquet(path).schema
+        schema = T.StructType([*schema, *(f for f in stored if f.name not in schema.fieldNames())])
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -56,7 +56,7 @@ def _merge_touched(old: DataFrame, new: DataFrame, key: list[str], merge) -> Dat
     checked size allows, so untouched rows are not shuffled."""
     from plantel.operators.joins import bounded_broadcast
 
-    keys = bounded_broadcast(new.select(*key).distinct(), persist=True)
+    keys = bounded_broadcast(new.select(*key).distinct())
     kept = old.join(keys, key, "left_anti").select(*old.columns)
     touched = old.join(keys, key, "left_semi").select(*old.columns)
     return kept.unionByName(merge(touched.unionByName(new.select(*old.columns))).select(*old.columns))
