@@ -131,7 +131,9 @@ def season_totals(extracted: DataFrame) -> DataFrame:
     """Season totals of each performance page (``totals`` column): the last
     table's first "total" row decides. Ten or more cells mark a goalkeeper
     row. A bad cell counts 0 and sets ``bad_cell``; no totals row gives 0s."""
-    row = F.try_element_at(F.col("totals"), F.lit(-1))
+    named = F.filter("totals", lambda r: F.lower(r["line"]).contains("total"))
+    last_table = F.array_max(F.transform(named, lambda r: r["table_no"]))
+    row = F.try_element_at(F.filter(named, lambda r: r["table_no"] == last_table), F.lit(1))["cells"]
     n = F.coalesce(F.size(row), F.lit(0))
 
     def cell(i):
