@@ -32,6 +32,8 @@ LOAN_RETURN_MARKERS = ("fin de cesión", "end of loan")
 NO_INJURY_MARKERS = ("sin lesiones", "no hay datos")
 # Substrings of a recovery-time cell.
 DAYS_MARKERS = ("dias", "días")
+# Headings of a profile's list of further positions.
+SECONDARY_HEADINGS = "(?iu)otras posiciones|posición secundaria"
 # Club links in transfer rows.
 CLUB_LINK_PATTERN = "/verein/|/vereins/"
 
@@ -96,11 +98,20 @@ def _route(label: Column) -> Column:
 
 def profile_attributes(extracted: DataFrame) -> DataFrame:
     """Height, foot, contract end, agency and secondary positions of each
-    profile page (``pairs``, ``secondary``, ``is_usable`` columns), with the
-    crawl's defaults; an unusable page takes every default."""
-    routed = F.transform("pairs", lambda p: F.struct(
-        _route(p["label"]).alias("r"), p["value"].alias("v"),
-        parse_height(p["value"]).alias("h")))
+    profile page (``cells``, ``is_usable`` columns), with the crawl's defaults;
+    an unusable page takes every default. A label's value is the next bold cell
+    beside it."""
+    beside = lambda cell, fits: F.get(F.filter("cells", lambda c: (
+        (c["parent"] == cell["parent"]) & (c["at"] > cell["at"]) & fits(c))), F.lit(0))
+    styled = lambda style: lambda c: F.array_contains(c["classes"], f"info-table__content--{style}")
+    text = lambda cell: F.array_join(cell["pieces"], "")
+    labelled = F.transform(F.filter("cells", styled("regular")), lambda c: F.struct(
+        _route(F.lower(text(c))).alias("r"), text(beside(c, styled("bold"))).alias("v")))
+    routed = F.transform(F.filter(labelled, lambda x: x["v"].isNotNull()), lambda x: F.struct(
+        x["r"].alias("r"), x["v"].alias("v"), parse_height(x["v"]).alias("h")))
+    heading = F.get(F.filter("cells", lambda c: (c["tag"] == "dt") & F.array_join(c["pieces"], " ").rlike(
+        SECONDARY_HEADINGS)), F.lit(0))
+    secondary = F.array_join(beside(heading, lambda c: c["tag"] == "dd")["pieces"], ", ")
 
     def last(pred, field):
         return F.try_element_at(F.filter(routed, pred), F.lit(-1))[field]
@@ -117,7 +128,7 @@ def profile_attributes(extracted: DataFrame) -> DataFrame:
         F.when(ok, F.coalesce(foot, F.lit(DEFAULT_FOOT))).otherwise(F.lit(DEFAULT_FOOT)).alias("foot"),
         F.when(ok, parse_dmy_date(contract)).alias("contract_end"),
         F.when(ok, F.coalesce(agency, F.lit(DEFAULT_AGENCY))).otherwise(F.lit(DEFAULT_AGENCY)).alias("agency"),
-        F.when(ok, F.coalesce(F.col("secondary"), F.lit(DEFAULT_SECONDARY)))
+        F.when(ok, F.coalesce(secondary, F.lit(DEFAULT_SECONDARY)))
          .otherwise(F.lit(DEFAULT_SECONDARY)).alias("secondary_positions"))
 
 
