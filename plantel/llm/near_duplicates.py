@@ -36,6 +36,8 @@ DARTS = COORDINATES * (np.log(COORDINATES) + 5)
 PACK_BYTES = 1_500_000
 # Documents of a crowded band that are compared with as many others at once.
 BLOCK_DOCUMENTS = 1000
+# Units of other documents that one is compared with at once.
+COMPARED_UNITS = 500_000
 
 SIGNED = pa.schema([("doc_id", pa.int64()), ("content", pa.binary()), ("shingles", pa.binary()),
                     ("bands", pa.list_(pa.int64())), ("estimate", pa.binary())])
@@ -177,19 +179,39 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _most_similar(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """The similarity of one document's units to those of others, or slightly
+    more where a document's hashes collide."""
+    sizes = np.array([len(o) for o in others])
+    values = np.concatenate(others)
+    held = one[np.minimum(np.searchsorted(one, values), len(one) - 1)] == values
+    shared = np.add.reduceat(held.astype(np.int64), np.cumsum(sizes) - sizes)
+    return shared / (len(one) + sizes - shared)
+
+
 def _across_groups(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links between documents of one band that are in different groups so far,
-    as many as connect what belongs together. Sketches rule out most pairs."""
+    as many as connect what belongs together. Sketches rule out most pairs, and
+    a pair is left to the first band that it shares, and there to one pair of
+    blocks."""
     sketches = np.frombuffer(b"".join(rows["estimate"]), np.uint8).reshape(len(rows), COORDINATES)
+    bands, block = np.stack(rows["bands"].to_numpy()), rows["block"].to_numpy()
+    earlier = bands[:, :np.flatnonzero(bands[0] == rows["band"].iloc[0])[0]]
+    two_blocks = rows["low"].iloc[0] != rows["high"].iloc[0]
     root, found = pd.factorize(rows["root"])[0], []
-    content, shingles = rows["content"].to_numpy(), rows["shingles"].to_numpy()
+    content, units = rows["content"].to_numpy(), [np.frombuffer(x, np.uint32) for x in rows["shingles"]]
+    size = np.array([len(u) for u in units])
     for i in range(1, len(rows)):
-        near = np.flatnonzero((root[:i] != root[i]))
+        near = np.flatnonzero((root[:i] != root[i]) & (np.minimum(size[:i], size[i]) >= threshold * np.maximum(size[:i], size[i])))
+        if two_blocks:
+            near = near[block[near] != block[i]]
+        near = near[~(earlier[near] == earlier[i]).any(axis=1)]
         near = near[(sketches[near] == sketches[i]).mean(axis=1) >= threshold - 0.15]
-        for j in near.tolist():
-            if root[j] != root[i] and similarity(shingles[i], shingles[j]) >= threshold:
-                found.append((content[i], content[j]))
-                root[root == root[j]] = root[i]
+        for some in packs(near.tolist(), lambda j: size[j], COMPARED_UNITS):
+            for j in np.array(some)[_most_similar(units[i], [units[j] for j in some]) >= threshold]:
+                if root[j] != root[i] and similarity(units[i], units[j]) >= threshold:
+                    found.append((content[i], content[j]))
+                    root[root == root[j]] = root[i]
     return pd.DataFrame(found, columns=["a", "b"])
 
 
@@ -232,8 +254,8 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
     blocks = F.ceil(F.col("n") / BLOCK_DOCUMENTS)
     block, other = F.pmod(F.xxhash64("content"), blocks), F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))
     apart = (rooted.join(split.select("band"), "band", "left_semi").withColumn("block", block).withColumn("other", other)
-             .select("band", "content", "root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-             .join(texts.select("content", "estimate"), "content").join(shingles, "content"))
+             .select("band", "content", "root", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+             .join(texts, "content").join(shingles, "content"))
     more = stored(apart.groupBy("band", "low", "high")
                   .applyInPandas(lambda rows: _across_groups(rows, threshold), "a binary, b binary").distinct(), "near-links")
     if more.limit(1).count():

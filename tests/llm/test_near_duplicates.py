@@ -74,6 +74,23 @@ def test_copies_that_are_only_near_their_origin(documents, monkeypatch):
     assert sorted((r.doc_id, r.class_id) for r in found) == by_hand(rows)
 
 
+def test_families_that_share_bands_stay_apart(documents, monkeypatch):
+    monkeypatch.setattr(N, "BLOCK_DOCUMENTS", 15)
+    rng, base, rows = random.Random(9), [f"w{i}" for i in range(500)], []
+
+    def changed(words, times, mark):
+        out = list(words)
+        for at in rng.sample(range(5, 495), times):
+            out[at] = mark
+        return out
+
+    for family in range(12):
+        parent = changed(base, 9, f"family{family}")
+        rows += [(len(rows) + i, " ".join(changed(parent, 4, f"copy{family}-{i}"))) for i in range(6)]
+    found = N.near_duplicate_classes(documents(rows)).collect()
+    assert sorted((r.doc_id, r.class_id) for r in found) == by_hand(rows)
+
+
 def test_empty_table_and_repeated_ids(documents):
     assert N.near_duplicate_classes(documents([])).count() == 0
     found = N.near_duplicate_classes(documents([(7, "a b c"), (7, "a b c"), (None, "a b c")])).collect()
