@@ -14,7 +14,6 @@ from plantel.functions.numeric import nan_to_null
 from plantel.functions.text import name_key
 from plantel.operators import loads as L
 from plantel.operators.joins import bounded_broadcast
-from plantel.operators.merge import update_columns
 from plantel.operators.warehouse import (check_fresh_ids, read_snapshot, write_fact_table,
                                          write_snapshot)
 from plantel.session import new_output_dir
@@ -322,18 +321,12 @@ def apply_salary_entries(spark: SparkSession, data_dir: str,
     # checked size allows, so fact rows never shuffle on a hot name key.
     entries = _t(spark, data_dir, "salary_entries")
     winners = bounded_broadcast(L.salary_entry_winners(entries))
-    keyed = (facts.select(*FACT_KEY, "salary_eur").join(names, "player_id", "left")
-             .join(clubs, "club_id", "left").join(seasons, "season_id", "left"))
-    matched = keyed.join(winners, ["name_key", "club_key", "season"], "left")
+    matched = (facts.join(names, "player_id", "left").join(clubs, "club_id", "left").join(seasons, "season_id", "left")
+               .join(winners, ["name_key", "club_key", "season"], "left"))
     new_salary = F.when(F.col("entry_salary") > 0, F.col("entry_salary")).otherwise(F.col("salary_eur"))
-    result = matched.select(*FACT_KEY, new_salary.alias("salary_eur"), "entry_id",
-                            (~new_salary.eqNullSafe(F.col("salary_eur"))).alias("changed"))
-    updated = update_columns(facts, result.select(*FACT_KEY, "salary_eur"), FACT_KEY, ["salary_eur"])
-    out = output_dir or new_output_dir(spark, "facts-salaries")
-    write_fact_table(updated, out)
-    written = read_snapshot(spark, out, updated.schema).select(*FACT_KEY, "salary_eur")
-    return written.join(result.select(*FACT_KEY, "entry_id", "changed"), FACT_KEY).select(
-        *FACT_KEY, "salary_eur", "entry_id", "changed")
+    updated = matched.withColumns({"salary_eur": new_salary, "changed": ~new_salary.eqNullSafe(F.col("salary_eur"))})
+    write_fact_table(updated.select(*facts.columns), output_dir or new_output_dir(spark, "facts-salaries"))
+    return updated.select(*FACT_KEY, "salary_eur", "entry_id", "changed")
 
 
 APPLY_SALARY_ENTRIES_SQL = f"""

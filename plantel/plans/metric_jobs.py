@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantel.functions.numeric import r2
-from plantel.operators.joins import known_player_facts
-from plantel.operators.metrics import METRIC_NAMES, club_output_totals, player_metrics
-from plantel.operators.merge import update_columns
+from plantel.operators.joins import bounded_broadcast, known_player_facts
+from plantel.operators.metrics import METRIC_NAMES, club_output_totals, metric_columns, player_metrics
 from plantel.operators.warehouse import read_snapshot, write_fact_table
 from plantel.session import new_output_dir
 from plantel.sources.tables import FACT_KEY, read_table
@@ -79,9 +78,14 @@ def keeper_and_discipline_rates(spark: SparkSession, data_dir: str) -> DataFrame
 def enriched_fact_table(facts: DataFrame, players: DataFrame) -> DataFrame:
     """The whole fact table with the fourteen metric columns updated for
     rows of known players; other rows keep their stored metrics (or NULL)."""
-    known = known_player_facts(facts, players, player_columns=())
-    metrics = player_metrics(known).select(*FACT_KEY, *METRIC_NAMES)
-    return update_columns(facts, metrics, FACT_KEY, METRIC_NAMES)
+    known = players.select("player_id", F.lit(True).alias("known"))
+    rows = facts.join(bounded_broadcast(known), "player_id", "left")
+    totals = club_output_totals(rows.where("known")).select("club_id", F.col("output").alias("club_output"))
+    rows = rows.join(bounded_broadcast(totals), "club_id", "left")
+    stored = lambda name: F.col(name) if name in facts.columns else F.lit(None)
+    metrics = {name: F.when(F.col("known"), value).otherwise(stored(name)).alias(name)
+               for name, value in metric_columns(rows).items()}
+    return rows.select(*(metrics.pop(name, F.col(name)) for name in facts.columns), *metrics.values())
 
 
 def enrich_player_metrics(spark: SparkSession, data_dir: str,
