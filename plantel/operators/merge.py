@@ -7,7 +7,7 @@ the caller writes to a new folder (never over the folder being read).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,29 +19,6 @@ TARGET_ONLY = "target_only"      # never written by the merge (metrics, predicti
 _T, _S = "__t", "__s"
 
 
-def update_columns(target: DataFrame, values: DataFrame, key: list[str],
-                   columns: Iterable[str]) -> DataFrame:
-    """Keyed update that never inserts: rows of ``target`` matched in
-    ``values`` take its ``columns``; unmatched rows keep their values (NULL
-    when the column is new). ``values`` must hold unique keys."""
-    columns = list(columns)
-    incoming = values.select(*key, *columns, F.lit(True).alias("__matched"))
-    joined = target.alias(_T).join(incoming.alias(_S), key, "left")
-    out = []
-    for name in target.columns:
-        if name in key:
-            out.append(F.col(name))
-        elif name in columns:
-            out.append(F.when(F.col("__matched"), F.col(f"{_S}.{name}"))
-                       .otherwise(F.col(f"{_T}.{name}")).alias(name))
-        else:
-            out.append(F.col(f"{_T}.{name}"))
-    for name in columns:
-        if name not in target.columns:
-            out.append(F.when(F.col("__matched"), F.col(f"{_S}.{name}")).alias(name))
-    return joined.select(*out)
-
-
 def _merged_value(name: str, policy: str, in_t: bool, in_s: bool) -> Column:
     t_col, s_col = F.col(f"{_T}.{name}"), F.col(f"{_S}.{name}")
     s_present, t_present = F.col("__s_present"), F.col("__t_present")

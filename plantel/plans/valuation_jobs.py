@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from plantel.operators import valuation as V
 from plantel.operators.joins import bounded_broadcast
-from plantel.operators.merge import update_columns
 from plantel.operators.warehouse import read_snapshot, write_fact_table
 from plantel.plans.load_jobs import PREDICTION_COLUMNS, add_missing_columns
 from plantel.session import new_output_dir
@@ -92,6 +91,20 @@ def scored_valued_rows(spark: SparkSession, data_dir: str, model_path: str | Non
                          "is_train")
 
 
+def _with_predictions(facts: DataFrame, players: DataFrame, model: PipelineModel) -> DataFrame:
+    """``facts`` with prediction and gap of its valued rows replaced; the model
+    reads its features beside the row, so the table is not joined to itself."""
+    known = bounded_broadcast(players.select("player_id", F.lit(True).alias("known")))
+    rows = facts.join(known, "player_id", "left").select(
+        F.struct(*facts.columns).alias("fact"), (F.col("known") & (F.col("market_value_eur") > 0)).alias("valued"),
+        *V.feature_columns())
+    gap = F.col("prediction") - F.col("fact.market_value_eur")
+    new = {"predicted_value_eur": F.col("prediction"), "market_gap_eur": gap}
+    return V.predict(model, rows).select(*(
+        F.when(F.col("valued"), new[c]).otherwise(F.col(f"fact.{c}")).alias(c) if c in new else F.col(f"fact.{c}")
+        for c in facts.columns))
+
+
 def valued_fact_table(facts: DataFrame, players: DataFrame, out: str) -> DataFrame:
     """Fit the forest on the training share of ``facts``, score every valued
     row and write to ``out``: ``facts`` with prediction and gap (other rows keep
@@ -100,10 +113,7 @@ def valued_fact_table(facts: DataFrame, players: DataFrame, out: str) -> DataFra
     rows = V.with_split(V.valued_rows(facts, players))
     model = _fit(rows)
     scored = V.predict(model, rows)
-    values = scored.select(*FACT_KEY, F.col("prediction").alias("predicted_value_eur"),
-                           (F.col("prediction") - F.col("market_value_eur")).alias("market_gap_eur"))
-    updated = update_columns(add_missing_columns(facts, PREDICTION_COLUMNS), values, FACT_KEY,
-                             [name for name, _ in PREDICTION_COLUMNS])
+    updated = _with_predictions(add_missing_columns(facts, PREDICTION_COLUMNS), players, model)
     write_fact_table(updated, out + "/facts")
     holdout = scored.where(~F.col("is_train"))
     stats = V.error_stats(holdout).first().asDict()
@@ -121,8 +131,7 @@ def value_players_forest(spark: SparkSession, data_dir: str, output_dir: str | N
     players = read_table(spark, data_dir, "known_players")
     written = valued_fact_table(read_table(spark, data_dir, "season_facts"), players,
                                 output_dir or new_output_dir(spark, "facts-valued"))
-    valued = V.with_split(V.valued_rows(written, players)).select(*FACT_KEY, "is_train")
-    return written.join(valued, FACT_KEY).select(
+    return V.with_split(V.only_valued(written, players)).select(
         *FACT_KEY, "market_value_eur", "predicted_value_eur", "market_gap_eur", "is_train")
 
 

@@ -59,6 +59,28 @@ def test_stored_metrics_and_predictions_stay(spark, warehouse, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).where("predicted_value_eur = 7").count() == n
 
 
+def test_valuation_updates_only_valued_rows(spark, warehouse, tmp_path):
+    import pyarrow as pa
+    folder = str(warehouse)
+    facts = read(folder, "season_facts")
+    n, at = facts.num_rows, facts.schema.get_field_index("market_value_eur")
+    values = [None, 0, *facts["market_value_eur"].to_pylist()[2:]]
+    facts = facts.set_column(at, facts.schema.field(at), pa.array(values, type=facts.schema.field(at).type))
+    for name in ("predicted_value_eur", "market_gap_eur"):
+        facts = facts.append_column(name, pa.array([7.0] * n))
+    replace(facts, folder, "season_facts")
+    valued = valuation_jobs.value_players_forest(spark, folder, output_dir=str(tmp_path / "out"))
+    written = spark.read.parquet(str(tmp_path / "out" / "facts"))
+    assert written.count() == n
+    stale = written.where("predicted_value_eur = 7 and market_gap_eur = 7")
+    assert stale.count() == n - valued.count() >= 2
+    assert stale.join(valued, FACT_KEY).count() == 0
+    direct = valuation_jobs.scored_valued_rows(spark, folder).select(valued.columns)
+    near = lambda rows: sorted((*r[:4], round(r[4], 3), round(r[5], 3), r[6]) for r in rows.collect())
+    assert near(valued) == near(direct)
+    assert valued._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 2
+
+
 @pytest.mark.parametrize("step", ["dim_club", "facts"])
 def test_restart_after_a_kill_while_writing(spark, sf0001, tmp_path, step):
     run = tmp_path / "run"
