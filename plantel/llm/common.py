@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantel.session import new_output_dir, ship_package
 
-# Rows that Spark hands to Python at once. Texts can be long, so they are few.
-ARROW_ROWS = 1000
+# What Spark hands to Python at once, at most. Texts can be long, so it is little;
+# a longer text comes alone.
+ARROW_ROWS, ARROW_BYTES = 1000, 8 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,8 +20,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def prepare_workers(spark: SparkSession) -> None:
     """Make the package importable on executors and bound what a Python worker
-    is given at once (lowers ``spark.sql.execution.arrow.maxRecordsPerBatch``)."""
+    is given at once (sets ``spark.sql.execution.arrow.maxBytesPerBatch`` and
+    lowers ``spark.sql.execution.arrow.maxRecordsPerBatch``)."""
     ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BYTES)
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(setting)) <= ARROW_ROWS:
         spark.conf.set(setting, ARROW_ROWS)
