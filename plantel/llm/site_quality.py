@@ -94,7 +94,8 @@ def text_evidence(text: Column, classifier: dict) -> Column:
         weight = lambda text: sum(weights[f] for f in sorted(weights.keys() & features(text)))
         return pd.Series([intercept + weight(t) for t in texts], dtype=float)
 
-    return score(text)
+    # Never null: Spark would otherwise score all texts once more to filter out nulls.
+    return F.coalesce(score(text), F.lit(0.0))
 
 
 def _logit(p: Column) -> Column:

@@ -43,3 +43,10 @@ def test_without_labels_or_documents(spark, documents, labels):
     docs = documents([(1, None), (2, ""), (2, "")]).withColumnRenamed("file", "lang")
     assert Q.classify_documents(docs, labels).count() == 3
     assert Q.classify_documents(docs.limit(0), labels).count() == 0
+
+
+def test_texts_are_scored_once_for_the_verdict(spark):
+    rows, docs = made_up(spark, 60)
+    labels = spark.createDataFrame([(r[0], r[4]) for r in rows], "doc_id bigint, good int")
+    kept = Q.classify_documents(docs, labels).where("keep").select("doc.*")
+    assert kept._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
