@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes (spark, docs, data_dir) and returns what it keeps of ``docs``;
-all but the last return the columns of ``documents``.
+all but the last return the columns of ``documents``. Ids may repeat or be null:
+stages that look at documents together tell rows apart by a number of their own.
 """
 
 from __future__ import annotations
@@ -14,6 +15,13 @@ from plantel.llm.common import read_table, stored
 from plantel.llm.jobs import good_labels
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents as ``doc`` with a unique number ``row``, stored so that each
+    row has the same number whenever it is read."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")),
+                  "numbered-documents")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     judged = site_quality.classify_documents(docs, good_labels(spark, data_dir))
@@ -21,15 +29,21 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that of the least id."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    return docs.join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates, one of the least id; null ids come last."""
+    rows = numbered(docs)
+    classes = near_duplicates.near_duplicate_classes(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    ids = rows.select("row", F.col("doc.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "row"))["row"]
+    kept = classes.select(F.col("doc_id").alias("row"), "class_id").join(ids, "row").groupBy("class_id").agg(first.alias("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that share no ten words in a row with a benchmark item."""
-    found = phrase_index.find_passages(phrase_index.build_index(docs), read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    index = phrase_index.build_index(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    found = phrase_index.find_passages(index, read_table(spark, data_dir, "benchmark"))
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,8 +55,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents of the training mix and how often each is used."""
-    mix = source_mix.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(mix, "doc_id").select(*docs.columns, "copies")
+    rows = numbered(docs)
+    mix = source_mix.mix_sources(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), carried=("row",))
+    return rows.join(mix.where("copies > 0").select("row", "copies"), "row").select("doc.*", "copies")
 
 
 STAGES = [

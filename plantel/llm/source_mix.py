@@ -74,23 +74,24 @@ def fill(lengths: dict[int, int], budget: int) -> dict[int, int]:
 
 
 def mix_sources(documents: DataFrame, share: float = 1.5, repeats: int = 2, weights: tuple[float, ...] = WEIGHTS,
-                seed: int = 7) -> DataFrame:
+                seed: int = 7, carried: tuple[str, ...] = ()) -> DataFrame:
     """How often the mix takes each document.
 
-    ``documents`` has doc_id, source and text; other columns are ignored. The
-    mix has ``share`` times all words. Sources, in order of their names by code
+    ``documents`` has doc_id, source and text; of other columns, those named in
+    ``carried`` are kept, such as a key where doc_id is not unique. The mix has ``share`` times all words. Sources, in order of their names by code
     point with null last, weigh ``weights`` in turn; see :func:`source_targets`.
     A document is taken as often as its source's budget holds all its documents
     whole, and once more if it is among those chosen for the rest: per length,
-    the first ones by a seeded hash of doc_id. No document is taken more than
+    the first ones by a seeded hash of doc_id and text. No document is taken more than
     ``repeats`` times. Sources are listed on the driver, one row each.
 
-    Returns doc_id, source, size, source_size, target, taken (words) and copies.
+    Returns doc_id, source, size, source_size, target, taken (words), copies
+    and the carried columns.
     """
     spark = documents.sparkSession
     sized = stored(documents.select("doc_id", F.col("source").cast("string").alias("source"),
-                                    word_count(F.col("text")).alias("size"))
-                   .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")), "sized-documents")
+                                    word_count(F.col("text")).alias("size"),
+                                    F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), *carried), "sized-documents")
     lengths = stored(sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "length-counts")
     sources = sorted(((r["source"], int(r["words"])) for r in
                       lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("words")).collect()),
@@ -128,4 +129,4 @@ def mix_sources(documents: DataFrame, share: float = 1.5, repeats: int = 2, weig
     return ranked.alias("r").join(quotas.alias("q"), F.col("r.source").eqNullSafe(F.col("q.source"))
                                   & (F.col("r.size") == F.col("q.size")) & (F.col("r.bucket") == F.col("q.bucket"))).select(
         "doc_id", "r.source", "r.size", "source_size", "target", (F.col("r.size") * copies).alias("taken"),
-        copies.alias("copies"))
+        copies.alias("copies"), *carried)
