@@ -3,12 +3,16 @@
 Sources get targets by weight; documents are then chosen so that each source's
 words come as close to its target as its documents allow. Choosing is a subset
 sum over lengths, not documents: documents are counted by exact length, an even
-share of each length is taken, and what remains of the budget is filled exactly
-by a bounded knapsack over the lengths that are left.
+share of all lengths is drawn, and a bounded knapsack then exchanges as few of
+them as it takes to meet the budget.
 """
 
 from __future__ import annotations
 
+import math
+import random
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +21,9 @@ from pyspark.sql.window import Window
 from plantel.llm.common import stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
-# Budgets up to this many words are filled by the knapsack.
-KNAPSACK_WORDS = 4096
+# The knapsack follows sums up to this many words from the budget, or four times
+# the longest document if that is more: all sums there are, in smaller sources.
+KNAPSACK_WORDS = 1 << 21
 RANK_BUCKETS = 1024
 
 
@@ -43,33 +48,62 @@ def source_targets(sizes: list[int], weights: list[float], total: float, repeats
     return targets
 
 
-def fill(lengths: dict[int, int], budget: int) -> dict[int, int]:
+def even_share(lengths: dict[int, int], budget: int, draw: random.Random) -> dict[int, int]:
+    """Documents of each length in proportion to how many there are. One draw
+    rounds all shares: each is right on average, and their words miss the budget
+    by less than the longest document."""
+    total = sum(length * n for length, n in lengths.items())
+    taken, before, at = {}, 0, draw.randrange(total)
+    for length in sorted(lengths):
+        at += lengths[length] * budget
+        taken[length] = at // total - before
+        before = at // total
+    return taken
+
+
+def fill(lengths: dict[int, int], budget: int, seed: int | str = 7) -> dict[int, int]:
     """How many documents of each length to take, at most those there are, so
     that the lengths sum to ``budget`` or the nearest sum below that is found."""
     total = sum(length * n for length, n in lengths.items())
     if budget >= total:
         return dict(lengths)
-    taken = {length: n * budget // total for length, n in lengths.items()}
-    left = budget - sum(length * n for length, n in taken.items())
-    for length in sorted(lengths, reverse=True):
-        if length and left > KNAPSACK_WORDS:
-            more = min(lengths[length] - taken[length], (left - KNAPSACK_WORDS) // length + 1, left // length)
-            taken[length] += more
-            left -= more * length
-    # Reachable sums as the bits of an integer, each count split into powers of two.
-    mask, sums, steps = (1 << left + 1) - 1, 1, []
-    for length in sorted(x for x in lengths if 0 < x <= left):
-        spare, part = min(lengths[length] - taken[length], left // length), 1
-        while spare and not sums >> left & 1:
-            part = min(part, spare)
-            steps.append((length, part, sums))
-            sums |= sums << length * part & mask
-            spare, part = spare - part, 2 * part
-    reached = sums.bit_length() - 1
-    for length, part, before in reversed(steps):
-        if not before >> reached & 1:
-            taken[length] += part
-            reached -= length * part
+    if (unit := math.gcd(*lengths)) > 1:
+        taken = fill({length // unit: n for length, n in lengths.items()}, budget // unit, seed)
+        return {length * unit: n for length, n in taken.items()}
+    draw = random.Random(seed)
+    taken = even_share(lengths, budget, draw)
+    # Exchanges: more or fewer documents of a length, each count split into
+    # powers of two, single documents first.
+    moves = []
+    for length in sorted(x for x in lengths if x):
+        for sign, spare in ((1, lengths[length] - taken[length]), (-1, taken[length])):
+            part = 1
+            while spare:
+                part = min(part, spare)
+                moves.append((part, draw.random(), length, sign * part))
+                spare, part = spare - part, 2 * part
+    # Reachable sums from ``low`` on, as the bits of an integer, and the move that first reached each.
+    reach = max(KNAPSACK_WORDS, 4 * max(lengths))
+    low, high = max(0, budget - reach), min(total, budget + reach)
+    start = sum(length * n for length, n in taken.items()) - low
+    mask, sums, goal = (1 << high - low + 1) - 1, 1 << start, budget - low
+    by, moves = np.full(high - low + 1, -1, dtype=np.int32), sorted(moves)
+    for i, (_, _, length, count) in enumerate(moves):
+        if sums >> goal & 1:
+            break
+        new = (sums << length * count & mask if count > 0 else sums >> -length * count) & ~sums \
+            if abs(length * count) <= high - low else 0
+        if new:
+            sums |= new
+            bits = np.frombuffer(new.to_bytes((high - low) // 8 + 1, "little"), np.uint8)
+            held = np.flatnonzero(bits)
+            byte, bit = np.nonzero(np.unpackbits(bits[held, None], axis=1, bitorder="little"))
+            by[held[byte] * 8 + bit] = i
+    at = (sums & (2 << goal) - 1).bit_length() - 1
+    while at != start:
+        _, _, length, count = moves[by[at]]
+        taken[length] += count
+        at -= length * count
     return taken
 
 
@@ -104,7 +138,8 @@ def mix_sources(documents: DataFrame, share: float = 1.5, repeats: int = 2, weig
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
         size, target = int(rows["source_size"].iloc[0]), float(rows["target"].iloc[0])
         whole = min(int(target // size), repeats) if size else 1
-        chosen = fill(dict(zip(rows["size"].tolist(), rows["n"].tolist())), round(target) - whole * size) \
+        chosen = fill(dict(zip(rows["size"].tolist(), rows["n"].tolist())), round(target) - whole * size,
+                      f"{seed} {rows['source'].iloc[0]}") \
             if whole < repeats and size else {}
         return rows.assign(whole=whole, chosen=[chosen.get(x, 0) for x in rows["size"].tolist()])
 

@@ -22,7 +22,22 @@ def test_fill_reaches_every_reachable_budget():
         taken = fill(lengths, budget)
         total = sum(length * n for length, n in taken.items())
         assert all(0 <= n <= lengths[length] for length, n in taken.items())
-        assert total <= budget and budget - total <= 40
+        assert total == max(s for s in reachable if s <= budget)
+
+
+def test_fill_exchanges_long_documents():
+    assert fill({15_000: 2, 10_000: 3}, 30_000) in ({15_000: 2, 10_000: 0}, {15_000: 0, 10_000: 3})
+
+
+def test_fill_takes_all_lengths_evenly():
+    for lengths in (range(50, 20_050, 10), range(50, 450)):
+        lengths = {length + length % 7: 1 for length in lengths}
+        budget = sum(lengths) * 2 // 5
+        taken = fill(lengths, budget)
+        assert sum(length * n for length, n in taken.items()) == budget
+        ordered = sorted(lengths)
+        for part in (ordered[:len(ordered) // 2], ordered[len(ordered) // 2:]):
+            assert 0.33 < sum(taken[length] for length in part) / len(part) < 0.47
 
 
 def test_mix_meets_targets(spark):
