@@ -3,9 +3,9 @@
 Patterns find credentials that are announced or have a fixed prefix. Their
 values are labelled examples of what credentials look like: from them a
 probabilistic automaton is inferred per kind, by merging the states of a prefix
-tree wherever their futures are statistically alike. Any other long run of
-credential characters is then scored by how likely each format, or ordinary
-text, would write it.
+tree wherever their futures are statistically alike. Any other run of credential
+characters, from the length of the shortest example up, is then scored by how
+likely each format, or ordinary text, would write it.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -24,13 +25,18 @@ from plantel.llm.common import batch_of, packs, prepare_workers, rows_of, stored
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Other runs that may be credentials: 16 characters or more with a digit.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+# Other runs that may be credentials, from the length of the shortest announced value up.
+LEAST_VALUE = 6
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")
+JOINERS = "+/_.=-"
+# Runs of this length are scored by every format, also by those of longer examples.
+LONG_RUN = 16
 DIGIT = re.compile(r"[0-9]")
 KINDS = ("assign", "access", "hex", "format")
 # Examples per kind that an automaton is inferred from, those of lowest hash.
 EXAMPLES = 400
-OTHER = "other"
+# Ordinary runs: long ones with a digit, and all others, which are mostly words.
+OTHER, WORD = "other", "word"
 # Bits by which a format must explain a run better than ordinary text does.
 MARGIN_BITS = 12.0
 UNSEEN = 1e-3
@@ -48,11 +54,24 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, int]]:
     return sorted(found)
 
 
-def candidate_spans(text: str, taken: list[tuple[int, int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Runs of credential characters that touch no pattern match."""
-    for m in CANDIDATE.finditer(text):
-        if DIGIT.search(text, m.start(), m.end()) and all(m.end() <= s or e <= m.start() for s, _, e, _ in taken):
-            yield m.start(), m.end()
+def candidate_spans(text: str, taken: list[tuple[int, int, int, int]], least: int = LEAST_VALUE) -> Iterator[tuple[int, int]]:
+    """Runs of at least ``least`` credential characters outside the pattern
+    matches. What a match leaves of a run on either side counts as a run,
+    without the character that joins the two."""
+    at = 0
+    for start, end in [*((s, e) for s, _, e, _ in taken), (len(text), len(text))]:
+        for m in CANDIDATE.finditer(text, at, max(at, start)):
+            first, last = m.span()
+            first += 0 < at == first and text[first] in JOINERS
+            last -= last == start < len(text) and text[last - 1] in JOINERS
+            if last - first >= least:
+                yield first, last
+        at = max(at, end)
+
+
+def ordinary_kind(value: str) -> str:
+    """Which ordinary runs a run is compared with."""
+    return OTHER if len(value) >= LONG_RUN and DIGIT.search(value) else WORD
 
 
 def _symbol(c: str) -> tuple[str, float]:
@@ -151,18 +170,22 @@ class FormatAutomaton:
 
 
 class Formats:
-    """Automata by kind and one of ordinary runs."""
+    """Automata by kind and those of ordinary runs."""
 
     def __init__(self, examples: dict[str, list[str]]):
-        self.kinds = {k: FormatAutomaton(v) for k, v in examples.items() if v and k != OTHER}
-        self.ordinary = FormatAutomaton(examples[OTHER]) if len(examples.get(OTHER, ())) >= LEAST_ORDINARY else None
+        self.kinds = {k: FormatAutomaton(v) for k, v in examples.items() if v and k not in (OTHER, WORD)}
+        self.shortest = {k: min(LONG_RUN, *map(len, examples[k])) for k in self.kinds}
+        self.least = min(self.shortest.values(), default=LONG_RUN)
+        self.ordinary = {k: FormatAutomaton(examples[k]) for k in (OTHER, WORD) if len(examples.get(k, ())) >= LEAST_ORDINARY}
 
+    @lru_cache(maxsize=1 << 16)
     def is_secret(self, value: str) -> bool:
         """Is some format as likely to write the value as its own examples, and
         clearly likelier than ordinary text?"""
-        plain = self.ordinary.bits(value) if self.ordinary else 6.0 * len(value)
-        return any((bits := f.bits(value)) + MARGIN_BITS <= plain and -bits / len(value) >= f.least_bits
-                   for f in self.kinds.values())
+        ordinary = self.ordinary.get(ordinary_kind(value))
+        plain = ordinary.bits(value) if ordinary else 6.0 * len(value)
+        return any(len(value) >= self.shortest[k] and (bits := f.bits(value)) + MARGIN_BITS <= plain
+                   and -bits / len(value) >= f.least_bits for k, f in self.kinds.items())
 
 
 def learn_formats(documents: DataFrame, examples: int = EXAMPLES) -> Formats:
@@ -176,19 +199,24 @@ def learn_formats(documents: DataFrame, examples: int = EXAMPLES) -> Formats:
             for (text,) in rows:
                 spans = pattern_spans(text or "")
                 found |= dict.fromkeys((KINDS[kind], text[value:end]) for _, kind, end, value in spans)
-                found |= dict.fromkeys((OTHER, text[s:e]) for s, e in candidate_spans(text or "", spans))
+                runs = {text[s:e] for s, e in candidate_spans(text or "", spans)}
+                found |= dict.fromkeys((ordinary_kind(run), run) for run in runs)
             yield batch_of(EXAMPLE, list(found))
 
     values = stored(documents.select("text").mapInArrow(run, "kind string, value string").distinct(), "credentials")
     chosen = {kind: [r[0] for r in values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value")
                      .limit(examples).select("value").collect()] for kind in (*KINDS[:3], OTHER)}
+    # Words only as long as those that will be scored.
+    least = Formats(chosen).least
+    chosen[WORD] = [r[0] for r in values.where((F.col("kind") == WORD) & (F.length("value") >= least))
+                    .orderBy(F.xxhash64("value"), "value").limit(examples).select("value").collect()]
     return Formats(chosen)
 
 
 def secret_spans(text: str, formats: Formats) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every secret, by start and then kind."""
     known = pattern_spans(text)
-    learnt = [(s, 3, e) for s, e in candidate_spans(text, known) if formats.is_secret(text[s:e])]
+    learnt = [(s, 3, e) for s, e in candidate_spans(text, known, formats.least) if formats.is_secret(text[s:e])]
     return sorted([(s, kind, e) for s, kind, e, _ in known] + learnt)
 
 

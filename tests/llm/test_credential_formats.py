@@ -60,6 +60,25 @@ def test_column_keeps_patterns_and_adds_formats(documents):
     assert clean[600] == "see [SECRET] there" and clean[500] is None
 
 
+def test_short_values_and_rests_of_runs_are_scored():
+    # Passwords, keys and words made up for this test.
+    rng = random.Random(5)
+    some = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    mixed = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    words = [some("aeioulnrst", rng.randrange(8, 14)) for _ in range(400)]
+    short = S.Formats({"assign": [some(mixed + "0123456789", 10) for _ in range(300)], S.WORD: words[:300]})
+    secrets = [some(mixed, 10) for _ in range(50)]
+    found = lambda text, formats: [text[s:e] for s, kind, e in S.secret_spans(text, formats) if kind == 3]
+    assert len(found(" ".join(secrets), short)) >= 45
+    assert found(" ".join(words[300:]), short) == []
+
+    files = [f"{a}/{b}-{rng.randrange(99)}.txt" for a, b in zip(words, words[1:])]
+    long = S.Formats({"assign": [some(mixed + "0123456789", 40) for _ in range(300)], S.WORD: words[:300], S.OTHER: files})
+    access, key = "AKIA" + some(LETTERS, 16), some(mixed + "0123456789", 40)
+    assert found(f"use {access}/{key} here", long) == [key]
+    assert found(f"use {key}/{access} here", long) == [key]
+
+
 def test_nothing_to_learn_from(documents):
     formats = S.learn_formats(documents([]))
     assert not formats.is_secret("0123456789abcdef0")
