@@ -59,10 +59,10 @@ def _parents(nodes: DataFrame, width: int | None) -> DataFrame:
 
 
 def _differing(nodes: DataFrame, n_replicas: int) -> DataFrame:
-    """Places whose digests are not the same in all replicas."""
-    return (nodes.groupBy("file", "offset").agg(F.count(F.lit(1)).alias("held"), F.min("digest").alias("low"),
-                                                F.max("digest").alias("high"))
-            .where((F.col("held") != n_replicas) | (F.col("low") != F.col("high"))).select("file", "offset"))
+    """Places that not all replicas hold once, with the same digest."""
+    return (nodes.groupBy("file", "offset").agg(F.count(F.lit(1)).alias("held"), F.size(F.collect_set(F.struct("replica"))).alias("holders"),
+                                                F.min("digest").alias("low"), F.max("digest").alias("high"))
+            .where((F.col("held") != n_replicas) | (F.col("holders") != n_replicas) | (F.col("low") != F.col("high"))).select("file", "offset"))
 
 
 def audit(replicas: DataFrame, n_replicas: int) -> DataFrame:

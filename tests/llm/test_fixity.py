@@ -30,3 +30,9 @@ def test_odd_rows(spark):
                                   "replica string, file bigint, offset bigint, record_id bigint, record string, at int")
     assert [r.record_id for r in X.audit(table, 2).collect()] == [3]
     assert X.audit(table.limit(0), 2).count() == 0
+
+
+def test_record_twice_in_one_copy_does_not_stand_for_the_other(spark):
+    rows = [("a", 0, 0, 1, "x"), ("a", 0, 0, 1, "x"), ("a", 0, 9, 2, "y"), ("b", 0, 9, 2, "y")]
+    table = spark.createDataFrame(rows, "replica string, file bigint, offset bigint, record_id bigint, record string")
+    assert [(r.record_id, r.held_by) for r in X.audit(table, 2).collect()] == [(1, ["a", "a"])]
