@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantel.llm import (credential_formats, near_duplicates, nearest_vectors, phrase_index, repeated_text,
-                         site_quality, source_mix, token_counts)
+                         shingle_join, site_quality, source_mix, token_counts)
 from plantel.llm.common import prepare_workers, read_table
 
 CONTEXT_TOKENS = 2048
@@ -41,6 +41,11 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"), threshold=0.8)
 
 
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents connected by sets of five-word shingles that are 80% alike."""
+    return shingle_join.shingle_components(read_table(spark, data_dir, "documents"), percent=80)
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document and whether they exceed a context window."""
     tokens = token_counts.token_count(F.col("text"), vocabulary("word_bpe_49k.json"))
