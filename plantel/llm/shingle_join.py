@@ -23,23 +23,50 @@ import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from plantel.llm.common import batch_of, packs, prepare_workers, rows_of, stored
-from plantel.llm.near_duplicates import connected, shingle_hashes
+from plantel.llm.near_duplicates import connected
 
+SHINGLE_WORDS = 5
 PACK_BYTES = 1_500_000
-# Cells in which shingles are counted: 16 MB in every Python worker.
-CELL_BITS = 22
-BLOCKS = 64
+# Words whose hashes a task remembers.
+KNOWN_WORDS = 300_000
+# Cells in which shingles are counted: 4 MB in every Python worker.
+CELL_BITS = 20
+BLOCKS = 16
 FRAGMENTS = 8
 
 SETS = pa.schema([("doc_id", pa.int64()), ("key", pa.binary()), ("n", pa.int64()), ("first", pa.list_(pa.int64()))])
 PIECES = pa.schema([("node", pa.int64()), ("fragment", pa.int32()), ("shingles", pa.list_(pa.int64()))])
+FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, i, 2**64)) for i in range(SHINGLE_WORDS)]
 
 
-def shingle_set(text: bytes | None) -> np.ndarray:
-    """Distinct 64-bit hashes of the runs of five words, or of all words if they are fewer."""
-    return np.unique(shingle_hashes((text or b"").lower().split()))
+class WordHashes(dict):
+    """64-bit hashes of words, remembered as most words return."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        self[word] = value = xxh64_intdigest(word)
+        return value
+
+
+def shingle_set(text: bytes | None, hashes: WordHashes) -> np.ndarray:
+    """Distinct 64-bit hashes of the runs of five words, or of all words if they
+    are fewer, in ascending order."""
+    words = (text or b"").lower().split()
+    if not words:
+        return np.zeros(0, dtype=np.uint64)
+    each = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    n = max(1, len(each) - SHINGLE_WORDS + 1)
+    out = np.full(n, len(each) if n == 1 else SHINGLE_WORDS, dtype=np.uint64)
+    for i, factor in enumerate(FACTORS[:len(each)]):
+        out += each[i:i + n] * factor
+    out = (out ^ (out >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    out ^= out >> np.uint64(32)
+    out.sort()
+    return out[np.append(True, out[1:] != out[:-1])]
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
@@ -48,8 +75,9 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
     """Rows in packs, with the text (the last column) replaced by its set."""
+    hashes = WordHashes()
     for rows in packs(rows_of(batches), lambda r: len(r[-1] or b"") + 64, PACK_BYTES):
-        yield [(*r[:-1], shingle_set(r[-1])) for r in rows]
+        yield [(*r[:-1], shingle_set(r[-1], hashes)) for r in rows]
 
 
 def global_order(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -87,8 +115,8 @@ def _ordered(shingles: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _signed(documents: DataFrame, order: Broadcast, percent: int) -> DataFrame:
-    """doc_id, key (a digest of the set), n (its size) and the first shingles, of
-    which any set at least ``percent`` similar shares one."""
+    """doc_id, key (a digest of the set), n (its size), the first shingles, of which
+    any set at least ``percent`` similar shares one, and a number as ``node``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, _ = order.value
         for rows in _sets(batches):
@@ -98,7 +126,8 @@ def _signed(documents: DataFrame, order: Broadcast, percent: int) -> DataFrame:
                 for doc_id, s in rows])
 
     return (documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
-            .mapInArrow(run, "doc_id bigint, key binary, n bigint, first array<bigint>"))
+            .mapInArrow(run, "doc_id bigint, key binary, n bigint, first array<bigint>")
+            .withColumn("node", F.monotonically_increasing_id()))
 
 
 def _pieces(documents: DataFrame, wanted: DataFrame, order: Broadcast) -> DataFrame:
@@ -117,50 +146,53 @@ def _pieces(documents: DataFrame, wanted: DataFrame, order: Broadcast) -> DataFr
 
     texts = documents.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("binary"))
     return (texts.join(wanted, texts["id"].eqNullSafe(wanted["doc_id"])).select("node", "key", "text")
-            .mapInArrow(run, "node bigint, fragment int, shingles array<bigint>").dropDuplicates(["node", "fragment"]))
+            .mapInArrow(run, "node bigint, fragment int, shingles array<bigint>"))
 
 
-def _similar(pairs: DataFrame, pieces: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, order: Broadcast, percent: int) -> DataFrame:
     """The pairs (a, b, total: the sum of their sizes) that are similar enough."""
+    pairs = stored(pairs, "shingle-pairs")
+    wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
+    pieces = stored(_pieces(documents, wanted, order), "shingle-pieces")
     side = lambda name: pieces.select(F.col("node").alias(name), "fragment", F.col("shingles").alias(f"of_{name}"))
-    overlap = F.sum(F.size(F.array_intersect("of_a", "of_b")))
-    return (pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"]).groupBy("a", "b", "total")
-            .agg(overlap.alias("shared")).where((100 + percent) * F.col("shared") >= percent * F.col("total"))
-            .select("a", "b"))
-
-
-def _fit(percent: int) -> F.Column:
-    """Whether the sizes n and other_n allow the similarity."""
-    return 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
+    # A repeated row has its pieces more than once.
+    within = F.max(F.size(F.array_intersect("of_a", "of_b"))).alias("shared")
+    return stored(pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"])
+                  .groupBy("a", "b", "total", "fragment").agg(within)
+                  .groupBy("a", "b", "total").agg(F.sum("shared").alias("shared"))
+                  .where((100 + percent) * F.col("shared") >= percent * F.col("total")).select("a", "b"), "shingle-links")
+
+
+def _possible(met: DataFrame, percent: int) -> DataFrame:
+    """Of nodes that meet in first shingles (node, other, their sizes n and the
+    places at), the pairs that can be similar by what they share of these."""
+    met = met.where(100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
+    pairs = met.groupBy("node", "other", "n", "other_n").agg(
+        F.count(F.lit(1)).alias("common"), F.max("at").alias("at"), F.max("other_at").alias("other_at"))
+    # What follows the last common place can add no more than the shorter rest.
+    most = F.col("common") + F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at")) - 1
+    total = F.col("n") + F.col("other_n")
+    return pairs.where((100 + percent) * most >= percent * total).select("node", "other", "common", total.alias("total"))
 
 
 def _leading_pairs(shared: DataFrame, percent: int) -> DataFrame:
     """Each node with the leader that it shares most first shingles with."""
     known = shared.groupBy("node").agg(F.sum("holders").alias("known"))
-    leaders = (shared.join(known, "node").groupBy("shingle")
-               .agg(F.max(F.struct("known", F.col("node").alias("leader"), F.col("n").alias("other_n"))).alias("l")))
-    met = shared.join(leaders.select("shingle", "l.*"), "shingle").where((F.col("node") != F.col("leader")) & _fit(percent))
-    best = (met.groupBy("node", "n", "leader", "other_n").agg(F.count(F.lit(1)).alias("common"))
-            .groupBy("node", "n").agg(F.max(F.struct("common", "leader", "other_n")).alias("l")))
-    return best.select(F.least("node", "l.leader").alias("a"), F.greatest("node", "l.leader").alias("b"),
-                       (F.col("n") + F.col("l.other_n")).alias("total")).distinct()
+    leader = F.struct("known", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("at").alias("other_at"))
+    leaders = shared.join(known, "node").groupBy("shingle").agg(F.max(leader).alias("leader")).select("shingle", "leader.*")
+    met = shared.join(leaders, "shingle").where("node != other")
+    best = _possible(met, percent).groupBy("node").agg(F.max(F.struct("common", "other", "total")).alias("l"))
+    return best.select(F.least("node", "l.other").alias("a"), F.greatest("node", "l.other").alias("b"), "l.total").distinct()
 
 
 def _pairs_between(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs of nodes of different ``groups`` (node, root) that can be similar
-    by what they share of their first shingles."""
+    """All pairs of nodes of different ``groups`` (node, root) that can be similar."""
     rooted = shared.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     one = rooted.join(split.select("shingle"), "shingle").select("shingle", "node", "n", "at", "root")
-    other = one.toDF("shingle", "other", "other_n", "other_at", "other_root")
-    met = (one.join(other, "shingle").where((F.col("node") < F.col("other")) & (F.col("root") != F.col("other_root")) & _fit(percent))
-           .groupBy("node", "other", "n", "other_n")
-           .agg(F.count(F.lit(1)).alias("common"), F.max("at").alias("at"), F.max("other_at").alias("other_at")))
-    total = F.col("n") + F.col("other_n")
-    # What follows the last common place can add no more than the shorter rest.
-    most = F.col("common") + F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at")) - 1
-    return met.where((100 + percent) * most >= percent * total).select(
-        F.col("node").alias("a"), F.col("other").alias("b"), total.alias("total"))
+    met = one.join(one.toDF("shingle", "other", "other_n", "other_at", "other_root"), "shingle")
+    return _possible(met.where("node < other and root != other_root"), percent).select(
+        F.col("node").alias("a"), F.col("other").alias("b"), "total")
 
 
 def shingle_components(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -177,22 +209,20 @@ def shingle_components(documents: DataFrame, percent: int = 80) -> DataFrame:
     prepare_workers(spark)
     order = spark.sparkContext.broadcast(global_order(documents))
     signed = stored(_signed(documents, order, percent), "shingle-sets")
-    nodes = stored(signed.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"),
-                                                            F.first("first").alias("first"))
-                   .withColumn("node", F.monotonically_increasing_id()), "distinct-shingle-sets")
-    first = nodes.select("node", "n", F.posexplode("first").alias("at", "shingle"))
+    # One row stands for all that have the same set.
+    nodes = stored(signed.where("n > 0").groupBy("key").agg(F.min("node").alias("node"), F.min("doc_id").alias("doc_id")),
+                   "distinct-shingle-sets")
+    first = signed.join(nodes.select("node"), "node", "left_semi").select("node", F.posexplode("first").alias("at", "shingle"))
     holders = first.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    shared = stored(first.join(holders, "shingle"), "shared-shingles")
-    wanted = nodes.join(shared.select("node").distinct(), "node", "left_semi").select("node", "doc_id", "key")
-    pieces = stored(_pieces(documents, wanted, order), "shingle-pieces")
+    shared = stored(first.join(holders, "shingle").join(signed.select("node", "n"), "node"), "shared-shingles")
 
-    links = stored(_similar(_leading_pairs(shared, percent), pieces, percent), "shingle-links")
+    links = _links(_leading_pairs(shared, percent), documents, nodes, order, percent)
     groups = connected(links)
-    more = stored(_similar(_pairs_between(shared, groups, percent), pieces, percent), "shingle-links")
+    more = _links(_pairs_between(shared, groups, percent), documents, nodes, order, percent)
     if not more.isEmpty():
         groups = connected(links.union(more))
 
-    placed = (signed.join(nodes.select("key", "node"), "key", "left").join(groups, "node", "left")
+    placed = (signed.drop("node").join(nodes.select("key", "node"), "key", "left").join(groups, "node", "left")
               .select("doc_id", "n", F.coalesce("root", "node").alias("root")))
     least = (nodes.select("node", "doc_id").join(groups, "node", "left").groupBy(F.coalesce("root", "node").alias("root"))
              .agg(F.min("doc_id").alias("component_id")))
