@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,8 @@ from plantel.session import new_output_dir, ship_package
 # a longer text comes alone.
 ARROW_ROWS, ARROW_BYTES = 1000, 8 << 20
 
+_folders: ContextVar[list[str]] = ContextVar("folders", default=[])
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -33,10 +37,28 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to a new folder under the cluster's shared folder and
     read back: later steps neither recompute it nor depend on any executor."""
     path = new_output_dir(df.sparkSession, label)
+    _folders.get().append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def folders_of_stored() -> Iterator[list[str]]:
+    """The folders that :func:`stored` writes in this context, in order."""
+    token = _folders.set([])
+    try:
+        yield _folders.get()
+    finally:
+        _folders.reset(token)
+
+
+def delete_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Delete folders from :func:`folders_of_stored` that nothing reads any more."""
+    for folder in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def packs(rows: Iterable[tuple], size_of, limit: int) -> Iterator[list[tuple]]:
     """Consecutive rows in lists of about ``limit`` size units, one row at
     least, so that arrays built per list stay small whatever a batch holds."""

@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -39,6 +38,8 @@ EXAMPLES = 400
 OTHER, WORD = "other", "word"
 # Bits by which a format must explain a run better than ordinary text does.
 MARGIN_BITS = 12.0
+# Verdicts that a task remembers, and the longest value that has one.
+REMEMBERED, REMEMBERED_LENGTH = 1 << 16, 64
 UNSEEN = 1e-3
 # With fewer ordinary runs than this, all their characters count as equally likely.
 LEAST_ORDINARY = 50
@@ -177,11 +178,21 @@ class Formats:
         self.shortest = {k: min(LONG_RUN, *map(len, examples[k])) for k in self.kinds}
         self.least = min(self.shortest.values(), default=LONG_RUN)
         self.ordinary = {k: FormatAutomaton(examples[k]) for k in (OTHER, WORD) if len(examples.get(k, ())) >= LEAST_ORDINARY}
+        self.judged: dict[str, bool] = {}
 
-    @lru_cache(maxsize=1 << 16)
     def is_secret(self, value: str) -> bool:
         """Is some format as likely to write the value as its own examples, and
-        clearly likelier than ordinary text?"""
+        clearly likelier than ordinary text? Verdicts on short values are
+        remembered, as most of them return."""
+        if len(value) > REMEMBERED_LENGTH:
+            return self._is_secret(value)
+        if value not in self.judged:
+            if len(self.judged) >= REMEMBERED:
+                self.judged.clear()
+            self.judged[value] = self._is_secret(value)
+        return self.judged[value]
+
+    def _is_secret(self, value: str) -> bool:
         ordinary = self.ordinary.get(ordinary_kind(value))
         plain = ordinary.bits(value) if ordinary else 6.0 * len(value)
         return any(len(value) >= self.shortest[k] and (bits := f.bits(value)) + MARGIN_BITS <= plain

@@ -1,5 +1,7 @@
+import os
+
 import corpus_pipeline
-from plantel.llm.common import stored
+from plantel.llm.common import folders_of_stored, stored
 from pyspark.sql import functions as F
 
 
@@ -36,3 +38,20 @@ def test_equal_and_null_ids_are_told_apart(spark, tmp_path):
 
     mix = corpus_pipeline.mix_by_source(spark, docs, "").collect()
     assert len(mix) == len(rows) and sum(r.copies for r in mix) == len(rows) * 3 // 2
+
+
+def test_mix_replaces_a_column_named_copies(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", "old"), (2, "c d", "y", "old")],
+                                 "doc_id bigint, text string, source string, Copies string")
+    mix = corpus_pipeline.mix_by_source(spark, docs, "")
+    assert mix.columns == ["doc_id", "text", "source", "copies"] and mix.dtypes[-1][1] != "string"
+    assert corpus_pipeline.mix_by_source(spark, docs.where("false"), "").count() == 0
+
+
+def test_run_leaves_one_table(spark, sf0001):
+    with folders_of_stored() as folders:
+        found = [f.rsplit("/", 1)[0] for f in corpus_pipeline.run(spark, sf0001).inputFiles()]
+    assert folders == []
+    here = os.path.dirname(found[0].removeprefix("file:"))
+    names = [name.replace(" ", "-") for name, _ in corpus_pipeline.STAGES]
+    assert not [f for f in os.listdir(here) if f.startswith(names[0])]
