@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantel.llm import credential_formats, near_duplicates, phrase_index, site_quality, source_mix
-from plantel.llm.common import read_table, stored
+from plantel.llm.common import delete_folders, folders_of_stored, read_table, stored
 from plantel.llm.jobs import good_labels
 
 
@@ -54,10 +54,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents of the training mix and how often each is used."""
+    """The documents of the training mix and how often each is used, as ``copies``
+    (in place of a column of that name)."""
     rows = numbered(docs)
     mix = source_mix.mix_sources(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), carried=("row",))
-    return rows.join(mix.where("copies > 0").select("row", "copies"), "row").select("doc.*", "copies")
+    used = mix.where("copies > 0").select("row", "copies")
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() != "copies"]
+    return rows.join(used, "row").select(*kept, "copies")
 
 
 STAGES = [
@@ -70,8 +73,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each writes its result for the next."""
-    docs = read_table(spark, data_dir, "documents")
+    """Apply all stages to the documents; each writes its result for the next. What
+    a stage stored on the way, and what it read, is deleted once its result is written."""
+    docs, read = read_table(spark, data_dir, "documents"), []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        with folders_of_stored() as folders:
+            docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        *done, result = folders
+        delete_folders(spark, read + done)
+        read = [result]
     return docs
