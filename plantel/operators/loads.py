@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantel.functions.text import name_key
+from plantel.operators.identity import person_of
 from plantel.operators.joins import bounded_broadcast
 from plantel.operators.merge import KEEP_UNLESS_POSITIVE, TARGET_ONLY, upsert
 from plantel.operators.warehouse import fresh_id
@@ -31,13 +32,13 @@ def _nonzero(c: Column) -> Column:
     return F.when(F.coalesce(c, F.lit(0)) != 0, c)
 
 
-def dedup_batch_rows(batches: DataFrame) -> DataFrame:
-    """One row per batch and name: exact copies count once, and a name still
-    repeated keeps the row with the smallest link (then the smallest row)."""
-    others = [c for c in batches.columns if c not in ("batch_id", "name", "link")]
+def dedup_batch_rows(batches: DataFrame, by: Sequence[str] = ("batch_id", "name")) -> DataFrame:
+    """One row per batch and name (or other columns ``by``): exact copies count
+    once, and a name still repeated keeps the row with the smallest link (then the
+    smallest row)."""
+    others = [c for c in batches.columns if c not in (*by, "link")]
     best = F.min(F.struct("link", *others)).alias("r")
-    return (batches.groupBy("batch_id", "name").agg(best)
-            .select("batch_id", "name", "r.link", *[F.col(f"r.{c}") for c in others]))
+    return batches.groupBy(*by).agg(best).select(*by, "r.link", *[F.col(f"r.{c}") for c in others])
 
 
 def fold_by_key(rows: DataFrame, key: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
@@ -97,12 +98,27 @@ def resolve_season_ids(rows: DataFrame, seasons: DataFrame) -> DataFrame:
 
 
 def keyed_batch_rows(batches: DataFrame, clubs: DataFrame, players: DataFrame,
-                     seasons: DataFrame) -> DataFrame:
-    """Deduplicated batch rows with ``player_id, club_id, season_id``."""
-    rows = dedup_batch_rows(batches)
-    rows = resolve_season_ids(rows, seasons)
-    rows = resolve_club_ids(rows, clubs)
-    return resolve_player_ids(rows, players)
+                     seasons: DataFrame, identities: DataFrame | None = None) -> DataFrame:
+    """Batch rows of known seasons with ``player_id, club_id, season_id``, one per
+    batch, season and player.
+
+    Players are told apart by name, or, with ``identities`` (person, player_id; see
+    :func:`plantel.operators.identity.identity_map`), by the person that the row
+    links to, so that namesakes stay apart."""
+    rows = resolve_season_ids(batches, seasons).where(F.col("season_id").isNotNull())
+    each = ["batch_id", "season"]
+    if identities is None:
+        return resolve_player_ids(resolve_club_ids(dedup_batch_rows(rows, [*each, "name"]), clubs), players)
+    rows = dedup_batch_rows(rows.withColumn("person", person_of(F.col("link"))), [*each, "person"])
+    return resolve_club_ids(rows, clubs).join(identities.select("person", "player_id"), "person").drop("person")
+
+
+def batch_log(batches: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Per batch and season label: its rows, and whether it is ``pending``, as the
+    season dimension lacks the season."""
+    return (batches.groupBy("batch_id", "season").agg(F.count(F.lit(1)).alias("rows"))
+            .join(bounded_broadcast(seasons), "season", "left")
+            .select("batch_id", "season", "rows", F.col("season_id").isNull().alias("pending")))
 
 
 def fold_into_facts(facts: DataFrame, keyed: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,19 @@ def read_snapshot(spark, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def write_version(df: DataFrame, folder: str) -> None:
+    """Add a finished version of a small table to ``folder``, beside earlier ones."""
+    write_snapshot(df, f"{folder}/{time.time_ns():020d}")
+
+
+def last_version(spark, folder: str) -> DataFrame | None:
+    """The last version that :func:`write_version` finished in ``folder``, if any."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    versions = sorted(f.getPath().getParent().toString() for f in found or [])
+    return spark.read.parquet(versions[-1]) if versions else None
+
+
 # ------------------------------------------------------------------ keys
 
 

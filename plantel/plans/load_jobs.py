@@ -13,9 +13,10 @@ from pyspark.sql import types as T
 from plantel.functions.numeric import nan_to_null
 from plantel.functions.text import name_key
 from plantel.operators import loads as L
+from plantel.operators.identity import identity_map
 from plantel.operators.joins import bounded_broadcast
-from plantel.operators.warehouse import (check_fresh_ids, read_snapshot, write_fact_table,
-                                         write_snapshot)
+from plantel.operators.warehouse import (check_fresh_ids, last_version, read_snapshot, write_fact_table,
+                                         write_snapshot, write_version)
 from plantel.session import new_output_dir
 from plantel.sources.tables import (FACT_KEY, FACT_MEASURE_COLUMNS, PLAYER_ATTRIBUTE_COLUMNS, RECORD,
                                     RECORD_BATCHES, RECORD_COLUMNS, read_table)
@@ -143,10 +144,10 @@ _BATCH_ORDER = ", ".join(["link NULLS FIRST"] + [f"{c} NULLS FIRST" for c in _OT
 _FRESH_SQL = "('0x' || substr(sha256({c}), 1, 15))::BIGINT"
 
 
-def _dedup_cte(where: str = "TRUE") -> str:
+def _dedup_cte(where: str = "TRUE", by: str = "batch_id, name") -> str:
     return f"""
 bd AS (SELECT DISTINCT * FROM record_batches WHERE {where}),
-br AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, name ORDER BY {_BATCH_ORDER}) AS rn FROM bd)
+br AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {by} ORDER BY {_BATCH_ORDER}) AS rn FROM bd)
        WHERE rn = 1)"""
 
 
@@ -184,7 +185,7 @@ FROM st WHERE st.name NOT IN (SELECT name FROM known_players)
 
 
 def _keyed_cte(where: str) -> str:
-    return _dedup_cte(where) + f""",
+    return _dedup_cte(where, "batch_id, season, name") + f""",
 kb AS (SELECT sd.season_id,
               coalesce((SELECT min(c.club_ord) FROM club_directory c WHERE c.club = br.club), {_FRESH_SQL.format(c='br.club')})
                 AS club_id,
@@ -218,7 +219,7 @@ FACT_UPSERT_SQL = "WITH " + _keyed_cte(
 inc AS (SELECT *, batch_id AS last_batch_id FROM kb)
 """ + _merge_sql("inc")
 
-INCREMENTAL_BATCH_LOADS_SQL = "WITH " + _keyed_cte("TRUE") + f""",
+_FOLDED_SQL = "WITH " + _keyed_cte("TRUE") + f""",
 ko AS (SELECT *, row_number() OVER (PARTITION BY player_id, club_id, season_id ORDER BY batch_id DESC) AS lr,
               row_number() OVER (PARTITION BY player_id, club_id, season_id ORDER BY batch_id) AS fr FROM kb),
 ks AS (SELECT player_id, club_id, season_id, max(batch_id) AS last_batch_id,
@@ -227,7 +228,11 @@ ks AS (SELECT player_id, club_id, season_id, max(batch_id) AS last_batch_id,
        FROM ko GROUP BY 1, 2, 3),
 inc AS (SELECT {", ".join("ko." + c for c in FACT_KEY + _MEASURES)}, coalesce(ks.ls, ks.fs) AS salary_eur, ks.last_batch_id
         FROM ko JOIN ks USING (player_id, club_id, season_id) WHERE ko.lr = 1)
-""" + _merge_sql("inc", ", last_batch_id")
+"""
+
+INCREMENTAL_BATCH_LOADS_SQL = _FOLDED_SQL + _merge_sql("inc")
+# The same with the batch that last wrote each row.
+TRACKED_BATCH_LOADS_SQL = _FOLDED_SQL + _merge_sql("inc", ", last_batch_id")
 
 
 def player_dimension_upsert(spark: SparkSession, data_dir: str,
@@ -261,6 +266,14 @@ def first_loadable_batch(spark: SparkSession, data_dir: str) -> int:
     return int(row["b"])
 
 
+def check_new_keys(keyed: DataFrame, clubs: DataFrame, players: DataFrame) -> None:
+    """Fail if the id made for a new player or club is that of a known one or of another new one."""
+    for id_col, name_col, known in (("player_id", "name", players),
+                                    ("club_id", "club", clubs.withColumnRenamed("club_ord", "club_id"))):
+        new = keyed.select(id_col, name_col).join(bounded_broadcast(known.select(name_col)), name_col, "left_anti")
+        check_fresh_ids(new, known, id_col, name_col)
+
+
 def upsert_batch_into_facts(facts: DataFrame, batch: DataFrame, clubs: DataFrame,
                             players: DataFrame, seasons: DataFrame) -> DataFrame:
     """The fact table after upserting one (or more, in order) record batches.
@@ -280,31 +293,58 @@ def fact_upsert(spark: SparkSession, data_dir: str, batch_id: int | None = None,
     batch = _batches(spark, data_dir, [batch_id])
     seasons = _t(spark, data_dir, "season_dim")
     _check_season(batch, seasons, batch_id)
-    facts = _t(spark, data_dir, "season_facts")
-    new = upsert_batch_into_facts(facts, batch, _t(spark, data_dir, "club_directory"),
-                                  _t(spark, data_dir, "known_players"), seasons)
+    facts, clubs, players = (_t(spark, data_dir, t) for t in ("season_facts", "club_directory", "known_players"))
+    check_new_keys(L.keyed_batch_rows(batch, clubs, players, seasons), clubs, players)
+    new = upsert_batch_into_facts(facts, batch, clubs, players, seasons)
     out = output_dir or new_output_dir(spark, "facts")
     write_fact_table(new, out)
     return read_snapshot(spark, out, new.schema)
 
 
-def incremental_batch_loads(spark: SparkSession, data_dir: str,
-                            output_dir: str | None = None) -> DataFrame:
-    """Apply every pending record batch whose season is known to the fact
-    table, in batch order, as keyed upserts keeping stored salaries against
-    0 or NULL, in one pass; batches of unknown seasons are left pending.
-    Writes the fact table and returns it with ``last_batch_id``."""
-    seasons = _t(spark, data_dir, "season_dim")
-    facts = _t(spark, data_dir, "season_facts")
-    keyed = L.keyed_batch_rows(_t(spark, data_dir, "record_batches"),
-                               _t(spark, data_dir, "club_directory"),
-                               _t(spark, data_dir, "known_players"), seasons)
-    new = L.fold_into_touched_seasons(facts, keyed, seasons)
+def incremental_batch_loads(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                            log_dir: str | None = None, identities: DataFrame | None = None) -> DataFrame:
+    """Apply every pending record batch to the fact table, in batch order, as keyed
+    upserts keeping stored salaries against 0 or NULL, in one pass. Writes the fact
+    table to ``output_dir`` and returns it.
+
+    Rows whose season the warehouse does not know change nothing and stay pending. The
+    log in ``log_dir`` lists all batches by season and which are pending (see
+    :func:`pending_batches`); a later run with the same log leaves out what has loaded.
+    Players are told apart by name, or by ``identities`` (:func:`player_identity_map`)."""
+    facts, clubs, players, seasons, batches = (_t(spark, data_dir, t) for t in (
+        "season_facts", "club_directory", "known_players", "season_dim", "record_batches"))
+    log_dir = log_dir or new_output_dir(spark, "batch-log")
+    log = last_version(spark, log_dir)
+    waiting = batches if log is None else batches.join(
+        bounded_broadcast(log.where("not pending").select("batch_id", "season")), ["batch_id", "season"], "left_anti")
+    keyed = L.keyed_batch_rows(waiting, clubs, players, seasons, identities)
+    if identities is None:
+        check_new_keys(keyed, clubs, players)
+    new = L.fold_into_touched_seasons(facts, keyed, seasons).select(*facts.columns)
     out = output_dir or new_output_dir(spark, "facts-incremental")
     write_fact_table(new, out)
+    write_version(L.batch_log(batches, seasons), log_dir)
     return read_snapshot(spark, out, new.schema)
 
 
+def pending_batches(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The batches and seasons that the last :func:`incremental_batch_loads` left pending."""
+    return last_version(spark, log_dir).where("pending").drop("pending")
+
+
+def player_identity_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every person in the record batches one warehouse player id, known players
+    keeping theirs, so that loads can keep namesakes apart. Writes the map and returns it."""
+    known, facts = _t(spark, data_dir, "known_players"), _t(spark, data_dir, "season_facts")
+    people = identity_map(_t(spark, data_dir, "record_batches"), known, facts, _t(spark, data_dir, "club_directory"))
+    out = output_dir or new_output_dir(spark, "player-identities")
+    write_snapshot(people, out)
+    written = read_snapshot(spark, out, people.schema)
+    check_fresh_ids(written.where("known_player_id is null"), known.select("player_id").union(facts.select("player_id")),
+                    "player_id", "person")
+    return written
+
+
 def apply_salary_entries(spark: SparkSession, data_dir: str,
                          output_dir: str | None = None) -> DataFrame:
     """Put hand-entered salaries onto fact rows: per row the latest matching

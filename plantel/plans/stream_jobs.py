@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantel.plans.crawl_jobs import _ROSTER_CTE_ALL, HEADER_SQL
-from plantel.plans.load_jobs import INCREMENTAL_BATCH_LOADS_SQL
+from plantel.plans.load_jobs import TRACKED_BATCH_LOADS_SQL
 from plantel.session import new_output_dir
 from plantel.sources.tables import read_table
 from plantel.streaming import jobs as S
@@ -42,11 +42,12 @@ def stream_record_batch_loads(spark: SparkSession, data_dir: str,
                               state_dir: str | None = None) -> DataFrame:
     """Record batches upserted into the fact table as they arrive."""
     state = state_dir or new_output_dir(spark, "stream-loads")
+    facts = read_table(spark, data_dir, "season_facts")
     S.run_record_batch_loads(
-        spark, data_dir, state, read_table(spark, data_dir, "season_facts"),
+        spark, data_dir, state, facts,
         read_table(spark, data_dir, "club_directory"), read_table(spark, data_dir, "known_players"),
         read_table(spark, data_dir, "season_dim"))
-    return S.loaded_facts_table(spark, state)
+    return S.loaded_facts_table(spark, state, facts)
 
 
 def stream_page_extraction(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -90,4 +91,4 @@ FROM rr GROUP BY href
 
 # Streaming the record batches ends with the table of applying them all in
 # batch order, whatever order they arrive in.
-STREAM_RECORD_BATCH_LOADS_SQL = INCREMENTAL_BATCH_LOADS_SQL
+STREAM_RECORD_BATCH_LOADS_SQL = TRACKED_BATCH_LOADS_SQL

@@ -55,7 +55,8 @@ def current_fetches(pages: DataFrame) -> DataFrame:
         cur.alias("__cur"),
         F.count(F.lit(1)).alias("fetch_count"),
         F.max("kind").alias("url_kind"),
-        F.max("club_ord").alias("url_club_ord"))
+        F.max("club_ord").alias("url_club_ord"),
+        F.min("club_ord").alias("least_club_ord"))
     return agg.select(
         "url",
         F.col("__cur.page_id").alias("page_id"),
@@ -65,7 +66,7 @@ def current_fetches(pages: DataFrame) -> DataFrame:
         "fetch_count",
         F.coalesce(usable_expr(F.col("__cur.kind"), F.col("__cur.has_header")),
                    F.lit(False)).alias("is_usable"),
-        "url_kind", "url_club_ord")
+        "url_kind", "url_club_ord", "least_club_ord")
 
 
 def current_pages_of(pages: DataFrame, kind: str, usable_only: bool = True) -> DataFrame:

@@ -22,7 +22,7 @@ from plantel.operators import extract as X
 from plantel.operators import loads as L
 from plantel.sources.pages import ALWAYS_USABLE_KINDS
 from plantel.sources.tables import (CRAWLED_PAGES, RECORD_BATCHES, SALARY_ENTRIES,
-                                    SEASON_FACTS, table_path)
+                                    table_path)
 from plantel.streaming.versioned import VersionedTable
 
 
@@ -203,8 +203,7 @@ def run_record_batch_loads(spark: SparkSession, data_dir: str, state_dir: str,
     received, so the result never depends on arrival order.
     """
     batches = _stream(spark, data_dir, "record_batches", RECORD_BATCHES)
-    schema = T.StructType(list(SEASON_FACTS.fields) + [T.StructField("last_batch_id", T.LongType())])
-    table = VersionedTable(f"{state_dir}/table", schema)
+    table = _loaded_facts(state_dir, facts)
     received = f"{state_dir}/received"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -229,10 +228,14 @@ def run_record_batch_loads(spark: SparkSession, data_dir: str, state_dir: str,
     _run(batches.writeStream.foreachBatch(sink), f"{state_dir}/checkpoint")
 
 
-def loaded_facts_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The fact table after the batches the stream has loaded so far."""
-    schema = T.StructType(list(SEASON_FACTS.fields) + [T.StructField("last_batch_id", T.LongType())])
-    return VersionedTable(f"{state_dir}/table", schema).read(spark)
+def _loaded_facts(state_dir: str, facts: DataFrame) -> VersionedTable:
+    """The stream's table: all columns of ``facts``, metrics and predictions too."""
+    return VersionedTable(f"{state_dir}/table", T.StructType([*facts.schema, T.StructField("last_batch_id", T.LongType())]))
+
+
+def loaded_facts_table(spark: SparkSession, state_dir: str, facts: DataFrame) -> DataFrame:
+    """The fact table after the batches the stream has loaded so far onto ``facts``."""
+    return _loaded_facts(state_dir, facts).read(spark)
 
 
 # ------------------------------------------------------ page extraction

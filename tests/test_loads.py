@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plantel.operators import loads as L
 from plantel.operators.merge import KEEP_UNLESS_POSITIVE, upsert
 from plantel.plans import load_jobs as lj
-from plantel.sources.tables import FACT_KEY, RECORD_BATCHES, SEASON_FACTS, read_table
+from plantel.sources.tables import FACT_KEY, RECORD_BATCHES, SEASON_FACTS, TABLE_SCHEMAS, read_table
 
 BASE_RECORD = dict(loaded_at=dt.datetime(2024, 6, 1), club="Club 1", position="Pivote", height_cm=180,
                    foot="derecho", is_academy=False, agency="A", secondary_positions="Ninguna",
@@ -204,3 +204,71 @@ def test_widening_keeps_stored_predictions_and_is_idempotent(spark):
     assert once.columns == ["player_id", "predicted_value_eur", "market_gap_eur"]
     assert once.collect() == twice.collect() and once.first().predicted_value_eur == 2.5
     assert once.first().market_gap_eur is None
+
+
+def warehouse(spark, folder, facts=(), players=(), clubs=(), seasons=(), batches=()):
+    """A small warehouse made up for the test, as a folder of tables."""
+    known = [(i, name, "Pivote", 180, "derecho", False, "A", "Ninguna") for i, name in players]
+    measures = {f.name: None for f in SEASON_FACTS.fields}
+    rows = [tuple((measures | dict(zip(FACT_KEY, key)) | more).values()) for key, more in facts]
+    for name, data in (("season_facts", rows), ("known_players", known), ("season_dim", seasons), ("record_batches", batches),
+                       ("club_directory", [(i, name, f"/verein/{i}", None) for i, name in clubs])):
+        spark.createDataFrame(list(data), TABLE_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_a_batch_of_several_seasons_loads_fully(spark, tmp_path):
+    seasons = [(7, "2022-2023"), (8, "2023-2024")]
+    batches = [record(1, "Ana", "2022-2023", goals=3), record(1, "Ana", "2023-2024", goals=4), record(1, "Ana", "2019-2020"),
+               record(1, "Eva", "2019-2020"), record(2, "Ana", "2023-2024", goals=5)]
+    stores = dict(players=[(1, "Ana")], clubs=[(10, "Club 1")], batches=batches)
+    first = warehouse(spark, tmp_path / "first", facts=[((1, 10, 5), dict(goals=9))], seasons=seasons, **stores)
+    log = str(tmp_path / "log")
+    loaded = lj.incremental_batch_loads(spark, first, log_dir=log)
+    assert sorted((r.player_id, r.season_id, r.goals) for r in loaded.collect()) == [(1, 5, 9), (1, 7, 3), (1, 8, 5)]
+    assert [tuple(r) for r in lj.pending_batches(spark, log).collect()] == [(1, "2019-2020", 2)]
+
+    # Once the season is known, a later run loads what was pending, and only that.
+    facts = [((r.player_id, r.club_id, r.season_id), dict(goals=r.goals + 100)) for r in loaded.collect()]
+    later = warehouse(spark, tmp_path / "later", facts=facts, seasons=[*seasons, (4, "2019-2020")], **stores)
+    again = lj.incremental_batch_loads(spark, later, log_dir=log)
+    assert sorted((r.season_id, r.goals) for r in again.collect()) == [(4, 1), (4, 1), (5, 109), (7, 103), (8, 105)]
+    assert lj.pending_batches(spark, log).isEmpty()
+
+
+def test_people_are_matched_only_without_doubt(spark, tmp_path):
+    players = [(1, "Ana Gil"), (2, "Ana Gil"), (3, "Eva Ros"), (4, "Eva Ros"), (5, "Pau"), (6, "Iker"), (7, "Luz"), (8, "Luz")]
+    facts = [((player, club, 7), {}) for player, club in ((1, 10), (2, 20), (3, 10), (4, 10), (6, 10), (7, 10), (8, 20))]
+    link = "/x/profil/spieler/{}".format
+    batches = [
+        record(1, "Ana Gil", link=link(101), club="Club 1"), record(2, "Ana Gil", link=link(102), club="Club 2"),
+        record(1, "Eva Ros", link=link(103), club="Club 1"),                                # two candidates at one club
+        record(1, "Pau", link="/old-link", club="Nowhere"),                                 # alone with the name
+        record(1, "Iker", link=link(105), club="Club 1"), record(1, "Iker", link=link(106), club="Club 1"),
+        record(1, "Luz", link=link(107), club="Club 1"), record(2, "Luz", link=link(107) + "/plus", club="Club 2"),
+        record(1, "Old name", link=link(108)), record(3, "New name", link=link(108)), record(3, "Newer", link=link(108))]
+    folder = warehouse(spark, tmp_path / "w", facts, players, [(10, "Club 1"), (20, "Club 2")], [(8, "2023-2024")], batches * 2)
+    people = lj.player_identity_map(spark, folder)
+    got = {r.person: (r.name, r.known_player_id) for r in people.collect()}
+    assert got == {"101": ("Ana Gil", 1), "102": ("Ana Gil", 2), "103": ("Eva Ros", None), "/old-link": ("Pau", 5),
+                   "105": ("Iker", None), "106": ("Iker", None), "107": ("Luz", None), "108": ("New name", None)}
+    ids = [r.player_id for r in people.collect()]
+    assert len(set(ids)) == len(ids) and not {3, 4, 6, 7, 8} & set(ids)
+
+    # With the map as key, namesakes of one batch both load, each to their own id.
+    by_name = lj.incremental_batch_loads(spark, folder)
+    apart = lj.incremental_batch_loads(spark, folder, identities=people)
+    count = lambda loaded: loaded.where("season_id = 8 and player_id in (1, 2)").select("player_id").distinct().count()
+    assert (count(by_name), count(apart)) == (1, 2)
+    assert apart.where("season_id = 8").count() == 9
+
+
+def test_stream_keeps_added_columns(spark, tmp_path):
+    from plantel.plans import stream_jobs
+    folder = warehouse(spark, tmp_path / "w", [((1, 10, 8), dict(goals=2))], [(1, "Ana")], [(10, "Club 1")], [(8, "2023-2024")],
+                       [record(1, "Ana", goals=6)])
+    facts = spark.read.parquet(f"{folder}/season_facts.parquet").withColumn("goals_per_90", F.lit(0.5)).collect()
+    wide = spark.createDataFrame(facts, SEASON_FACTS.simpleString()[7:-1].replace(":", " ") + ", goals_per_90 double")
+    wide.write.mode("overwrite").parquet(f"{folder}/season_facts.parquet")
+    row = stream_jobs.stream_record_batch_loads(spark, folder).first()
+    assert (row.goals, row.goals_per_90, row.last_batch_id) == (6, 0.5, 1)

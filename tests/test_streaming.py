@@ -94,7 +94,7 @@ def test_streams_over_several_micro_batches(spark, sf001, tmp_path):
     _landing_copy(spark, sf001, batch_dir, "record_batches", "batch_id")
     streamed = sj.stream_record_batch_loads(spark, batch_dir, str(tmp_path / "l"))
     cols = [c for c in streamed.columns if c != "last_batch_id"]
-    expected = rows_of_sql(sf001, lj.INCREMENTAL_BATCH_LOADS_SQL)
+    expected = rows_of_sql(sf001, lj.TRACKED_BATCH_LOADS_SQL)
     assert _rows(streamed.select(*cols, "last_batch_id")) == expected
 
 
