@@ -42,7 +42,8 @@ def parse_money(text: Column) -> Column:
 
     def scaled(unit: str, factor: int) -> Column:
         number = ustrip(F.replace(F.replace(clean, F.lit(unit), F.lit("")), F.lit(","), F.lit(".")))
-        value = number.try_cast("decimal(30,6)") * F.lit(factor).cast("decimal(30,6)")
+        # Decimals below a euro are cut off here, as a cast would round them.
+        value = F.regexp_replace(number, r"(\.\d{6})\d+$", "$1").try_cast("decimal(30,6)") * F.lit(factor).cast("decimal(30,6)")
         return F.coalesce(value.try_cast("bigint"), F.lit(0).cast("bigint"))
 
     return (F.when(text.isNull(), F.lit(0).cast("bigint"))

@@ -8,6 +8,7 @@ functions evaluated within the page's row, so no step here shuffles.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,7 +106,8 @@ def profile_attributes(extracted: DataFrame) -> DataFrame:
         (c["parent"] == cell["parent"]) & (c["at"] > cell["at"]) & fits(c))), F.lit(0))
     styled = lambda style: lambda c: F.array_contains(c["classes"], f"info-table__content--{style}")
     text = lambda cell: F.array_join(cell["pieces"], "")
-    labelled = F.transform(F.filter("cells", styled("regular")), lambda c: F.struct(
+    label = lambda c: styled("regular")(c) & _route(F.lower(text(c))).isNotNull()
+    labelled = F.transform(F.filter("cells", label), lambda c: F.struct(
         _route(F.lower(text(c))).alias("r"), text(beside(c, styled("bold"))).alias("v")))
     routed = F.transform(F.filter(labelled, lambda x: x["v"].isNotNull()), lambda x: F.struct(
         x["r"].alias("r"), x["v"].alias("v"), parse_height(x["v"]).alias("h")))
@@ -113,8 +115,12 @@ def profile_attributes(extracted: DataFrame) -> DataFrame:
         SECONDARY_HEADINGS)), F.lit(0))
     secondary = F.array_join(beside(heading, lambda c: c["tag"] == "dd")["pieces"], ", ")
 
+    # Labels are paired with their values once for all attributes.
+    extracted = extracted.select("url", "is_usable", routed.alias("routed"), secondary.alias("secondary"))
+    secondary = F.col("secondary")
+
     def last(pred, field):
-        return F.try_element_at(F.filter(routed, pred), F.lit(-1))[field]
+        return F.try_element_at(F.filter("routed", pred), F.lit(-1))[field]
 
     height = last(lambda x: (x["r"] == "height") & x["h"].isNotNull(), "h")
     foot = last(lambda x: x["r"] == "foot", "v")
@@ -145,6 +151,9 @@ def season_totals(extracted: DataFrame) -> DataFrame:
     named = F.filter("totals", lambda r: F.lower(r["line"]).contains("total"))
     last_table = F.array_max(F.transform(named, lambda r: r["table_no"]))
     row = F.try_element_at(F.filter(named, lambda r: r["table_no"] == last_table), F.lit(1))["cells"]
+    # The row is a column of its own, so that it is chosen once for all that is read from it.
+    chosen = extracted.select("url", row.alias("row"))
+    row = F.col("row")
     n = F.coalesce(F.size(row), F.lit(0))
 
     def cell(i):
@@ -165,7 +174,7 @@ def season_totals(extracted: DataFrame) -> DataFrame:
     bad = F.lit(False)
     for v in text_cols.values():
         bad = bad | F.coalesce(count_is_bad(v), F.lit(False))
-    return extracted.select(
+    return chosen.select(
         "url", keeper.alias("is_keeper"),
         *[parse_count(text_cols[k]).alias(k) for k in TOTAL_FIELDS],
         bad.alias("bad_cell"))
@@ -251,15 +260,21 @@ def assemble_records(roster: DataFrame, profile: DataFrame, totals: DataFrame,
     too). Page attributes join on the player's page addresses; a missing or
     unusable profile page gives every page attribute its default, as does
     any page absent from the crawl."""
-    urls = player_page_urls(roster, year)
-    base = roster.withColumns(urls)
-    p = profile.select(F.col("url").alias("profile_url"), F.col("is_usable").alias("__ok"),
-                       "height_cm", "foot", "contract_end", "agency", "secondary_positions")
-    t = totals.select(F.col("url").alias("performance_url"), *TOTAL_FIELDS)
-    i = injuries.select(F.col("url").alias("injuries_url"), "injuries", "last_injury", "last_injury_days")
-    a = arrivals.select(F.col("url").alias("transfers_url"), "is_academy", "previous_club")
-    j = (base.join(p, "profile_url", "left").join(t, "performance_url", "left")
-         .join(i, "injuries_url", "left").join(a, "transfers_url", "left"))
+    profile_url = player_page_urls(roster, year)["profile_url"]
+    base = roster.withColumn("profile_url", profile_url)
+    # All kinds of page are keyed by the profile's address and meet in one aggregation.
+    url = F.col("url")
+    kinds = {
+        "p": (profile, url, [F.col("is_usable").alias("__ok"), "height_cm", "foot", "contract_end", "agency", "secondary_positions"]),
+        "t": (totals, F.replace(url, F.lit("/leistungsdaten/"), F.lit("/profil/")), TOTAL_FIELDS),
+        "i": (injuries, F.replace(url, F.lit("/verletzungen/"), F.lit("/profil/")), ["injuries", "last_injury", "last_injury_days"]),
+        "a": (arrivals, F.concat(F.replace(url, F.lit("/transfers/"), F.lit("/profil/")), F.lit(f"/plus/0?saison={year}")),
+              ["is_academy", "previous_club"]),
+    }
+    rows = [pages.select(key.alias("profile_url"), F.struct(*fields).alias(kind)) for kind, (pages, key, fields) in kinds.items()]
+    pages = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), rows)
+    pages = pages.groupBy("profile_url").agg(*[F.first(kind, ignorenulls=True).alias(kind) for kind in kinds])
+    j = base.join(pages, "profile_url", "left").select("*", *[f"{kind}.*" for kind in kinds])
     ok = F.coalesce(F.col("__ok"), F.lit(False))
 
     def page(col: str, default):

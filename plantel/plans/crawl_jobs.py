@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantel.functions.html import DATA_HEADER_PATTERN
+from plantel.functions.html import DATA_HEADER_PATTERN, NO_ELEMENTS_PATTERN
 from plantel.functions.text import ustrip
 from plantel.operators import extract as X
 from plantel.operators import records as R
@@ -250,7 +250,8 @@ def _sql_literal(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
 
 
-HEADER_SQL = "coalesce(regexp_matches(html, " + _sql_literal(DATA_HEADER_PATTERN) + "), false)"
+HEADER_SQL = (f"coalesce(regexp_matches(regexp_replace(html, {_sql_literal(NO_ELEMENTS_PATTERN)}, ' ', 'g'), "
+              f"{_sql_literal(DATA_HEADER_PATTERN)}), false)")
 
 _CURRENT_SQL = f"""
 WITH f AS (SELECT *, {HEADER_SQL} AS has_header FROM crawled_pages),
@@ -307,9 +308,9 @@ rr AS (SELECT url, page_id, fetched_at, club_ord,
               trim(CASE WHEN contains(pos_c, name) THEN replace(pos_c, name, '') ELSE pos_c END) AS position,
               TRY_CAST(trim(replace(CASE WHEN contains(age_text, '(') THEN string_split(age_text, '(')[-1]
                                          ELSE age_text END, ')', '')) AS BIGINT) AS age,
-              coalesce(CASE WHEN contains(v, 'mill.') THEN CAST(trunc(TRY_CAST(trim(replace(replace(v, 'mill.', ''), ',', '.'))
+              coalesce(CASE WHEN contains(v, 'mill.') THEN CAST(trunc(TRY_CAST(regexp_replace(trim(replace(replace(v, 'mill.', ''), ',', '.')), '(\\.\\d{{6}})\\d+$', '\\1')
                                                                      AS DECIMAL(30, 6)) * 1000000) AS BIGINT)
-                            WHEN contains(v, 'mil') THEN CAST(trunc(TRY_CAST(trim(replace(replace(v, 'mil', ''), ',', '.'))
+                            WHEN contains(v, 'mil') THEN CAST(trunc(TRY_CAST(regexp_replace(trim(replace(replace(v, 'mil', ''), ',', '.')), '(\\.\\d{{6}})\\d+$', '\\1')
                                                                    AS DECIMAL(30, 6)) * 1000) AS BIGINT) END, 0)
                 AS market_value_eur,
               coalesce(TRY_CAST(regexp_extract(url, '/page/(\\d+)/?$', 1) AS BIGINT), 0) AS page_no

@@ -427,9 +427,11 @@ def partitioned_fact_export(spark: SparkSession, data_dir: str,
 
 PARTITIONED_FACT_EXPORT_SQL = "SELECT " + ", ".join(FACT_KEY + FACT_MEASURE_COLUMNS) + " FROM season_facts"
 
+# Reads the backup files back as they were: what is empty is NULL, what is empty and
+# quoted is empty text. Spark needs another marker for NULL to keep the two apart.
 CSV_OPTIONS = {
     "sep": ";", "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
-    "nullValue": "", "emptyValue": '""', "dateFormat": "yyyy-MM-dd",
+    "nullValue": "\u0000", "emptyValue": "", "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true", "lineSep": "\n",
 }
@@ -439,16 +441,14 @@ def write_records_csv(records: DataFrame, path: str) -> str:
     """Write player records as semicolon-separated UTF-8 files with a
     header: values holding ``;``, quotes or line breaks are quoted, NULL is
     empty text, dates are yyyy-MM-dd and booleans true/false."""
-    nan_to_null(records.select(*RECORD_COLUMNS)).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    written = CSV_OPTIONS | {"nullValue": "", "emptyValue": '""'}
+    nan_to_null(records.select(*RECORD_COLUMNS)).write.mode("errorifexists").options(**written).csv(path)
     return path
 
 
 def read_records_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read record backup files written by :func:`write_records_csv`."""
-    # Unquoted empty fields are NULL; a quoted empty field is the empty
-    # string. A NUL null marker keeps the two apart on read.
-    opts = dict(CSV_OPTIONS, emptyValue="", nullValue="\u0000")
-    return spark.read.schema(RECORD).options(**opts).csv(path)
+    return spark.read.schema(RECORD).options(**CSV_OPTIONS).csv(path)
 
 
 def backup_records_csv(spark: SparkSession, data_dir: str, batch_ids=None,

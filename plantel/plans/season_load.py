@@ -21,12 +21,12 @@ from plantel.operators import records as R
 from plantel.operators.joins import bounded_broadcast
 from plantel.operators.warehouse import check_fresh_ids, read_snapshot, write_fact_table, write_snapshot
 from plantel.operators.metrics import METRIC_NAMES
-from plantel.plans.load_jobs import PREDICTION_COLUMNS
+from plantel.plans.load_jobs import PREDICTION_COLUMNS, write_records_csv
 from plantel.plans.metric_jobs import enriched_fact_table
 from plantel.plans.valuation_jobs import valued_fact_table
 from plantel.session import new_output_dir
 from plantel.sources.pages import read_pages
-from plantel.sources.tables import FACT_KEY, FACT_MEASURE_COLUMNS, RECORD, RECORD_COLUMNS, read_table
+from plantel.sources.tables import FACT_KEY, FACT_MEASURE_COLUMNS, RECORD, read_table
 
 LOAD_STEPS = ("records", "dim_club", "staging", "dim_player", "facts")
 CRAWLED_SEASON = "2025-2026"
@@ -204,7 +204,7 @@ def refresh_season_warehouse(spark: SparkSession, data_dir: str, season: str = C
     records = _step(spark, run, "records", lambda: extract_squad_records(
         spark, data_dir, more=("club_ord",)).withColumns({"batch_id": F.lit(0).cast("bigint"), "season": F.lit(season)}))
     attempt = f"{run}/backup/attempt-{uuid.uuid4().hex[:12]}"
-    records.select(*RECORD_COLUMNS).write.options(sep=";", header=True).csv(attempt)
+    write_records_csv(records, attempt)
     loaded = load_records(spark, data_dir, records, run)
     players = loaded["dim_player"]
     enriched = _step(spark, run, "metrics", lambda: enriched_fact_table(loaded["facts"], players), partitioned=True)

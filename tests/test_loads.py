@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plantel.operators import loads as L
 from plantel.operators.merge import KEEP_UNLESS_POSITIVE, upsert
 from plantel.plans import load_jobs as lj
-from plantel.sources.tables import FACT_KEY, RECORD_BATCHES, SEASON_FACTS, TABLE_SCHEMAS, read_table
+from plantel.sources.tables import FACT_KEY, RECORD, RECORD_BATCHES, SEASON_FACTS, TABLE_SCHEMAS, read_table
 
 BASE_RECORD = dict(loaded_at=dt.datetime(2024, 6, 1), club="Club 1", position="Pivote", height_cm=180,
                    foot="derecho", is_academy=False, agency="A", secondary_positions="Ninguna",
@@ -272,3 +272,10 @@ def test_stream_keeps_added_columns(spark, tmp_path):
     wide.write.mode("overwrite").parquet(f"{folder}/season_facts.parquet")
     row = stream_jobs.stream_record_batch_loads(spark, folder).first()
     assert (row.goals, row.goals_per_90, row.last_batch_id) == (6, 0.5, 1)
+
+
+def test_backup_keeps_empty_text_apart_from_null(spark, tmp_path):
+    records = spark.createDataFrame([record(1, "A;b", agency="", position=None), record(1, ' "q"\n', agency='""')], RECORD_BATCHES)
+    lj.write_records_csv(records, str(tmp_path / "csv"))
+    back = spark.read.schema(RECORD).options(**lj.CSV_OPTIONS).csv(str(tmp_path / "csv"))
+    assert sorted(back.collect(), key=str) == sorted(records.select(*back.columns).collect(), key=str)

@@ -1,6 +1,7 @@
 """Normalisation of crawled values."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,3 +60,23 @@ def test_unicode_whitespace(spark):
 
 def test_money_bad_numbers(spark):
     assert _eval(spark, T.parse_money, ["abc mill. €", "1.2.3 mil €", "mill.", "-1 mil €"]) == [0, 0, 0, -1000]
+
+
+@pytest.mark.parametrize("html,held", [
+    ('<div class="data-header">', True), ("<DIV CLASS='x data-header'>", True), ('<p title="a > b" class="data-header x">', True),
+    ("<br/><div id=a hidden class=data-header>", True), ('<!-- <div class="data-header"> --><p>', False),
+    ('<script>t = \'<div class="data-header">\'</script>', False), ('<!-- never closed <div class="data-header">', False),
+    ('<script>a</script><div class="data-header">', True), ('<div class="data-header-2">', False), ('<div data-class="data-header">', False),
+    ('<style>/* <b class="data-header"> */</style>', False), ('<div title=\'class="data-header"\'>', False), (None, False),
+])
+def test_only_elements_make_a_page_usable(spark, html, held):
+    from plantel.functions.html import DATA_HEADER_PATTERN, NO_ELEMENTS_PATTERN, has_class_token
+    assert spark.createDataFrame([(html,)], "html string").select(has_class_token(F.col("html"))).first()[0] == held
+    if html is not None:
+        assert (re.search(DATA_HEADER_PATTERN, re.sub(NO_ELEMENTS_PATTERN, " ", html)) is not None) == held
+
+
+def test_money_is_truncated_not_rounded(spark):
+    texts = [("1,2345678 mill.", 1_234_567), ("0,9999999999 mill. €", 999_999), ("1,9999 mil €", 1_999), ("2,48 mill. €", 2_480_000)]
+    rows = spark.createDataFrame(texts, "text string, want bigint")
+    assert rows.where(T.parse_money(F.col("text")) != F.col("want")).isEmpty()
