@@ -163,16 +163,12 @@ def _links(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, order: Broa
                   .where((100 + percent) * F.col("shared") >= percent * F.col("total")).select("a", "b"), "shingle-links")
 
 
-def _possible(met: DataFrame, percent: int) -> DataFrame:
-    """Of nodes that meet in first shingles (node, other, their sizes n and the
-    places at), the pairs that can be similar by what they share of these."""
-    met = met.where(100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
-    pairs = met.groupBy("node", "other", "n", "other_n").agg(
-        F.count(F.lit(1)).alias("common"), F.max("at").alias("at"), F.max("other_at").alias("other_at"))
-    # What follows the last common place can add no more than the shorter rest.
-    most = F.col("common") + F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at")) - 1
-    total = F.col("n") + F.col("other_n")
-    return pairs.where((100 + percent) * most >= percent * total).select("node", "other", "common", total.alias("total"))
+def _can_be_first(percent: int) -> F.Column:
+    """Whether two sets (of n and other_n shingles) that share the shingle at places at
+    and other_at can be similar if it is the first they share: from there on they can
+    share no more than the shorter rest. A similar pair passes by its first one."""
+    rest = F.least(F.col("n") - F.col("at"), F.col("other_n") - F.col("other_at"))
+    return (100 + percent) * rest >= percent * (F.col("n") + F.col("other_n"))
 
 
 def _leading_pairs(shared: DataFrame, percent: int) -> DataFrame:
@@ -180,8 +176,9 @@ def _leading_pairs(shared: DataFrame, percent: int) -> DataFrame:
     known = shared.groupBy("node").agg(F.sum("holders").alias("known"))
     leader = F.struct("known", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("at").alias("other_at"))
     leaders = shared.join(known, "node").groupBy("shingle").agg(F.max(leader).alias("leader")).select("shingle", "leader.*")
-    met = shared.join(leaders, "shingle").where("node != other")
-    best = _possible(met, percent).groupBy("node").agg(F.max(F.struct("common", "other", "total")).alias("l"))
+    met = (shared.join(leaders, "shingle").where((F.col("node") != F.col("other")) & _can_be_first(percent))
+           .groupBy("node", "other", (F.col("n") + F.col("other_n")).alias("total")).agg(F.count(F.lit(1)).alias("common")))
+    best = met.groupBy("node").agg(F.max(F.struct("common", "other", "total")).alias("l"))
     return best.select(F.least("node", "l.other").alias("a"), F.greatest("node", "l.other").alias("b"), "l.total").distinct()
 
 
@@ -190,9 +187,10 @@ def _pairs_between(shared: DataFrame, groups: DataFrame, percent: int) -> DataFr
     rooted = shared.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     one = rooted.join(split.select("shingle"), "shingle").select("shingle", "node", "n", "at", "root")
-    met = one.join(one.toDF("shingle", "other", "other_n", "other_at", "other_root"), "shingle")
-    return _possible(met.where("node < other and root != other_root"), percent).select(
-        F.col("node").alias("a"), F.col("other").alias("b"), "total")
+    other = one.toDF("shingle", "other", "other_n", "other_at", "other_root")
+    apart = (F.col("node") < F.col("other")) & (F.col("root") != F.col("other_root"))
+    return one.join(other, "shingle").where(apart & _can_be_first(percent)).select(
+        F.col("node").alias("a"), F.col("other").alias("b"), (F.col("n") + F.col("other_n")).alias("total")).distinct()
 
 
 def shingle_components(documents: DataFrame, percent: int = 80) -> DataFrame:
