@@ -201,3 +201,30 @@ def undervalued_players_by_club(spark: SparkSession, data_dir: str, k: int = 5,
     return top.join(names, "player_id", "left").select(
         "club_id", "season_id", F.col("rank").cast("int"), "player_id", "name", "market_value_eur",
         "predicted_value_eur", "market_gap_eur")
+
+
+def stale_valuation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose stored prediction is older than their listed value, and whether
+    the next valuation run will renew it: only known players of a positive value are valued."""
+    log = lambda name, latest, *fields: (
+        read_table(spark, data_dir, name).groupBy(*FACT_KEY).agg(latest.alias("l")).select(*FACT_KEY, *[f"l.{c}" for c in fields]))
+    listed = log("value_listings", F.max(F.struct("listed_at")), "listed_at")
+    predicted = log("stored_predictions", F.max(F.struct("predicted_at", "prediction_id", "predicted_value_eur")),
+                    "predicted_at", "predicted_value_eur")
+    known = read_table(spark, data_dir, "known_players").select("player_id", F.lit(True).alias("known"))
+    facts = read_table(spark, data_dir, "season_facts").select(*FACT_KEY, "market_value_eur")
+    stale = facts.join(listed, FACT_KEY).join(predicted, FACT_KEY).where("predicted_at < listed_at")
+    will_refresh = F.col("known").isNotNull() & (F.coalesce("market_value_eur", F.lit(0)) > 0)
+    return stale.join(bounded_broadcast(known), "player_id", "left").select(
+        *FACT_KEY, "market_value_eur", "listed_at", "predicted_value_eur", "predicted_at", will_refresh.alias("will_refresh"))
+
+
+STALE_VALUATION_AUDIT_SQL = """
+WITH l AS (SELECT player_id, club_id, season_id, max(listed_at) AS listed_at FROM value_listings GROUP BY ALL),
+p AS (SELECT *, row_number() OVER (PARTITION BY player_id, club_id, season_id ORDER BY predicted_at DESC, prediction_id DESC) AS n
+      FROM stored_predictions)
+SELECT f.player_id, f.club_id, f.season_id, f.market_value_eur, l.listed_at, p.predicted_value_eur, p.predicted_at,
+       coalesce(f.market_value_eur, 0) > 0 AND f.player_id IN (SELECT player_id FROM known_players) AS will_refresh
+FROM season_facts f JOIN l USING (player_id, club_id, season_id) JOIN p USING (player_id, club_id, season_id)
+WHERE p.n = 1 AND p.predicted_at < l.listed_at
+"""

@@ -86,6 +86,12 @@ SALARY_ENTRIES = _struct([
     ("entered_at", T.TimestampType()), ("source", T.StringType()),
 ])
 
+_FACT_LOG = [(k, T.LongType()) for k in FACT_KEY]
+VALUE_LISTINGS = _struct([("listing_id", T.LongType()), *_FACT_LOG, ("market_value_eur", T.LongType()),
+                          ("listed_at", T.TimestampType())])
+STORED_PREDICTIONS = _struct([("prediction_id", T.LongType()), *_FACT_LOG, ("predicted_value_eur", T.DoubleType()),
+                              ("market_gap_eur", T.DoubleType()), ("predicted_at", T.TimestampType())])
+
 TABLE_SCHEMAS = {
     "crawled_pages": CRAWLED_PAGES,
     "club_directory": CLUB_DIRECTORY,
@@ -94,6 +100,8 @@ TABLE_SCHEMAS = {
     "season_facts": SEASON_FACTS,
     "record_batches": RECORD_BATCHES,
     "salary_entries": SALARY_ENTRIES,
+    "value_listings": VALUE_LISTINGS,
+    "stored_predictions": STORED_PREDICTIONS,
 }
 
 

@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ["crawled_pages", "club_directory", "season_dim", "known_players", "season_facts",
-          "record_batches", "salary_entries"]
+          "record_batches", "salary_entries", "value_listings", "stored_predictions"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

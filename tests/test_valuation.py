@@ -75,3 +75,11 @@ def test_saved_forest_scores_like_the_fitted_one(spark, sf001, tmp_path):
     a = {tuple(r[:3]): r.predicted_value_eur for r in saved.collect()}
     b = {tuple(r[:3]): r.predicted_value_eur for r in live.collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-6 for k in a)
+
+
+def test_stale_valuations_match_sql(spark, sf001, odd_dir):
+    from plantel.plans.valuation_jobs import STALE_VALUATION_AUDIT_SQL, stale_valuation_audit
+    from tests.oracle import assert_same
+    for data_dir in (sf001, odd_dir):
+        assert_same(stale_valuation_audit(spark, data_dir), data_dir, STALE_VALUATION_AUDIT_SQL)
+    assert not stale_valuation_audit(spark, sf001).isEmpty()
