@@ -72,7 +72,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = F.expr("embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))")
     vectors = read_table(spark, data_dir, "embeddings").where(usable).select(
         "vec_id", F.expr("transform(embedding, x -> floor(256 * double(x)))").alias("vector"))
-    return nearest_vectors.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+    return nearest_vectors.top_inner_products(vectors, F.col("vec_id") % 50 == 0, k=5)
 
 
 def source_mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
