@@ -11,16 +11,16 @@ import argparse
 import inspect
 import sys
 
-from plantel.plans import (crawl_jobs, load_jobs, metric_jobs, season_load, squad_planning,
-                           squad_reports, stream_jobs, valuation_jobs)
+from plantel.plans import (crawl_jobs, crawl_planning, load_jobs, metric_jobs, record_history, scouting, season_load,
+                           squad_health, squad_planning, squad_reports, stream_jobs, valuation_jobs, value_forecasts)
 
-_MODULES = (crawl_jobs, load_jobs, metric_jobs, season_load, squad_planning, squad_reports, stream_jobs,
-            valuation_jobs)
+_MODULES = (crawl_jobs, crawl_planning, load_jobs, metric_jobs, record_history, scouting, season_load, squad_health,
+            squad_planning, squad_reports, stream_jobs, valuation_jobs, value_forecasts)
 _RENAMED = {"club_output_totals_job": "club_output_totals"}
 _HELPERS = {"current_roster_rows", "scored_valued_rows", "split_and_model", "first_loadable_batch",
             "upsert_batch_into_facts", "enriched_fact_table", "load_records", "records_from_current",
             "current_extracted_pages", "add_missing_columns", "write_records_csv", "read_records_csv",
-            "score_with_saved_forest"}
+            "score_with_saved_forest", "player_seasons"}
 
 
 def jobs() -> dict:
