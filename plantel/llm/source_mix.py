@@ -21,8 +21,8 @@ from pyspark.sql.window import Window
 from plantel.llm.common import stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
-# The knapsack follows sums up to this many words from the budget, or four times
-# the longest document if that is more: all sums there are, in smaller sources.
+# The knapsack follows sums up to this many words from the budget: all sums there
+# are, in smaller sources.
 KNAPSACK_WORDS = 1 << 21
 RANK_BUCKETS = 1024
 
@@ -63,7 +63,10 @@ def even_share(lengths: dict[int, int], budget: int, draw: random.Random) -> dic
 
 def fill(lengths: dict[int, int], budget: int, seed: int | str = 7) -> dict[int, int]:
     """How many documents of each length to take, at most those there are, so
-    that the lengths sum to ``budget`` or the nearest sum below that is found."""
+    that the lengths sum to ``budget`` or the nearest sum below that is found.
+
+    Documents too long for the knapsack to follow word by word are exchanged in
+    coarser units first, which leaves the rest to shorter ones."""
     total = sum(length * n for length, n in lengths.items())
     if budget >= total:
         return dict(lengths)
@@ -72,6 +75,30 @@ def fill(lengths: dict[int, int], budget: int, seed: int | str = 7) -> dict[int,
         return {length * unit: n for length, n in taken.items()}
     draw = random.Random(seed)
     taken = even_share(lengths, budget, draw)
+    if (unit := -(-4 * max(lengths) // KNAPSACK_WORDS)) > 1:
+        over = sum(length * n for length, n in taken.items()) - budget
+        for length in sorted(taken, reverse=True):
+            dropped = min(taken[length], max(0, -(-over // length))) if length else 0
+            taken[length] -= dropped
+            over -= dropped * length
+        # Sums rounded to the nearest unit may end above the budget, and those rounded up
+        # miss an exact fit, so the latter are tried unless the former meet the budget.
+        best = 0
+        for slack in ((unit - 1) // 2, unit - 1):
+            tried = exchange(lengths, exchange(lengths, taken, budget, draw, unit, slack), budget, draw)
+            if best < (words := sum(length * n for length, n in tried.items())) <= budget:
+                best, found = words, tried
+            if best == budget:
+                break
+        return found if best else taken
+    return exchange(lengths, taken, budget, draw)
+
+
+def exchange(lengths: dict[int, int], taken: dict[int, int], budget: int, draw: random.Random, unit: int = 1,
+             slack: int = 0) -> dict[int, int]:
+    """``taken`` with as few documents exchanged as bring its words to ``budget``, or to
+    the nearest sum below. Sums are followed in ``unit`` words; ``slack`` words of a
+    unit begun are rounded up to it."""
     # Exchanges: more or fewer documents of a length, each count split into
     # powers of two, single documents first.
     moves = []
@@ -83,16 +110,18 @@ def fill(lengths: dict[int, int], budget: int, seed: int | str = 7) -> dict[int,
                 moves.append((part, draw.random(), length, sign * part))
                 spare, part = spare - part, 2 * part
     # Reachable sums from ``low`` on, as the bits of an integer, and the move that first reached each.
-    reach = max(KNAPSACK_WORDS, 4 * max(lengths))
-    low, high = max(0, budget - reach), min(total, budget + reach)
-    start = sum(length * n for length, n in taken.items()) - low
+    units = lambda words: (words + slack) // unit
+    first = units(sum(length * n for length, n in taken.items()))
+    budget = min((budget + unit - 1 - slack) // unit, first + KNAPSACK_WORDS)
+    low, high = max(0, budget - KNAPSACK_WORDS), budget + KNAPSACK_WORDS
+    start = first - low
     mask, sums, goal = (1 << high - low + 1) - 1, 1 << start, budget - low
     by, moves = np.full(high - low + 1, -1, dtype=np.int32), sorted(moves)
     for i, (_, _, length, count) in enumerate(moves):
         if sums >> goal & 1:
             break
-        new = (sums << length * count & mask if count > 0 else sums >> -length * count) & ~sums \
-            if abs(length * count) <= high - low else 0
+        step = units(length * count)
+        new = (sums << step if step > 0 else sums >> -step) & mask & ~sums if abs(step) <= high - low else 0
         if new:
             sums |= new
             bits = np.frombuffer(new.to_bytes((high - low) // 8 + 1, "little"), np.uint8)
@@ -100,10 +129,11 @@ def fill(lengths: dict[int, int], budget: int, seed: int | str = 7) -> dict[int,
             byte, bit = np.nonzero(np.unpackbits(bits[held, None], axis=1, bitorder="little"))
             by[held[byte] * 8 + bit] = i
     at = (sums & (2 << goal) - 1).bit_length() - 1
-    while at != start:
+    taken = dict(taken)
+    while at not in (start, -1):
         _, _, length, count = moves[by[at]]
         taken[length] += count
-        at -= length * count
+        at -= units(length * count)
     return taken
 
 

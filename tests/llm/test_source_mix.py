@@ -29,6 +29,20 @@ def test_fill_exchanges_long_documents():
     assert fill({15_000: 2, 10_000: 3}, 30_000) in ({15_000: 2, 10_000: 0}, {15_000: 0, 10_000: 3})
 
 
+@pytest.mark.parametrize("longest", [3_000_001, 20_000_003])
+def test_fill_with_very_long_documents(longest):
+    rng = random.Random(5)
+    lengths = {rng.randrange(1, 3000): rng.randrange(1, 50) for _ in range(900)} | {longest: 1, longest // 2: 3, longest - 9: 1}
+    total = sum(length * n for length, n in lengths.items())
+    for budget in (50_000, total // 2, longest, total - 50_000):
+        taken = fill(lengths, budget)
+        assert all(0 <= n <= lengths[length] for length, n in taken.items())
+        short = sum(length * n for length, n in lengths.items() if length < 3000)
+        long_sums = [some + k * (longest // 2) for k in range(4) for some in (0, longest, longest - 9, 2 * longest - 9)]
+        reachable = max(s for s in long_sums if s <= budget)
+        assert sum(length * n for length, n in taken.items()) == min(budget, reachable + short)
+
+
 def test_fill_takes_all_lengths_evenly():
     for lengths in (range(50, 20_050, 10), range(50, 450)):
         lengths = {length + length % 7: 1 for length in lengths}
