@@ -63,7 +63,10 @@ def signatures(word: str) -> list[int]:
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """(word, n, other, other_n) for all pairs of ``words`` (word, n) one edit apart, both ways round."""
+    """(word, n, other, other_n) for all pairs of ``words`` (word, n) one edit apart, both ways round.
+
+    A word has 30 signatures, which Spark's estimates of size leave out. All joins of
+    words are therefore asked to sort and merge: none is gathered to be broadcast."""
 
     @F.pandas_udf("array<bigint>")
     def signed_as(word: pd.Series) -> pd.Series:
@@ -71,7 +74,7 @@ def near_words(words: DataFrame) -> DataFrame:
 
     signed = words.select("word", "n", F.explode(signed_as("word")).alias("signature"))
     other = signed.select(F.col("word").alias("other"), F.col("n").alias("other_n"), "signature")
-    pairs = signed.join(other, "signature").where(
+    pairs = signed.join(other.hint("merge"), "signature").where(
         (F.col("word") < F.col("other")) & (F.levenshtein("word", "other", 1) == 1)).drop("signature").distinct()
     return pairs.union(pairs.select("other", "other_n", "word", "n"))
 
@@ -82,7 +85,7 @@ def _last_forms(forms: DataFrame) -> DataFrame:
     roots = stored(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("ahead"))
-        moved = stored(roots.join(ahead, "root", "left").select(
+        moved = stored(roots.join(ahead.hint("merge"), "root", "left").select(
             "word", F.coalesce("ahead", "root").alias("root"), F.col("ahead").isNotNull().alias("moved")), "roots")
         roots = moved.select("word", "root")
         if moved.where("moved").isEmpty():
@@ -107,9 +110,9 @@ def spelling_variants(documents: DataFrame, min_letters: int = MIN_LETTERS, min_
     best = F.min(F.struct((-F.col("other_n")).alias("n"), "other"))
     near = near_words(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best"))
     frequent = -F.col("best.n") >= ratio * F.col("n")
-    formed = stored(words.join(near, "word", "left").select(
+    formed = stored(words.join(near.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0).cast("bigint")).alias("n_near"),
         F.when(frequent, F.col("best.other")).alias("form"), F.when(frequent, -F.col("best.n")).alias("form_n")), "forms")
     roots = _last_forms(formed.where("form is not null"))
-    return formed.join(roots, "word", "left").select(
+    return formed.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

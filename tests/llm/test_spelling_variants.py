@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from plantel.llm.spelling_variants import spelling_variants
+from plantel.llm.spelling_variants import near_words, spelling_variants
 
 
 def one_edit_apart(a, b):
@@ -61,3 +61,10 @@ def test_no_documents_and_short_words(documents):
     assert spelling_variants(documents([])).count() == 0
     with pytest.raises(ValueError):
         spelling_variants(documents([]), min_letters=5)
+
+
+def test_signatures_are_not_broadcast(spark):
+    words = spark.createDataFrame([("letter", 25), ("lettér", 5)], "word string, n bigint")
+    near = near_words(words)
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert {r.word for r in near.collect()} == {"letter", "lettér"}
