@@ -5,8 +5,10 @@ a checkpointed state folder, and can be stopped and restarted at any time.
 * crawl health: per-batch partial counts per (hour, kind, url) appended
   under the batch id; the hourly report aggregates them, so late rows
   still count and a replayed batch replaces its own partials.
-* latest roster values, salary updates, record batch loads: a versioned
-  table upserted once per micro-batch (see :mod:`plantel.streaming.versioned`).
+* latest roster values, salary updates, record batch loads, page extraction:
+  each micro-batch's rows are kept, and upserted into a versioned table as the
+  stream grows and when it has read all there is (see
+  :mod:`plantel.streaming.versioned`).
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from plantel.operators import loads as L
 from plantel.sources.pages import ALWAYS_USABLE_KINDS
 from plantel.sources.tables import (CRAWLED_PAGES, RECORD_BATCHES, SALARY_ENTRIES,
                                     table_path)
-from plantel.streaming.versioned import VersionedTable
+from plantel.streaming.versioned import ReceivedRows, VersionedTable
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -37,9 +39,24 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, schema, max_files: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .parquet(stream_path(spark, table_path(data_dir, name))))
+# A run takes what waits for it in about this many micro-batches, so that a long
+# backlog is read by all executors at once and not file by file.
+MICRO_BATCHES = 8
+
+
+def files_per_batch(spark: SparkSession, path: str) -> int:
+    """How many files of a landing folder a micro-batch takes: one, until there
+    are more than :data:`MICRO_BATCHES`."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.getContentSummary(p).getFileCount() if fs.exists(p) else 0
+    return max(1, -(-files // MICRO_BATCHES))
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    path = table_path(data_dir, name)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch(spark, path))
+            .parquet(stream_path(spark, path)))
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -50,7 +67,7 @@ def _run(query_writer, checkpoint: str) -> None:
 
 
 def _merge_touched(old: DataFrame, new: DataFrame, key: list[str], merge) -> DataFrame:
-    """Next snapshot of a keyed table: rows whose key the micro-batch does
+    """Next snapshot of a keyed table: rows whose key the new rows do
     not touch pass through unchanged; touched keys are re-merged from their
     stored rows and the new ones. The touched key set is broadcast when its
     checked size allows, so untouched rows are not shuffled."""
@@ -254,7 +271,8 @@ def run_page_extraction(spark: SparkSession, data_dir: str, state_dir: str, club
     table, and update the player records whose pages changed: names on a
     changed roster page (before and after the change) and players whose
     profile, performance, injury or transfer page changed. Other records
-    are carried over unchanged."""
+    are carried over unchanged, unless most fetches are new: then all
+    records are built."""
     from plantel.operators.extract import FETCH_SCHEMA, KIND_FIELDS, extract_fetches
     from plantel.operators.records import roster_player_rows
     from plantel.plans.season_load import records_from_current
@@ -273,16 +291,18 @@ def run_page_extraction(spark: SparkSession, data_dir: str, state_dir: str, club
         return roster_player_rows(rows).select("name", "href")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        received.add(extract_fetches(batch).withColumn(
+            "is_usable", usable_expr(F.col("kind"), F.col("has_header"))), batch_id)
+
+    def merge(new: DataFrame, batch_id: int) -> None:
         prev = current.read(spark, before=batch_id)
-        new = extract_fetches(batch).withColumn(
-            "is_usable", usable_expr(F.col("kind"), F.col("has_header"))).drop("has_header")
         payload = F.struct(*[c for c in current_schema.fieldNames() if c != "url"])
-        latest = (prev.unionByName(new.select(*current_schema.fieldNames())).groupBy("url")
+        latest = (prev.unionByName(new).groupBy("url")
                   .agg(F.max_by(payload, F.struct("fetched_at", "page_id")).alias("r")).select("url", "r.*"))
         current.write(latest, batch_id)
         latest = current.read(spark, before=batch_id + 1)
-        if not prev.limit(1).count():
-            # Nothing was extracted before: every record is new.
+        merged = records.newest(spark, before=batch_id)
+        if merged is None or batch_id - merged > merged or not prev.limit(1).count():
             records.write(records_from_current(latest, clubs), batch_id)
             return
         changed = latest.join(prev.select("url", "page_id"), ["url", "page_id"], "left_anti")
@@ -300,7 +320,9 @@ def run_page_extraction(spark: SparkSession, data_dir: str, state_dir: str, club
         records.write(kept.unionByName(rebuilt), batch_id)
         affected.unpersist()
 
+    received = ReceivedRows(spark, f"{state_dir}/received", current_schema, records, merge)
     _run(pages.writeStream.foreachBatch(sink), f"{state_dir}/checkpoint")
+    received.finish()
 
 
 def extracted_records_table(spark: SparkSession, state_dir: str) -> DataFrame:

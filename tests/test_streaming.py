@@ -109,3 +109,26 @@ def test_versioned_table_keeps_recent_snapshots(spark, tmp_path):
     assert sorted(os.listdir(str(tmp_path / "t"))) == [table.version_path(3).rsplit("/", 1)[1],
                                                        table.version_path(4).rsplit("/", 1)[1]]
     assert table.read(spark).first().k == 4 and table.read(spark, before=4).first().k == 3
+
+
+def _versions_written(monkeypatch):
+    """The numbers of all snapshots written from now on, by table folder."""
+    from plantel.streaming.versioned import VersionedTable
+    written, write = {}, VersionedTable.write
+
+    def noted(self, df, version):
+        written.setdefault(os.path.basename(self.path), []).append(version)
+        write(self, df, version)
+
+    monkeypatch.setattr(VersionedTable, "write", noted)
+    return written
+
+
+def test_page_extraction_rarely_rewrites_its_tables(spark, sf001, tmp_path, monkeypatch):
+    from plantel.plans import season_load as sl
+    landing = str(tmp_path / "landing")
+    _landing_copy(spark, sf001, landing, "crawled_pages", "page_id", parts=5)
+    written = _versions_written(monkeypatch)
+    got = _rows(sj.stream_page_extraction(spark, landing, str(tmp_path / "x")))
+    assert got == _rows(sl.extract_squad_records(spark, sf001))
+    assert written == {"current_pages": [0, 3, 4], "records": [0, 3, 4]}
