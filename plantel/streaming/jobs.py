@@ -214,35 +214,33 @@ def run_record_batch_loads(spark: SparkSession, data_dir: str, state_dir: str,
     upserting every received batch, in batch order (unknown seasons left
     out), into ``facts``.
 
-    Received rows are kept per micro-batch. When all new batch ids follow
-    the ones applied, the micro-batch is folded onto the latest snapshot;
-    a batch arriving late (lower id) triggers a refold of everything
+    Received rows are kept per micro-batch. When all batch ids that are new
+    since the latest snapshot follow the ones applied, the new rows are folded
+    onto it; a batch arriving late (lower id) triggers a refold of everything
     received, so the result never depends on arrival order.
     """
     batches = _stream(spark, data_dir, "record_batches", RECORD_BATCHES)
     table = _loaded_facts(state_dir, facts)
-    received = f"{state_dir}/received"
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{received}/micro={batch_id:012d}")
-        mine = spark.read.schema(RECORD_BATCHES).parquet(f"{received}/micro={batch_id:012d}")
+    def merge(new: DataFrame, batch_id: int) -> None:
         current = table.read(spark, before=batch_id)
         applied = current.agg(F.max("last_batch_id")).first()[0]
-        first_new = mine.agg(F.min("batch_id")).first()[0]
+        first_new = new.agg(F.min("batch_id")).first()[0]
         if first_new is None:
             table.write(current if current.limit(1).count() else
                         facts.withColumn("last_batch_id", F.lit(None).cast("bigint")), batch_id)
             return
         if applied is not None and first_new > applied:
-            base, rows = current, mine
+            base, rows = current, new
         else:
             base = facts.withColumn("last_batch_id", F.lit(None).cast("bigint"))
-            rows = (spark.read.parquet(received).where(F.col("micro") <= batch_id)
-                    .select(*RECORD_BATCHES.fieldNames()))
+            rows = received.rows(batch_id)
         keyed = L.keyed_batch_rows(rows, clubs, players, seasons)
         table.write(L.fold_into_touched_seasons(base, keyed, seasons), batch_id)
 
-    _run(batches.writeStream.foreachBatch(sink), f"{state_dir}/checkpoint")
+    received = ReceivedRows(spark, f"{state_dir}/received", RECORD_BATCHES, table, merge)
+    _run(batches.writeStream.foreachBatch(received.add), f"{state_dir}/checkpoint")
+    received.finish()
 
 
 def _loaded_facts(state_dir: str, facts: DataFrame) -> VersionedTable:

@@ -132,3 +132,13 @@ def test_page_extraction_rarely_rewrites_its_tables(spark, sf001, tmp_path, monk
     got = _rows(sj.stream_page_extraction(spark, landing, str(tmp_path / "x")))
     assert got == _rows(sl.extract_squad_records(spark, sf001))
     assert written == {"current_pages": [0, 3, 4], "records": [0, 3, 4]}
+
+
+def test_batch_loads_rarely_rewrite_the_fact_table(spark, sf001, tmp_path, monkeypatch):
+    landing = str(tmp_path / "landing")
+    _landing_copy(spark, sf001, landing, "record_batches", "batch_id", parts=5)
+    written = _versions_written(monkeypatch)
+    got = sj.stream_record_batch_loads(spark, landing, str(tmp_path / "l"))
+    cols = [c for c in got.columns if c != "last_batch_id"]
+    assert _rows(got.select(*cols, "last_batch_id")) == rows_of_sql(sf001, lj.TRACKED_BATCH_LOADS_SQL)
+    assert written == {"table": [0, 3, 4]}
