@@ -138,18 +138,23 @@ def run_latest_roster_values(spark: SparkSession, data_dir: str, state_dir: str)
     roster = pages.where(F.col("kind") == "roster")
     table = VersionedTable(f"{state_dir}/table", ROSTER_VALUES)
 
+    def merge(rows: DataFrame, batch_id: int) -> None:
+        old = table.read(spark, before=batch_id)
+        table.write(_merge_touched(old, rows, ["href"], _latest_per_href), batch_id)
+
+    received = ReceivedRows(spark, f"{state_dir}/received", ROSTER_VALUES, table, merge)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         extracted = X.roster_fields(X.extract_fetches(batch, ["roster"]).where(F.col("has_header")))
-        rows = extracted.select("page_id", "club_ord", "fetched_at",
-                                F.posexplode("rows").alias("row_ord", "r")).select(
+        received.add(extracted.select("page_id", "club_ord", "fetched_at",
+                                      F.posexplode("rows").alias("row_ord", "r")).select(
             F.col("r.href").alias("href"), F.col("r.name").alias("name"), "club_ord",
             parse_age(F.col("r.age_text")).alias("age"),
             parse_money(F.col("r.value_text")).alias("market_value_eur"),
-            "fetched_at", "page_id", F.col("row_ord").cast("int"))
-        table.write(_merge_touched(table.read(spark, before=batch_id), rows, ["href"], _latest_per_href),
-                    batch_id)
+            "fetched_at", "page_id", F.col("row_ord").cast("int")), batch_id)
 
     _run(roster.writeStream.foreachBatch(sink), f"{state_dir}/checkpoint")
+    received.finish()
 
 
 def latest_roster_values_table(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -183,20 +188,25 @@ def run_salary_updates(spark: SparkSession, data_dir: str, state_dir: str) -> No
     entries = _stream(spark, data_dir, "salary_entries", SALARY_ENTRIES)
     table = VersionedTable(f"{state_dir}/table", SALARY_TABLE)
 
+    def merge(rows: DataFrame, batch_id: int) -> None:
+        old = table.read(spark, before=batch_id)
+        table.write(_merge_touched(old, rows, _SALARY_KEY, _fold_salaries), batch_id)
+
+    received = ReceivedRows(spark, f"{state_dir}/received", SALARY_TABLE, table, merge)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.select(name_key(F.col("name")).alias("name_key"),
                              name_key(F.col("club")).alias("club_key"), "season",
                              "salary_eur", "entry_id", "entered_at")
         positive = F.col("salary_eur") > 0
-        new = keyed.select(*_SALARY_KEY,
-                           F.when(positive, F.col("salary_eur")).alias("salary_eur"),
-                           F.when(positive, F.col("entry_id")).alias("entry_id"),
-                           F.when(positive, F.col("entered_at")).alias("entered_at"),
-                           F.lit(1).cast("bigint").alias("entries"))
-        table.write(_merge_touched(table.read(spark, before=batch_id), new, _SALARY_KEY,
-                                   _fold_salaries), batch_id)
+        received.add(keyed.select(*_SALARY_KEY,
+                                  F.when(positive, F.col("salary_eur")).alias("salary_eur"),
+                                  F.when(positive, F.col("entry_id")).alias("entry_id"),
+                                  F.when(positive, F.col("entered_at")).alias("entered_at"),
+                                  F.lit(1).cast("bigint").alias("entries")), batch_id)
 
     _run(entries.writeStream.foreachBatch(sink), f"{state_dir}/checkpoint")
+    received.finish()
 
 
 def salary_table(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ their checkpoint change nothing."""
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from plantel.plans import load_jobs as lj
@@ -142,3 +143,22 @@ def test_batch_loads_rarely_rewrite_the_fact_table(spark, sf001, tmp_path, monke
     cols = [c for c in got.columns if c != "last_batch_id"]
     assert _rows(got.select(*cols, "last_batch_id")) == rows_of_sql(sf001, lj.TRACKED_BATCH_LOADS_SQL)
     assert written == {"table": [0, 3, 4]}
+
+
+@pytest.mark.parametrize("job, sql, table, key", [
+    (sj.stream_latest_roster_values, sj.STREAM_LATEST_ROSTER_VALUES_SQL, "crawled_pages", "page_id"),
+    (sj.stream_salary_updates, sj.STREAM_SALARY_UPDATES_SQL, "salary_entries", "entry_id")])
+def test_latest_values_are_rarely_rewritten(spark, sf001, tmp_path, monkeypatch, job, sql, table, key):
+    landing = str(tmp_path / "landing")
+    _landing_copy(spark, sf001, landing, table, key, parts=5)
+    written = _versions_written(monkeypatch)
+    assert _rows(job(spark, landing, str(tmp_path / "s"))) == rows_of_sql(sf001, sql)
+    assert written == {"table": [0, 3, 4]}
+
+
+def test_a_long_backlog_is_read_in_few_micro_batches(spark, tmp_path):
+    from plantel.streaming.jobs import files_per_batch
+    for n in range(20):
+        (tmp_path / f"part-{n}.parquet").touch()
+    assert files_per_batch(spark, str(tmp_path)) == 3
+    assert files_per_batch(spark, str(tmp_path / "part-0.parquet")) == 1
