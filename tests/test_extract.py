@@ -252,3 +252,12 @@ def test_fetch_index_laws(spark, sf001):
         if r.page_id is not None:
             assert (m.page_id, m.kind, m.club_ord, m.fetched_at, m.is_usable) == \
                 (r.page_id, r.kind, r.club_ord, r.fetched_at, r.is_usable)
+
+
+def test_a_worker_holds_few_pages_at_once(spark):
+    pages = _pages(spark, [(f"{BASE}/club/kader", "roster", ROSTER, 0)] * 200)
+    for mapper in (X._mapper(), X._fetch_mapper()):
+        sizes = [part.num_rows for part in mapper(pages.toArrow().to_batches())]
+        assert sum(sizes) == 200 and max(sizes) <= 64
+    X.extract_fetches(pages)
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")) <= 8 << 20
