@@ -1,5 +1,6 @@
 import random
 
+from plantel.llm import shingle_join
 from plantel.llm.shingle_join import shingle_components
 
 
@@ -64,3 +65,31 @@ def test_null_ids_and_a_long_text(documents):
 
 def test_no_documents(documents):
     assert found(documents, []) == []
+
+
+def versions(draw, n_words, edits):
+    """Made-up versions of one text, each with as many edits of its own."""
+    text = [f"w{i}" for i in range(n_words)]
+    for count in edits:
+        words = list(text)
+        for place in sorted(draw.sample(range(5, n_words - 5), count), reverse=True):
+            words[place:place + 1] = draw.choice([[], ["x%d" % draw.getrandbits(40)], [words[place], "y%d" % draw.getrandbits(40)]])
+        yield " ".join(words)
+
+
+def test_versions_around_the_limit_in_crowds(documents, monkeypatch):
+    monkeypatch.setattr(shingle_join, "CROWD", 3)
+    draw = random.Random(5)
+    rows = list(enumerate([*versions(draw, 150, [i % 7 for i in range(60)]), *versions(draw, 40, [i % 3 for i in range(12)])]))
+    want = components_by_comparing_all(rows)
+    assert found(documents, rows) == want
+    assert 8 < len({r[2] for r in want}) < 60
+
+
+def test_versions_that_differ_too_much_do_not_meet(documents, monkeypatch):
+    compared, possible = [], shingle_join._possible
+    monkeypatch.setattr(shingle_join, "_possible", lambda met, percent: compared.append(met.count()) or possible(met, percent))
+    text = [f"w{i}" for i in range(150)]
+    rows = [(i, " ".join(f"own{i}" if place % 30 == 10 else w for place, w in enumerate(text))) for i in range(60)]
+    assert len({r[2] for r in found(documents, rows)}) == 60
+    assert compared[-1] < 60
