@@ -1,7 +1,11 @@
+import os
 import random
+from urllib.parse import urlparse
 
 from plantel.llm import shingle_join
+from plantel.llm.common import folders_of_stored
 from plantel.llm.shingle_join import shingle_components
+from plantel.session import shared_dir
 
 
 def shingles_of(text):
@@ -93,3 +97,22 @@ def test_versions_that_differ_too_much_do_not_meet(documents, monkeypatch):
     rows = [(i, " ".join(f"own{i}" if place % 30 == 10 else w for place, w in enumerate(text))) for i in range(60)]
     assert len({r[2] for r in found(documents, rows)}) == 60
     assert compared[-1] < 60
+
+
+def test_texts_that_are_not_compared_are_left_out(spark):
+    texts = spark.range(20_000).selectExpr("id", "'x' as text").union(spark.sql("select cast(null as bigint), 'x'"))
+    wanted = spark.createDataFrame([(i,) for i in [*range(0, 20_000, 100), None]], "doc_id bigint")
+    left = [r["id"] for r in shingle_join._marked(texts, "id", wanted).collect()]
+    assert {*range(0, 20_000, 100), None} <= {*left}
+    assert len(left) < 250
+
+
+def test_texts_are_deleted_once_compared(documents, spark):
+    folder = urlparse(shared_dir(spark)).path
+    before = {*os.listdir(folder)}
+    with folders_of_stored() as kept:
+        result = shingle_components(documents([(1, "a b c d e f g"), (2, "A b c d e f g"), (3, "a b c d e f g h"), (4, "x")]))
+    new = {*os.listdir(folder)} - before
+    assert new == {os.path.basename(f) for f in kept}
+    assert not any(f.startswith(("compared-texts", "shingle-pieces", "shingle-pairs")) for f in new)
+    assert result.count() == 4
