@@ -47,6 +47,34 @@ def test_equals_a_plain_search(documents, monkeypatch, seed, block):
     assert sorted(map(tuple, found), key=repr) == by_hand(rows, 400)
 
 
+def text_by_hand(rows, length):
+    texts = [(i, t or "") for i, t in rows]
+    seen = Counter(b[p:p + length] for _, t in texts for b in [t.encode()] for p in range(len(b) - length + 1))
+    out = []
+    for i, t in texts:
+        b, kept, at = t.encode(), [], 0
+        gone = {q for p in range(len(b) - length + 1) if seen[b[p:p + length]] > 1 for q in range(p, p + length)}
+        for c in t:
+            size = len(c.encode())
+            kept.append("" if gone & set(range(at, at + size)) else c)
+            at += size
+        out.append((i, "".join(kept)))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("block", [4_000_000, 3000])
+def test_text_shows_what_stays(documents, monkeypatch, block):
+    monkeypatch.setattr(R, "BLOCK_BYTES", block)
+    # "é" and "ũ" end with the same byte, so the repeated string begins within them.
+    passage = " ".join(f"palabra{i}" for i in range(60))
+    rows = [(1, f"uno é{passage} fin"), (2, f"dos ũ{passage}"), (3, "nada se repite aquí"), (4, None), (5, passage[:399])]
+    rows += [(10 + i, t) for i, t in made_up(4)[:40]]
+    found = R.remove_repeated_text(documents(rows).repartition(3), with_text=True)
+    assert sorted(map(tuple, found.select("doc_id", "text").collect()), key=repr) == text_by_hand(rows, 400)
+    assert sorted(map(tuple, found.drop("text").collect()), key=repr) == by_hand(rows, 400)
+    assert {r.doc_id: r.text for r in found.collect() if r.doc_id in (2, 3)} == {2: "dos ", 3: "nada se repite aquí"}
+
+
 def test_empty_table(documents):
     assert R.remove_repeated_text(documents([])).count() == 0
 
